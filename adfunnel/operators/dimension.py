@@ -1,0 +1,21 @@
+"""Joining to small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (in rows) that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+
+    The size is counted, not assumed, so a dimension that outgrows the bound falls back to a
+    shuffle join instead of exhausting executor memory.  Counting a dimension table is cheap
+    next to the fact-table scan it is joined to.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from adfunnel.plans import details, reference_sql, reports
+from adfunnel.plans import audience, click_through, details, quality, reference_sql, reports, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -27,6 +27,45 @@ JOBS = {
     "exposure_cube": partial(reports.exposure_cube, as_of_year=YEAR),
     "click_summary": partial(reports.click_summary, as_of_year=YEAR),
     "registration_cube": reports.registration_cube,
+    "area_audience": audience.area_audience,
+    "age_gender_audience": partial(audience.age_gender_audience, as_of_year=YEAR),
+    "geo_grid_customers": audience.geo_grid_customers,
+    "event_day_customer_summary": audience.event_day_customer_summary,
+    "latest_day_per_channel": audience.latest_day_per_channel,
+    "ad_click_through": click_through.ad_click_through,
+    "creative_click_through": click_through.creative_click_through,
+    "model_version_comparison": click_through.model_version_comparison,
+    "top_ads_per_day": click_through.top_ads_per_day,
+    "top_channels_by_ctr": click_through.top_channels_by_ctr,
+    "rolling_7day_ctr": click_through.rolling_7day_ctr,
+    "day_over_day_exposure_change": click_through.day_over_day_exposure_change,
+    "hourly_exposure_profile": click_through.hourly_exposure_profile,
+    "device_type_share": click_through.device_type_share,
+    "channel_registration_rate": click_through.channel_registration_rate,
+    "registration_distinct_users": click_through.registration_distinct_users,
+    "cumulative_registrations": click_through.cumulative_registrations,
+    "daily_kpi_overview": click_through.daily_kpi_overview,
+    "daily_funnel_pivot": click_through.daily_funnel_pivot,
+    "funnel_conversion_rates": click_through.funnel_conversion_rates,
+    "bid_win_rate": click_through.bid_win_rate,
+    "session_log_dedup": quality.session_log_dedup,
+    "duplicate_row_report": quality.duplicate_row_report,
+    "late_row_report": quality.late_row_report,
+    "null_field_report": quality.null_field_report,
+    "idcard_quality_report": quality.idcard_quality_report,
+    "payload_conflicts": quality.payload_conflicts,
+    "source_channel_validation": quality.source_channel_validation,
+    "hot_device_detection": quality.hot_device_detection,
+    "demographic_rule_diff": partial(quality.demographic_rule_diff, as_of_year=YEAR),
+    "unmatched_exposures": quality.unmatched_exposures,
+    "clicks_without_payload": quality.clicks_without_payload,
+    "clicks_without_exposure": quality.clicks_without_exposure,
+    "cross_day_sessions": quality.cross_day_sessions,
+    "session_summary": sessions.session_summary,
+    "session_funnel_depth": sessions.session_funnel_depth,
+    "session_duration_stats": sessions.session_duration_stats,
+    "time_to_click_stats": sessions.time_to_click_stats,
+    "session_customer_profile": partial(sessions.session_customer_profile, as_of_year=YEAR),
 }
 
 
