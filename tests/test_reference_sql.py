@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from adfunnel.plans import audience, click_through, details, quality, reference_sql, reports, sessions
+from adfunnel.plans import audience, click_through, details, devices, quality, reference_sql, reports, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -66,6 +66,14 @@ JOBS = {
     "session_duration_stats": sessions.session_duration_stats,
     "time_to_click_stats": sessions.time_to_click_stats,
     "session_customer_profile": partial(sessions.session_customer_profile, as_of_year=YEAR),
+    "device_active_days": devices.device_active_days,
+    "first_touch_source_per_device": devices.first_touch_source_per_device,
+    "device_retention_cohorts": devices.device_retention_cohorts,
+    "device_sessionization": devices.device_sessionization,
+    "device_profile_upsert": partial(devices.device_profile_upsert, as_of_year=YEAR),
+    "device_profile_history": devices.device_profile_history,
+    "registered_user_first_seen": devices.registered_user_first_seen,
+    "registration_last_touch": devices.registration_last_touch,
 }
 
 
