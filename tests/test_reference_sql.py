@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from adfunnel.plans import audience, click_through, details, devices, quality, reference_sql, reports, sessions
+from adfunnel.plans import primitives, audience, click_through, details, devices, quality, reference_sql, reports, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -54,6 +54,7 @@ JOBS = {
     "null_field_report": quality.null_field_report,
     "idcard_quality_report": quality.idcard_quality_report,
     "payload_conflicts": quality.payload_conflicts,
+    "payload_parse_failures": quality.payload_parse_failures,
     "source_channel_validation": quality.source_channel_validation,
     "hot_device_detection": quality.hot_device_detection,
     "demographic_rule_diff": partial(quality.demographic_rule_diff, as_of_year=YEAR),
@@ -74,6 +75,29 @@ JOBS = {
     "device_profile_history": devices.device_profile_history,
     "registered_user_first_seen": devices.registered_user_first_seen,
     "registration_last_touch": devices.registration_last_touch,
+    "table_scan": primitives.table_scan,
+    "project_exprs": primitives.project_exprs,
+    "filter_day": primitives.filter_day,
+    "filter_stage": primitives.filter_stage,
+    "filter_stages": primitives.filter_stages,
+    "filter_day_range": primitives.filter_day_range,
+    "stage_flags": primitives.stage_flags,
+    "join_using": primitives.join_using,
+    "join_click_payload": primitives.join_click_payload,
+    "group_count": primitives.group_count,
+    "count_distinct": primitives.count_distinct,
+    "conditional_sum": primitives.conditional_sum,
+    "ratio_of_sums": primitives.ratio_of_sums,
+    "group_max": primitives.group_max,
+    "cube": primitives.cube,
+    "payload_fields": primitives.payload_fields,
+    "id_age": partial(primitives.id_age, as_of_year=YEAR),
+    "id_gender": primitives.id_gender,
+    "id_age_scaled": partial(primitives.id_age_scaled, as_of_year=YEAR),
+    "id_tail_parity": primitives.id_tail_parity,
+    "age_band": partial(primitives.age_band_of_customers, as_of_year=YEAR),
+    "age_band_sql": partial(primitives.age_band_sql, as_of_year=YEAR),
+    "partition_write": primitives.partition_write,
 }
 
 
@@ -82,3 +106,31 @@ JOBS = {
 def test_matches_reference_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     assert_same_rows(JOBS[name](spark, path), reference_sql(name), path)
+
+
+def test_payload_states_on_made_up_texts(spark):
+    """Strict object check: lenient JSON forms and trailing text are invalid; repeated keys are not."""
+    from pyspark.sql import functions as F
+
+    from adfunnel.functions.payload import json_object_state
+
+    texts = [
+        (None, "missing"),
+        ("junk", "invalid"),
+        ('{"a":"x","b":"', "invalid"),
+        ("[1]", "invalid"),
+        ('"text"', "invalid"),
+        ("{'a':1}", "invalid"),
+        ('{"a":NaN}', "invalid"),
+        ('{"a":01}', "invalid"),
+        ('{"a":1,}', "invalid"),
+        ('{"a":"x"} trailing', "invalid"),
+        ('{"a":1},{"b":2}', "invalid"),
+        ("{}", "empty_object"),
+        (" {} \n", "empty_object"),
+        ('{"a":"x","a":"y"}', "parsed"),
+        (' {"a": {"b": [1, 2.5e3, null, true]}} ', "parsed"),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in texts], "exts string")
+    got = [r[0] for r in df.select(json_object_state(F.col("exts"))).collect()]
+    assert got == [want for _, want in texts]
