@@ -202,7 +202,5 @@ def output_rebalance(spark: SparkSession, folder: str, target: str | None = None
     df = details.customer_detail(spark, folder)
     target = target or scratch_path(spark, "rebalance")
     sink.write_days(df, target, files_per_day=files_per_day)
-    stored = sink.read_days(spark, target, df.schema)
-    return stored.groupBy("bdp_day").agg(
-        F.count_distinct(F.input_file_name()).alias("files"), F.count(F.lit(1)).alias("rows")
-    )
+    stored = sink.read_days(spark, target, df.schema).select("bdp_day", F.col("_metadata.file_path").alias("file"))
+    return stored.groupBy("bdp_day").agg(F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("rows"))

@@ -149,3 +149,11 @@ def test_incremental_refresh_lists_matched_exposure_days(spark):
     days = {r.bdp_day for r in log.where("release_status in ('03', '04')").collect() if r.release_session in cust} - {"20251015"}
     assert matched == {(o, d) for o in backfill.EXPOSURE_REPORTS for d in days}
     assert len(got) == len(set((r[0], r[1]) for r in got))
+
+
+def test_rebalance_bounds_files_per_day(spark, scratch):
+    from adfunnel.plans import primitives
+
+    out = primitives.output_rebalance(spark, _folder(), f"{scratch}/t", files_per_day=3).collect()
+    assert out and all(1 <= r.files <= 3 for r in out)
+    assert sum(r.rows for r in out) == details.customer_detail(spark, _folder()).count()
