@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel import schema
 
+# Up to this many keys are read with one path lookup each; more are read with a single parse.
+_LOOKUP_KEYS = 2
+
 
 def payload_field(exts: Column | str, key: str) -> Column:
     """Top-level key ``key`` of the JSON text ``exts``, as a string."""
@@ -19,8 +23,22 @@ def payload_field(exts: Column | str, key: str) -> Column:
 
 
 def with_payload(df: DataFrame, keys=schema.PROFILE_KEYS, exts: str = "exts") -> DataFrame:
-    """Add one string column per payload key."""
-    return df.withColumns({k: payload_field(exts, k) for k in keys})
+    """Add one string column per payload key.
+
+    Many keys are read in one pass: ``from_json`` into an all-string struct (a number gives
+    the same text as a path lookup) plus a scan of the object's key names.  ``from_json``
+    keeps the last of a repeated key, so rows whose object repeats a key fall back to path
+    lookups, which keep the first; the fallback sits inside a CASE and runs only for them.
+    Catalyst prunes struct fields nobody reads.
+    """
+    keys = list(keys)
+    if len(keys) <= _LOOKUP_KEYS:
+        return df.withColumns({k: payload_field(exts, k) for k in keys})
+    struct = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    parsed = df.withColumns({"_payload": F.from_json(F.col(exts), struct), "_keys": F.json_object_keys(F.col(exts))})
+    repeated = F.coalesce(F.size("_keys") > F.size(F.array_distinct("_keys")), F.lit(False))
+    fields = {k: F.when(repeated, payload_field(exts, k)).otherwise(F.col(f"_payload.{k}")) for k in keys}
+    return parsed.withColumns(fields).drop("_payload", "_keys")
 
 
 def json_object_state(exts: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adfunnel import schema
 from adfunnel.functions import identity
-from adfunnel.functions.payload import payload_field
+from adfunnel.functions.payload import payload_field, with_payload
 from adfunnel.operators.funnel import at_stages, attach, for_days
 from adfunnel.sources import tables
 
@@ -23,8 +23,7 @@ AS_WRITTEN = "as_written"
 
 
 def _profile(df: DataFrame, as_of_year: int | None, id_rule: str = STANDARD) -> DataFrame:
-    fields = {k: payload_field("exts", k) for k in schema.PROFILE_KEYS}
-    df = df.withColumns(fields)
+    df = with_payload(df, schema.PROFILE_KEYS)
     idcard = F.col("idcard")
     if id_rule == STANDARD:
         demo = {"age": identity.id_age(idcard, as_of_year), "gender": identity.id_gender(idcard)}

@@ -134,3 +134,23 @@ def test_payload_states_on_made_up_texts(spark):
     df = spark.createDataFrame([(t,) for t, _ in texts], "exts string")
     got = [r[0] for r in df.select(json_object_state(F.col("exts"))).collect()]
     assert got == [want for _, want in texts]
+
+
+def test_payload_fields_on_made_up_texts(spark):
+    """Repeated keys keep their first value, numbers their text, non-objects give NULL."""
+    from adfunnel.functions.payload import with_payload
+
+    texts = [
+        ('{"aid":"x","aid":"y","idcard":"1"}', "x"),
+        ('{"aid":12.50,"idcard":"1"}', "12.5"),
+        ('[{"aid":"x"}]', None),
+        ("junk", None),
+        ('{"aid":"x","idcard":"', None),
+        ('{"aid":{"k":1}}', '{"k":1}'),
+        ('{"aid":null}', None),
+        ("{}", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in texts], "exts string")
+    got = [r.aid for r in with_payload(df, ["idcard", "aid", "area_code"]).collect()]
+    assert got == [want for _, want in texts]
