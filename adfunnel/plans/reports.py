@@ -16,7 +16,7 @@ is collapsed map-side instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel import schema
@@ -50,19 +50,37 @@ def customer_summary_of(customers: DataFrame) -> DataFrame:
 def customer_cube_of(customers: DataFrame) -> DataFrame:
     """The audience over all 64 subsets of the six dimensions, per day.
 
-    Rows are first reduced to one per (day, dimensions, device): distinct devices do not add
-    up across groups, so the device stays in the pre-aggregation key and each cube group
-    counts its distinct devices itself.
+    Distinct devices do not add up across groups, but a device seen with a single
+    combination of the six dimensions on a day belongs to exactly one group of every
+    grouping set, so it can be counted additively.  Rows are reduced to (day, dimensions,
+    device); such single-combination devices are then summed per (day, dimensions) with no
+    device in the key, and only devices with several combinations that day (shared or
+    emulator ids) keep the device for an exact distinct count inside each group.  The cube
+    expands a few rows per group instead of one per device.
     """
     fine = (
         with_age_range(customers)
         .groupBy("bdp_day", *G6, "device_num")
         .agg(F.count("device_num").alias("n"))
     )
+    combos = F.count(F.lit(1)).over(Window.partitionBy("bdp_day", "device_num"))
+    fine = fine.withColumn("_k", combos)
+    single = F.col("device_num").isNull() | (F.col("_k") == 1)
+    additive = (
+        fine.where(single)
+        .groupBy("bdp_day", *G6)
+        .agg(F.count("device_num").alias("_u"), F.sum("n").alias("n"))
+        .withColumn("device_num", F.lit(None).cast("string"))
+    )
+    shared = fine.where(~single).select("bdp_day", *G6, "device_num", F.lit(0).cast("bigint").alias("_u"), "n")
+    cube_input = additive.select("bdp_day", *G6, "device_num", "_u", "n").unionByName(shared)
     cube = daily_cube(
-        fine,
+        cube_input,
         G6,
-        [F.count_distinct("device_num").alias("user_count"), F.sum("n").alias("total_count")],
+        [
+            (F.sum("_u") + F.count_distinct("device_num")).alias("user_count"),
+            F.sum("n").alias("total_count"),
+        ],
     )
     return cube.select(*G6, "user_count", "total_count", "bdp_day", "gid")
 
