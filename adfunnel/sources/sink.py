@@ -9,7 +9,8 @@ name, so a reordered DataFrame can never shift values between columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,30 +20,56 @@ DEFAULT_FILES_PER_DAY = 4
 
 def write_days(
     df: DataFrame, target: str, days=None, files_per_day: int = DEFAULT_FILES_PER_DAY
-) -> list[str]:
+) -> list[str] | None:
     """Store ``df`` under ``target`` partitioned by day, replacing the days it covers.
 
-    ``days`` lists the days being rebuilt; those without rows in ``df`` are cleared.  Each
-    day is written by at most ``files_per_day`` tasks, which bounds its file count; raise it
-    for large days so each file stays near the cluster's preferred file size.
-    Returns the days that received rows.
+    ``days`` lists the days being rebuilt; those that receive no rows from ``df`` are
+    cleared.  Each day is written by at most ``files_per_day`` tasks, which bounds its file
+    count; raise it for large days so each file stays near the cluster's preferred size.
+    Returns the rebuilt days that received rows (None when ``days`` is not given).
+
+    Dynamic overwrite replaces every file of a day it writes, so a selected day whose file
+    listing is unchanged after the write received no rows and still holds stale data.
     """
+    spark = df.sparkSession
+    before = day_files(spark, target, days) if days else set()
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-    spread = df.repartition(F.col(DAY), salt)
-    seen = Observation(f"days-{id(df)}")
-    observed = spread.observe(seen, F.collect_set(F.col(DAY)).alias("days"))
     (
-        observed.write.mode("overwrite")
+        df.repartition(F.col(DAY), salt)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
         .parquet(target)
     )
-    written = sorted(seen.get["days"] or [])
-    for day in sorted(set(days or []) - set(written)):
-        clear_day(df.sparkSession, target, day, df.schema)
+    if not days:
+        return None
+    after = day_files(spark, target, days)
+    written = sorted({day for day, path in after - before})
+    for day in sorted(set(days) - set(written)):
+        clear_day(spark, target, day, df.schema)
     return written
 
 
+def day_files(spark: SparkSession, target: str, days) -> set[tuple[str, str]]:
+    """(day, file path) of the data files stored for ``days``; a listing, no file is read."""
+    try:
+        listing = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(target)
+            .select("path")
+        )
+        rows = listing.withColumn("day", F.regexp_extract("path", f"/{DAY}=([^/]+)/", 1)).where(
+            F.col("day").isin(list(days))
+        ).collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return set()
+        raise
+    return {(r.day, r.path) for r in rows}
+
+
 def clear_day(spark: SparkSession, target: str, day: str, schema: T.StructType) -> None:
     """Replace one stored day with an empty one (Spark's overwrite of that day's folder)."""
     fields = [f for f in schema.fields if f.name != DAY]
