@@ -22,7 +22,7 @@ from adfunnel.operators.timeline import (
     next_segment_start,
 )
 from adfunnel.plans import details
-from adfunnel.sources import tables
+from adfunnel.sources import sink, tables
 
 VISIT_GAP_MS = 30 * 60 * 1000
 TOUCH_WINDOW_MS = 7 * 24 * 3600 * 1000
@@ -339,3 +339,53 @@ def identity_clusters_of(customers: DataFrame, registrations: DataFrame) -> Data
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     log = tables.read_log(spark, folder)
     return identity_clusters_of(details.customers(log), details.registrations(log))
+
+
+# Stored dimension tables merged day by day ------------------------------------------------------
+#
+# Each store keeps compact per-day inputs partitioned by day, so merging a day replaces that
+# day's inputs (merging it again changes nothing, late days can arrive in any order), and the
+# dimension is rolled up from the stored inputs.
+
+
+def merge_device_profiles(customers: DataFrame, store: str) -> DataFrame:
+    """Merge customer rows (any days) into the device table stored under ``store``.
+
+    Per (device, day) the day's latest profile and row count are stored; the device table is
+    their roll-up, equal to ``device_profile_upsert_of`` over every merged day.
+    """
+    spark = customers.sparkSession
+    partials = device_profile_partials(customers)
+    days = [r.bdp_day for r in customers.select("bdp_day").distinct().collect()]
+    sink.write_days(partials, f"{store}/device_days", days, files_per_day=1)
+    stored = sink.read_days(spark, f"{store}/device_days", partials.schema)
+    return device_profiles_from_partials(stored)
+
+
+HISTORY_INPUT = ["device_num", "ct", "bdp_day", "release_session", "idcard", "area_code"]
+
+
+def merge_profile_history(customers: DataFrame, store: str) -> DataFrame:
+    """Merge customer rows into the stored history inputs and rebuild the versions.
+
+    Late rows are placed by event time, so a merge can reopen or split earlier versions.
+    """
+    spark = customers.sparkSession
+    rows = customers.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull()).select(*HISTORY_INPUT)
+    days = [r.bdp_day for r in customers.select("bdp_day").distinct().collect()]
+    sink.write_days(rows, f"{store}/history_rows", days, files_per_day=1)
+    stored = sink.read_days(spark, f"{store}/history_rows", rows.schema)
+    return device_profile_history_of(stored)
+
+
+FIRST_SEEN_INPUT = ["user_id", "release_session", "device_num", "sources", "ct", "bdp_day"]
+
+
+def merge_registered_users(registrations: DataFrame, store: str) -> DataFrame:
+    """Merge registration rows into the stored account inputs and rebuild the account table."""
+    spark = registrations.sparkSession
+    rows = registrations.where(F.col("user_id").isNotNull() & (F.col("user_id") != "")).select(*FIRST_SEEN_INPUT)
+    days = [r.bdp_day for r in registrations.select("bdp_day").distinct().collect()]
+    sink.write_days(rows, f"{store}/account_rows", days, files_per_day=1)
+    stored = sink.read_days(spark, f"{store}/account_rows", rows.schema)
+    return registered_user_first_seen_of(stored)

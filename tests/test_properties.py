@@ -141,3 +141,18 @@ def test_session_sample_is_stable_and_whole(spark):
     whole = log.join(kept, "release_session")
     assert whole.count() == sample.count()
     assert _rows(sample) == _rows(sessions.session_sample_of(tables.read_log(spark, folder)))
+
+
+def test_dimension_merges_are_order_free_and_idempotent(spark, scratch):
+    log = tables.read_log(spark, _folder("odd"))
+    customers = details.customers(log, 2025)
+    regs = details.registrations(log)
+    days = sorted(r.bdp_day for r in log.select("bdp_day").distinct().collect())
+    order = days[5:] + days[:5] + [days[7], days[0]]  # out of order, with two repeats
+    for day in order:
+        prof = devices.merge_device_profiles(customers.where(F.col("bdp_day") == day), f"{scratch}/p")
+        hist = devices.merge_profile_history(customers.where(F.col("bdp_day") == day), f"{scratch}/h")
+        accts = devices.merge_registered_users(regs.where(F.col("bdp_day") == day), f"{scratch}/a")
+    assert _rows(prof) == _rows(devices.device_profile_upsert_of(customers))
+    assert _rows(hist) == _rows(devices.device_profile_history_of(customers))
+    assert _rows(accts) == _rows(devices.registered_user_first_seen_of(regs))
