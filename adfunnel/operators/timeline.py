@@ -20,11 +20,12 @@ def bucket_of(ct: Column, width_ms: int) -> Column:
 
 
 def gap_segments(points: DataFrame, key: str, t: str, gap_ms: int, width_ms: int = HOUR_MS) -> DataFrame:
-    """Number consecutive runs ("segments") of each key's distinct times.
+    """Number consecutive runs ("segments") of each key's times.
 
-    ``points`` has one row per distinct (key, t).  A segment starts at a key's first time and
-    at every time more than ``gap_ms`` after the previous time.  Returns ``points`` with a
-    ``segment`` column counted from 1 in time order.
+    ``points`` has rows with a key and a non-NULL time ``t`` (equal times may repeat; they
+    always share a segment).  A segment starts at a key's first time and at every time more
+    than ``gap_ms`` after the previous time.  Returns ``points`` with a ``segment`` column
+    counted from 1 in time order.
     """
     p = points.withColumn("_b", bucket_of(F.col(t), width_ms))
     # The last time of the previous non-empty bucket of the same key.

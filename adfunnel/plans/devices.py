@@ -23,6 +23,7 @@ from adfunnel.operators.timeline import (
 )
 from adfunnel.plans import details
 from adfunnel.sources import sink, tables
+from adfunnel.sources.workspace import ensure_checkpoint_dir
 
 VISIT_GAP_MS = 30 * 60 * 1000
 TOUCH_WINDOW_MS = 7 * 24 * 3600 * 1000
@@ -96,12 +97,13 @@ def device_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def device_sessionization_of(log: DataFrame, gap_ms: int = VISIT_GAP_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Visits per device rebuilt from event times with an inactivity gap.
 
-    Rows are first reduced to distinct (device, ct) with their counts, so equal times share
-    a visit; visit boundaries are found per device with hour-bucketed windows (see
-    ``operators.timeline``), and rows are then grouped by visit.
+    Rows are first reduced to distinct (device, ct, session) with their counts; equal times
+    are never more than the gap apart, so they share a visit.  Visit boundaries are found per
+    device with hour-bucketed windows (see ``operators.timeline``), and the reduced rows are
+    then grouped by visit in the same pass.
     """
     rows = log.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull())
-    points = rows.groupBy("device_num", "ct").agg(
+    points = rows.groupBy("device_num", "ct", "release_session").agg(
         F.count(F.lit(1)).alias("_n"), count_if(_status() == schema.EXPOSURE).alias("_x")
     )
     numbered = gap_segments(points, "device_num", "ct", gap_ms, bucket_ms)
@@ -109,17 +111,10 @@ def device_sessionization_of(log: DataFrame, gap_ms: int = VISIT_GAP_MS, bucket_
         F.min("ct").alias("start_ct"),
         F.max("ct").alias("end_ct"),
         F.sum("_n").alias("rows"),
+        F.count_distinct("release_session").alias("release_sessions"),
         F.sum("_x").alias("exposures"),
     )
-    per_visit_sessions = (
-        rows.select("device_num", "ct", "release_session")
-        .distinct()
-        .join(numbered.select("device_num", "ct", "segment"), ["device_num", "ct"])
-        .groupBy("device_num", F.col("segment").alias("visit"))
-        .agg(F.count_distinct("release_session").alias("release_sessions"))
-    )
-    out = visits.join(per_visit_sessions, ["device_num", "visit"])
-    return out.select("device_num", "visit", "start_ct", "end_ct", "rows", "release_sessions", "exposures")
+    return visits.select("device_num", "visit", "start_ct", "end_ct", "rows", "release_sessions", "exposures")
 
 
 def device_sessionization(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,9 +171,17 @@ HISTORY_ORDER = ["ct", "bdp_day", "release_session", "idcard", "area_code"]
 
 
 def device_profile_history_of(customers: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Versions of (idcard, area_code) per device with validity intervals."""
-    rows = customers.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull()).select(
-        "device_num", *HISTORY_ORDER
+    """Versions of (idcard, area_code) per device with validity intervals.
+
+    The compact (device, ordering, profile) rows feed several branches of the timeline
+    computation, so they are checkpointed once to the shared checkpoint folder: the payload
+    JSON is parsed a single time and the lineage the branches share is cut.
+    """
+    ensure_checkpoint_dir(customers.sparkSession)
+    rows = (
+        customers.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull())
+        .select("device_num", *HISTORY_ORDER)
+        .checkpoint()
     )
     seg = change_segments(rows, "device_num", "ct", HISTORY_ORDER, ["idcard", "area_code"], bucket_ms)
     versions = seg.groupBy("device_num", F.col("segment").alias("version")).agg(
