@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from adfunnel import schema
 
-# A strict integer text: optional sign then ASCII digits, nothing else.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A strict integer text: optional sign then ASCII digits, nothing else (\z, unlike $, does
+# not accept a trailing line break).
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def age_band(age: Column) -> Column:
@@ -28,7 +29,8 @@ def age_band_text(age: Column) -> Column:
 
 def age_band_sql(arg: str) -> str:
     """The band rule as a SQL CASE expression over the text argument ``arg``."""
-    parsed = f"(CASE WHEN {arg} RLIKE '{_INTEGER_TEXT}' THEN try_cast({arg} AS INT) END)"
+    pattern = _INTEGER_TEXT.replace("\\", "\\\\")  # backslashes escaped inside a SQL literal
+    parsed = f"(CASE WHEN {arg} RLIKE '{pattern}' THEN try_cast({arg} AS INT) END)"
     whens = " ".join(
         f"WHEN {parsed} BETWEEN {low} AND {high} THEN '{code}'" for code, low, high in schema.AGE_BANDS
     )

@@ -48,7 +48,7 @@ def day_in_range(day: Column, begin: str, end: str | None = None) -> Column:
 
 def to_date(day: Column) -> Column:
     """The date of a ``yyyyMMdd`` text; NULL when it is not a real calendar date."""
-    return F.when(day.rlike(r"^[0-9]{8}$"), F.try_to_date(day, DAY_FORMAT))
+    return F.when(day.rlike(r"^[0-9]{8}\z"), F.try_to_date(day, DAY_FORMAT))
 
 
 def is_valid_day(day: Column) -> Column:

@@ -57,12 +57,12 @@ def idcard_shape(idcard: Column) -> Column:
     """'missing', 'valid18' (17 digits then a digit or X), 'valid15' (15 digits) or 'other'."""
     return (
         F.when(idcard.isNull(), F.lit("missing"))
-        .when(idcard.rlike(r"^[0-9]{17}[0-9X]$"), F.lit("valid18"))
-        .when(idcard.rlike(r"^[0-9]{15}$"), F.lit("valid15"))
+        .when(idcard.rlike(r"^[0-9]{17}[0-9X]\z"), F.lit("valid18"))
+        .when(idcard.rlike(r"^[0-9]{15}\z"), F.lit("valid15"))
         .otherwise(F.lit("other"))
     )
 
 
 def is_valid18(idcard: Column) -> Column:
     """True for exactly 17 ASCII digits followed by an ASCII digit or upper-case X."""
-    return F.coalesce(idcard.rlike(r"^[0-9]{17}[0-9X]$"), F.lit(False))
+    return F.coalesce(idcard.rlike(r"^[0-9]{17}[0-9X]\z"), F.lit(False))

@@ -130,6 +130,7 @@ BANDS = [
     ("1", "1"), ("17", "1"), ("18", "2"), ("25", "2"), ("+18", "2"), ("018", "2"), ("26", "3"),
     ("35", "3"), ("36", "4"), ("45", "4"), ("46", "5"), ("100", "5"), ("-1", ""), ("0", ""),
     ("101", ""), (None, ""), ("", ""), (" 18", ""), ("18.0", ""), ("0.0024", ""), ("99999999999", ""),
+    ("18\n", ""),
 ]
 
 
@@ -154,3 +155,14 @@ def test_day_ranges():
     for begin, end in [("20240102", "20240101"), ("20240231", "20240301"), ("2024011", None), ("２0240101", None)]:
         with pytest.raises(ValueError):
             check_range(begin, end)
+
+
+def test_id_shapes(spark):
+    cases = [
+        ("99000219800101002X", "valid18"), ("990002198001010021", "valid18"), ("99000219800101002x", "other"),
+        ("99000219800101002X\n", "other"), (" 990002198001010021", "other"), ("990001850101001", "valid15"),
+        ("990001850101001\n", "other"), ("unknown", "other"), ("", "other"), (None, "missing"),
+    ]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "idcard string")
+    got = [r[0] for r in df.select(identity.idcard_shape(F.col("idcard"))).collect()]
+    assert got == [want for _, want in cases]
