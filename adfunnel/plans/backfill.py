@@ -85,7 +85,8 @@ class Funnel:
             return fn(customers)
         if output in EXPOSURE_REPORTS:
             exposures = self._detail("exposure_detail", begin, end, days)
-            customers = details.customers(log, year)
+            # Customer rows of every day, limited to the sessions exposed in the range.
+            customers = details.customers_of_sessions(log, exposures, year)
             fn = reports.exposure_summary_of if output == "exposure_summary" else reports.exposure_cube_of
             return fn(exposures, customers)
         if output == "click_summary":

@@ -43,6 +43,17 @@ def customers(log: DataFrame, as_of_year: int | None = None, begin=None, end=Non
     return _profile(rows, as_of_year)
 
 
+def customers_of_sessions(log: DataFrame, sessions: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Customer detail rows (of every day) of the given sessions only.
+
+    The semi join runs on raw stage-01 rows, before payload parsing, so rebuilding a few days
+    of exposure reports parses the payload of the sessions those days touch, not of every
+    customer row ever logged.
+    """
+    rows = at_stages(log, schema.TARGET_CUSTOMER).join(sessions.select("release_session").distinct(), "release_session", "left_semi")
+    return _profile(rows, as_of_year)
+
+
 def exposures(log: DataFrame, begin=None, end=None) -> DataFrame:
     """Exposure detail: stage-03 and stage-04 rows without payload."""
     rows = at_stages(for_days(log, begin, end), schema.EXPOSURE, schema.CLICK)

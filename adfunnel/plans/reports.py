@@ -178,14 +178,24 @@ def exposure_customer_join(
     )
 
 
+def matched_inputs(log: DataFrame, begin=None, end=None, as_of_year=None) -> tuple[DataFrame, DataFrame]:
+    """Exposures of the selected days and the customer rows (of every day) they can match.
+
+    For a day range, customers are limited to the sessions exposed in it before their payload
+    is parsed; for the whole log every customer row can match, so no semi join is added.
+    """
+    expo = details.exposures(log, begin, end)
+    if begin is None:
+        return expo, details.customers(log, as_of_year)
+    return expo, details.customers_of_sessions(log, expo, as_of_year)
+
+
 def exposure_summary(spark: SparkSession, folder: str, begin=None, end=None, as_of_year=None) -> DataFrame:
-    log = tables.read_log(spark, folder)
-    return exposure_summary_of(details.exposures(log, begin, end), details.customers(log, as_of_year))
+    return exposure_summary_of(*matched_inputs(tables.read_log(spark, folder), begin, end, as_of_year))
 
 
 def exposure_cube(spark: SparkSession, folder: str, begin=None, end=None, as_of_year=None) -> DataFrame:
-    log = tables.read_log(spark, folder)
-    return exposure_cube_of(details.exposures(log, begin, end), details.customers(log, as_of_year))
+    return exposure_cube_of(*matched_inputs(tables.read_log(spark, folder), begin, end, as_of_year))
 
 
 def click_summary(spark: SparkSession, folder: str, begin=None, end=None, as_of_year=None) -> DataFrame:

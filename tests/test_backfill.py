@@ -157,3 +157,14 @@ def test_rebalance_bounds_files_per_day(spark, scratch):
     out = primitives.output_rebalance(spark, _folder(), f"{scratch}/t", files_per_day=3).collect()
     assert out and all(1 <= r.files <= 3 for r in out)
     assert sum(r.rows for r in out) == details.customer_detail(spark, _folder()).count()
+
+
+def test_ranged_exposure_reports_match_whole_log_matching(spark):
+    """Limiting customers to the range's exposed sessions changes no row of the reports."""
+    log = tables.read_log(spark, _folder())
+    expo = details.exposures(log, "20251010", "20251013")
+    full = reports.exposure_cube_of(expo, details.customers(log, YEAR))
+    ranged = reports.exposure_cube(spark, _folder(), "20251010", "20251013", as_of_year=YEAR)
+    assert _rows(ranged) == _rows(full)
+    summary = reports.exposure_summary(spark, _folder(), "20251010", "20251013", as_of_year=YEAR)
+    assert _rows(summary) == _rows(reports.exposure_summary_of(expo, details.customers(log, YEAR)))
