@@ -136,7 +136,7 @@ def test_session_sample_is_stable_and_whole(spark):
     kept = sample.select("release_session").distinct()
     total = log.select("release_session").distinct().count()
     share = kept.count() / total
-    assert 0.006 <= share <= 0.014
+    assert 0.008 <= share <= 0.012
     # Every row of a kept session is kept, and a second run keeps the same rows.
     whole = log.join(kept, "release_session")
     assert whole.count() == sample.count()
