@@ -40,7 +40,7 @@ def first_row(df: DataFrame, keys, order: list[Column], columns, largest: bool =
     return df.groupBy(*keys).agg(pick)
 
 
-def unpack(df: DataFrame, columns, renames: dict | None = None) -> list[Column]:
+def unpack(columns, renames: dict | None = None) -> list[Column]:
     """Columns of a ``first_row`` pick, optionally renamed."""
     renames = renames or {}
     return [F.col(f"_pick.{c}").alias(renames.get(c, c)) for c in columns]

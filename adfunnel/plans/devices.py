@@ -152,7 +152,7 @@ def device_profiles_from_partials(partials: DataFrame) -> DataFrame:
     out = partials.groupBy("device_num").agg(
         F.max("_pick").alias("_pick"), F.sum("rows_seen").alias("rows_seen")
     )
-    cols = unpack(out, PROFILE, {"ct": "last_ct", "bdp_day": "last_day"})
+    cols = unpack(PROFILE, {"ct": "last_ct", "bdp_day": "last_day"})
     return out.select("device_num", *cols, "rows_seen")
 
 

@@ -142,7 +142,7 @@ def session_customer_profile_of(customers: DataFrame) -> DataFrame:
     picked = first_row(customers, "release_session", order, PROFILE_COLUMNS)
     counts = customers.groupBy("release_session").agg(F.count(F.lit(1)).alias("customer_rows"))
     out = picked.join(counts, "release_session")
-    return out.select("release_session", *unpack(out, PROFILE_COLUMNS), "customer_rows")
+    return out.select("release_session", *unpack(PROFILE_COLUMNS), "customer_rows")
 
 
 def session_customer_profile(spark: SparkSession, folder: str, as_of_year=None) -> DataFrame:
