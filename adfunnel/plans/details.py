@@ -133,3 +133,11 @@ def registration_detail(spark: SparkSession, folder: str, begin=None, end=None)
 def session_payload_build(spark: SparkSession, folder: str) -> DataFrame:
     """The session payload table rebuilt from the folder's session log."""
     return payload_from_log(tables.read_log(spark, folder))
+
+
+def store_session_payload(spark: SparkSession, folder: str, target_folder: str) -> DataFrame:
+    """Rebuild the payload table from ``folder``'s log and store it in ``target_folder`` under
+    the payload table's name, where ``click_detail`` reads it.  Returns the stored table."""
+    payload = session_payload_build(spark, folder)
+    payload.write.mode("overwrite").parquet(tables.table_path(target_folder, tables.SESSION_PAYLOAD))
+    return tables.read_payload(spark, target_folder)

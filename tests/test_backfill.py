@@ -168,3 +168,11 @@ def test_ranged_exposure_reports_match_whole_log_matching(spark):
     assert _rows(ranged) == _rows(full)
     summary = reports.exposure_summary(spark, _folder(), "20251010", "20251013", as_of_year=YEAR)
     assert _rows(summary) == _rows(reports.exposure_summary_of(expo, details.customers(log, YEAR)))
+
+
+def test_rebuilt_payload_table_feeds_click_detail(spark, scratch):
+    log = tables.read_log(spark, _folder())
+    stored = details.store_session_payload(spark, _folder(), scratch)
+    assert _rows(stored) == _rows(details.payload_from_log(log))
+    from_store = details.clicks(log, tables.read_payload(spark, scratch), YEAR)
+    assert _rows(from_store) == _rows(details.clicks(log, details.payload_from_log(log), YEAR))
