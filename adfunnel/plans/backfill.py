@@ -110,21 +110,26 @@ def _run_key(outputs, begin, end, as_of_year) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-PROGRESS_SCHEMA = "run string, output string"
+PROGRESS_SCHEMA = "run string, output string, bdp_day string"
 
 
-def _finished(spark: SparkSession, target: str, key: str) -> set[str]:
-    """Outputs a previous run with the same arguments finished (the list is tiny)."""
+def _finished(spark: SparkSession, target: str, key: str, days) -> set[str]:
+    """Outputs whose every selected day a previous run with the same arguments completed.
+
+    The progress table holds one row per completed (output, day); it is tiny.
+    """
     path = f"{target.rstrip('/')}/{PROGRESS}"
     # Appending no rows creates the progress folder on a first run and changes nothing later.
     spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").json(path)
-    done = spark.read.schema(PROGRESS_SCHEMA).json(path)
-    return {r.output for r in done.where(F.col("run") == key).select("output").distinct().collect()}
+    done = spark.read.schema(PROGRESS_SCHEMA).json(path).where(F.col("run") == key)
+    per_output = done.groupBy("output").agg(F.collect_set("bdp_day").alias("days")).collect()
+    return {r.output for r in per_output if set(days) <= set(r.days)}
 
 
-def _mark_finished(spark: SparkSession, target: str, key: str, output: str) -> None:
-    row = spark.createDataFrame([(key, output)], PROGRESS_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{target.rstrip('/')}/{PROGRESS}")
+def _mark_finished(spark: SparkSession, target: str, key: str, output: str, days) -> None:
+    """Record every day of ``output`` as complete, after its write has committed."""
+    rows = spark.createDataFrame([(key, output, d) for d in days], PROGRESS_SCHEMA)
+    rows.coalesce(1).write.mode("append").json(f"{target.rstrip('/')}/{PROGRESS}")
 
 
 def run_backfill(
@@ -154,7 +159,7 @@ def run_backfill(
     spark = log.sparkSession
     funnel = Funnel(log, payload, target, as_of_year)
     key = _run_key(outputs, begin, end, as_of_year)
-    finished = _finished(spark, target, key) if resume else set()
+    finished = _finished(spark, target, key, days) if resume else set()
     # Details first: the customer, click and registration reports read them back.
     ordered = [o for o in OUTPUTS if o in outputs]
     for output in ordered:
@@ -163,7 +168,7 @@ def run_backfill(
         if output in finished:
             continue
         sink.write_days(df, funnel.location(output), days, files_per_day)
-        _mark_finished(spark, target, key, output)
+        _mark_finished(spark, target, key, output, days)
     return stored_counts(funnel, ordered, days)
 
 
