@@ -63,16 +63,22 @@ def customer_cube_of(customers: DataFrame) -> DataFrame:
         .groupBy("bdp_day", *G6, "device_num")
         .agg(F.count("device_num").alias("n"))
     )
+    # Rows without a device count no user and never need the per-device window (which would
+    # otherwise gather every device-less row of a day in one partition).
+    devices = fine.where(F.col("device_num").isNotNull())
     combos = F.count(F.lit(1)).over(Window.partitionBy("bdp_day", "device_num"))
-    fine = fine.withColumn("_k", combos)
-    single = F.col("device_num").isNull() | (F.col("_k") == 1)
+    devices = devices.withColumn("_k", combos)
+    single = devices.where(F.col("_k") == 1).select("bdp_day", *G6, F.lit(1).cast("bigint").alias("_u"), "n")
+    no_device = fine.where(F.col("device_num").isNull()).select("bdp_day", *G6, F.lit(0).cast("bigint").alias("_u"), "n")
     additive = (
-        fine.where(single)
+        single.unionByName(no_device)
         .groupBy("bdp_day", *G6)
-        .agg(F.count("device_num").alias("_u"), F.sum("n").alias("n"))
+        .agg(F.sum("_u").alias("_u"), F.sum("n").alias("n"))
         .withColumn("device_num", F.lit(None).cast("string"))
     )
-    shared = fine.where(~single).select("bdp_day", *G6, "device_num", F.lit(0).cast("bigint").alias("_u"), "n")
+    shared = devices.where(F.col("_k") > 1).select(
+        "bdp_day", *G6, "device_num", F.lit(0).cast("bigint").alias("_u"), "n"
+    )
     cube_input = additive.select("bdp_day", *G6, "device_num", "_u", "n").unionByName(shared)
     cube = daily_cube(
         cube_input,
