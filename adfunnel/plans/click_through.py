@@ -57,17 +57,35 @@ def model_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # Rankings -----------------------------------------------------------------------------------
 
 
+def _weight():
+    """Rows a click row stands for: its ``weight`` in counted form, else 1."""
+    return F.col("weight")
+
+
+def _with_weight(clicks: DataFrame) -> DataFrame:
+    return clicks if "weight" in clicks.columns else clicks.withColumn("weight", F.lit(1).cast("bigint"))
+
+
 def top_ads_per_day_of(clicks: DataFrame, k: int = 10) -> DataFrame:
-    """The k ads with the most click-detail rows per day; ties go to the smaller ad id."""
-    counts = clicks.where(F.col("aid").isNotNull()).groupBy("bdp_day", "aid").agg(
-        F.count(F.lit(1)).alias("click_count")
+    """The k ads with the most click-detail rows per day; ties go to the smaller ad id.
+
+    ``clicks`` is click detail, row by row or in counted form (a ``weight`` column).
+    """
+    counts = _with_weight(clicks).where(F.col("aid").isNotNull()).groupBy("bdp_day", "aid").agg(
+        F.sum(_weight()).alias("click_count")
     )
     ranked = top_k(counts, ["bdp_day"], [F.col("click_count").desc(), F.col("aid").asc()], k)
     return ranked.select("bdp_day", F.col("rank").cast("int"), "aid", "click_count")
 
 
 def top_ads_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return top_ads_per_day_of(details.click_detail(spark, folder), k)
+    return top_ads_per_day_of(_ad_clicks(spark, folder), k)
+
+
+def _ad_clicks(spark, folder):
+    """Click-detail rows per (day, ad) in counted form (``weight``)."""
+    log, payload = tables.read_log(spark, folder), tables.read_payload(spark, folder)
+    return details.weighted_click_profiles(log, payload, ["aid"], click_columns=())
 
 
 def approx_top_ads_of(clicks: DataFrame, support: float = 0.01) -> DataFrame:
@@ -75,9 +93,10 @@ def approx_top_ads_of(clicks: DataFrame, support: float = 0.01) -> DataFrame:
 
     Counting is a single aggregation pass with map-side combining; the number of distinct
     ads per day is small, so the counts are exact and well inside any heavy-hitter bound.
-    The day total includes rows without an ad.
+    The day total includes rows without an ad.  ``clicks`` is click detail, row by row or in
+    counted form (a ``weight`` column).
     """
-    per_ad = clicks.groupBy("bdp_day", "aid").agg(F.count(F.lit(1)).alias("c"))
+    per_ad = _with_weight(clicks).groupBy("bdp_day", "aid").agg(F.sum(_weight()).alias("c"))
     day_total = F.sum("c").over(Window.partitionBy("bdp_day"))
     out = per_ad.withColumn("n", day_total).where(
         F.col("aid").isNotNull() & (F.col("c") >= F.lit(support) * F.col("n"))
@@ -86,7 +105,7 @@ def approx_top_ads_of(clicks: DataFrame, support: float = 0.01) -> DataFrame:
 
 
 def approx_top_ads(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
-    return approx_top_ads_of(details.click_detail(spark, folder), support)
+    return approx_top_ads_of(_ad_clicks(spark, folder), support)
 
 
 def top_channels_by_ctr_of(exposures: DataFrame, customers: DataFrame, min_expl: int = 100, k: int = 5) -> DataFrame:

@@ -79,6 +79,28 @@ def clicks(
     return _profile(joined, as_of_year, id_rule)
 
 
+def weighted_click_profiles(
+    log: DataFrame, payload: DataFrame, keys, click_columns=("sources", "channels"), begin=None, end=None
+) -> DataFrame:
+    """Click-detail rows in counted form: one row per (click attributes, payload text) with
+    ``weight`` = the number of click-detail rows it stands for, and the payload ``keys``.
+
+    A click-detail row is a (click row, payload row) pair of a session, so the rows of a
+    session number clicks x payload rows.  Counting clicks per (session, day, attributes) and
+    payload rows per (session, text) before joining keeps the join to a few rows per session
+    (a session with huge numbers of clicks is collapsed map-side) and parses each distinct
+    payload text once instead of once per pair.
+    """
+    click_columns = list(click_columns)
+    clicks = at_stages(for_days(log, begin, end), schema.CLICK).groupBy(
+        "release_session", "bdp_day", *click_columns
+    ).agg(F.count(F.lit(1)).alias("_clicks"))
+    texts = payload.groupBy("release_session", "exts").agg(F.count(F.lit(1)).alias("_texts"))
+    pairs = clicks.join(texts, "release_session")
+    pairs = with_payload(pairs, keys).withColumn("weight", F.col("_clicks") * F.col("_texts"))
+    return pairs.select("bdp_day", *click_columns, *keys, "weight")
+
+
 def registrations(log: DataFrame, begin=None, end=None) -> DataFrame:
     """Registration detail: stage-06 rows with ``user_id`` from payload key user_register."""
     rows = at_stages(for_days(log, begin, end), schema.REGISTRATION)

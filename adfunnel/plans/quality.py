@@ -15,7 +15,7 @@ from adfunnel.functions import identity
 from adfunnel.functions.days import day_number, event_day
 from adfunnel.functions.payload import json_object_state, payload_field
 from adfunnel.operators.dimension import broadcast_if_small
-from adfunnel.operators.funnel import at_stages, attach
+from adfunnel.operators.funnel import at_stages
 from adfunnel.operators.measures import count_if, ratio
 from adfunnel.plans import details
 from adfunnel.sources import tables
@@ -169,22 +169,29 @@ def hot_device_detection(spark: SparkSession, folder: str, threshold: int = 1000
 
 
 def demographic_rule_diff_of(log: DataFrame, payload: DataFrame, as_of_year=None) -> DataFrame:
-    """Per day: click-detail rows whose corrected and historical genders disagree."""
-    rows = at_stages(log, schema.CLICK).select("release_session", "bdp_day")
-    pairs = attach(rows, payload, "release_session", ["exts"])
-    idcard = payload_field("exts", "idcard")
+    """Per day: click-detail rows whose corrected and historical genders disagree.
+
+    Click-detail rows are taken in counted form (see ``weighted_click_profiles``).
+    """
+    pairs = details.weighted_click_profiles(log, payload, ["idcard"], click_columns=())
+    idcard = F.col("idcard")
     pairs = pairs.select(
         "bdp_day",
+        "weight",
         identity.id_gender(idcard).alias("g_new"),
         identity.id_tail_parity(idcard).alias("g_old"),
         identity.id_age(idcard, as_of_year).alias("age"),
     )
     new, old = F.col("g_new"), F.col("g_old")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("weight"))), F.lit(0)).cast("bigint")
+
     return pairs.groupBy("bdp_day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(new.isNotNull() & old.isNotNull() & (new != old)).alias("gender_differs"),
-        count_if(new.isNull() != old.isNull()).alias("gender_null_one_side"),
-        count_if(F.col("age").isNull()).alias("age_missing"),
+        F.sum("weight").alias("rows"),
+        weighted(new.isNotNull() & old.isNotNull() & (new != old)).alias("gender_differs"),
+        weighted(new.isNull() != old.isNull()).alias("gender_null_one_side"),
+        weighted(F.col("age").isNull()).alias("age_missing"),
     )
 
 
@@ -198,12 +205,21 @@ def demographic_rule_diff(spark: SparkSession, folder: str, as_of_year=None) ->
 
 
 def unmatched_exposures_of(log: DataFrame) -> DataFrame:
-    """Exposure and click rows per day, source and channel, and those without a customer row."""
-    exposed = at_stages(log, schema.EXPOSURE, schema.CLICK).select("release_session", "bdp_day", *SC)
+    """Exposure and click rows per day, source and channel, and those without a customer row.
+
+    Rows are counted per (session, day, source, channel) before the lookup, so a session with
+    a huge number of rows is one row in the join.
+    """
+    exposed = (
+        at_stages(log, schema.EXPOSURE, schema.CLICK)
+        .groupBy("release_session", "bdp_day", *SC)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     customers = at_stages(log, schema.TARGET_CUSTOMER).select("release_session").distinct()
     flagged = exposed.join(customers.withColumn("_m", F.lit(1)), "release_session", "left")
     return flagged.groupBy("bdp_day", *SC).agg(
-        F.count(F.lit(1)).alias("exposure_rows"), count_if(F.col("_m").isNull()).alias("unmatched_rows")
+        F.sum("_n").alias("exposure_rows"),
+        F.coalesce(F.sum(F.when(F.col("_m").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
     )
 
 
@@ -212,12 +228,16 @@ def unmatched_exposures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clicks_without_payload_of(log: DataFrame, payload: DataFrame) -> DataFrame:
-    """Click rows per day and those whose session has no payload row."""
-    clicks = at_stages(log, schema.CLICK).select("release_session", "bdp_day")
+    """Click rows per day and those whose session has no payload row (counted per session
+    and day before the lookup)."""
+    clicks = (
+        at_stages(log, schema.CLICK).groupBy("release_session", "bdp_day").agg(F.count(F.lit(1)).alias("_n"))
+    )
     sessions = payload.select("release_session").distinct().withColumn("_m", F.lit(1))
     flagged = clicks.join(sessions, "release_session", "left")
     return flagged.groupBy("bdp_day").agg(
-        F.count(F.lit(1)).alias("click_rows"), count_if(F.col("_m").isNull()).alias("unmatched_rows")
+        F.sum("_n").alias("click_rows"),
+        F.coalesce(F.sum(F.when(F.col("_m").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
     )
 
 

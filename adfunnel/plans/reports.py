@@ -153,6 +153,16 @@ def click_summary_of(clicks: DataFrame) -> DataFrame:
     return out.select("sources", "channels", "age_range", "aid", "click_count", "bdp_day")
 
 
+def click_summary_weighted(log: DataFrame, payload: DataFrame, as_of_year=None, begin=None, end=None) -> DataFrame:
+    """click_summary computed from counted click profiles instead of materialized pairs."""
+    from adfunnel.functions import identity
+
+    w = details.weighted_click_profiles(log, payload, ["idcard", "aid"], begin=begin, end=end)
+    w = w.withColumn("age_range", age_band(identity.id_age(F.col("idcard"), as_of_year)))
+    out = w.groupBy("bdp_day", "sources", "channels", "age_range", "aid").agg(F.sum("weight").alias("click_count"))
+    return out.select("sources", "channels", "age_range", "aid", "click_count", "bdp_day")
+
+
 def registration_cube_of(registrations: DataFrame) -> DataFrame:
     """Registration events with an account id over all 8 subsets of source, channel, device."""
     fine = registrations.groupBy("bdp_day", *G3).agg(F.count("user_id").alias("n"))
@@ -205,7 +215,9 @@ def exposure_cube(spark: SparkSession, folder: str, begin=None, end=None, as_of_
 
 
 def click_summary(spark: SparkSession, folder: str, begin=None, end=None, as_of_year=None) -> DataFrame:
-    return click_summary_of(details.click_detail(spark, folder, begin, end, as_of_year))
+    return click_summary_weighted(
+        tables.read_log(spark, folder), tables.read_payload(spark, folder), as_of_year, begin, end
+    )
 
 
 def registration_cube(spark: SparkSession, folder: str, begin=None, end=None) -> DataFrame:
