@@ -1,4 +1,4 @@
-"""Command-line runner: ``spark-submit -m adfunnel ...`` or ``python -m adfunnel ...``.
+"""Command-line runner: ``python -m adfunnel ...`` or ``spark-submit adfunnel/__main__.py ...``.
 
     python -m adfunnel run JOB --folder WAREHOUSE [--output PATH] [--begin D --end D]
                                 [--as-of-year Y] [--files-per-day N]
@@ -10,7 +10,7 @@
 
 ``run`` stores the job's result under ``--output``: partitioned by day (replacing the days it
 holds) when it has a ``bdp_day`` column, else as a whole; without ``--output`` it prints a
-preview.  The Spark session is the one ``spark-submit`` configures.
+preview.  The Spark session is the one the launcher configures.
 """
 
 from __future__ import annotations
