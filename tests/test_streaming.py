@@ -1,5 +1,6 @@
 """Streaming jobs end with exactly the batch results, across micro-batches and restarts."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -80,3 +81,26 @@ def test_windowed_ctr_closes_hour_windows(spark, scratch):
     timed = log.where("release_status in ('03', '04') and ct is not null")
     total = timed.where("release_status = '03'").count()
     assert sum(r.exposures for r in rows) <= total
+
+
+def test_windowed_ctr_equals_batch_windows_when_nothing_is_late(spark, scratch):
+    """All files land before the stream starts: one data batch, so no row is late, and the
+    closing batch emits exactly the windows that end by the watermark, with batch counts."""
+    log = tables.read_log(spark, os.path.join(data_root(), "sf0.01"))
+    src = f"{scratch}/landing"
+    log.repartition(4).write.parquet(src)
+    target = f"{scratch}/out"
+    jobs.start_windowed_ctr(jobs.log_stream(spark, src), target, f"{scratch}/ckpt", available_now=True).awaitTermination()
+    got = {(r.window_start, r.channels): (r.exposures, r.clicks) for r in spark.read.parquet(target).collect()}
+
+    timed = log.where("release_status in ('03', '04') and ct is not null").withColumn(
+        "event_time", F.timestamp_millis("ct")
+    )
+    watermark = timed.agg(F.max("event_time")).collect()[0][0] - datetime.timedelta(hours=2)
+    batch = (
+        timed.groupBy(F.window("event_time", "1 hour").alias("w"), "channels")
+        .agg(F.count(F.when(F.col("release_status") == "03", 1)).alias("e"), F.count(F.when(F.col("release_status") == "04", 1)).alias("c"))
+        .collect()
+    )
+    want = {(r.w.start, r.channels): (r.e, r.c) for r in batch if r.w.end <= watermark}
+    assert got == want
