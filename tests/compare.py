@@ -11,12 +11,26 @@ import pandas as pd
 RAW_TABLES = ("release_session_log", "session_payload", "source_channel_map")
 
 
-def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
+# DuckDB result types and the Spark types a job must produce for them.
+SPARK_TYPE = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp",
+}
+
+
+def duckdb_result(sql: str, folder: str, types: list | None = None) -> pd.DataFrame:
     con = duckdb.connect()
     for t in RAW_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    rel = con.sql(sql)
+    if types is not None:
+        types.extend(str(t) for t in rel.types)
+    return rel.df()
 
 
 def _norm(v):
@@ -43,8 +57,11 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
 def assert_same_rows(spark_df, sql: str, folder: str):
     """The Spark DataFrame and the DuckDB statement return the same multiset of rows."""
     got = spark_df.toPandas()
-    want = duckdb_result(sql, folder)
+    types: list = []
+    want = duckdb_result(sql, folder, types)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert spark_types == [SPARK_TYPE.get(t, t) for t in types], (spark_types, types)
     g, w = rows_of(got, got.columns), rows_of(want, want.columns)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     diffs = [(a, b) for a, b in zip(g, w) if a != b]
