@@ -4,7 +4,9 @@ The package turns a day-partitioned log of ad-delivery sessions into detail tabl
 (customers, exposures, clicks, registrations), daily reports and cubes over them,
 data-quality audits, session and device analytics, and backfills that store each output
 partitioned by day.  Every job is a function from DataFrames (or table paths) to a
-DataFrame; only the storage helpers trigger Spark actions.
+DataFrame.  Most are lazy plans; jobs that must materialize something first (storage,
+checkpoints that cut lineage, iterative clustering, model fitting, a parameter read from
+the data such as the latest day) run those Spark actions themselves.
 
 Layout:
     sources/    reading the raw tables with declared schemas, ingest, day-partitioned sinks
