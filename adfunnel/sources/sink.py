@@ -9,6 +9,8 @@ name, so a reordered DataFrame can never shift values between columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 
 DAY = "bdp_day"
 DEFAULT_FILES_PER_DAY = 4
+# Day values stored under their own text in partition paths (Spark escapes other characters).
+_PATH_SAFE = re.compile(r"[0-9A-Za-z._-]+")
 
 
 def write_days(
@@ -29,9 +33,12 @@ def write_days(
     Returns the rebuilt days that received rows (None when ``days`` is not given).
 
     Dynamic overwrite replaces every file of a day it writes, so a selected day whose file
-    listing is unchanged after the write received no rows and still holds stale data.
+    listing is unchanged after the write received no rows and still holds stale data.  Only
+    day values stored under their own text are listed and cleared; others (a malformed day
+    in a quarantine, say) are replaced when they receive rows.
     """
     spark = df.sparkSession
+    days = [d for d in (days or []) if d is not None and _PATH_SAFE.fullmatch(d)] if days is not None else None
     before = day_files(spark, target, days) if days else set()
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
     (
@@ -41,8 +48,10 @@ def write_days(
         .partitionBy(DAY)
         .parquet(target)
     )
-    if not days:
+    if days is None:
         return None
+    if not days:
+        return []
     after = day_files(spark, target, days)
     written = sorted({day for day, path in after - before})
     for day in sorted(set(days) - set(written)):

@@ -176,3 +176,22 @@ def test_rebuilt_payload_table_feeds_click_detail(spark, scratch):
     assert _rows(stored) == _rows(details.payload_from_log(log))
     from_store = details.clicks(log, tables.read_payload(spark, scratch), YEAR)
     assert _rows(from_store) == _rows(details.clicks(log, details.payload_from_log(log), YEAR))
+
+
+def test_quarantine_with_unusual_day_text(spark, scratch):
+    """Made-up raw rows whose day text needs escaping in a partition path."""
+    rows = [
+        ("s1", "01", None, None, None, None, None, 1, "2025/10/01"),
+        ("s2", "03", None, None, None, None, None, 2, "20251001"),
+        ("", "03", None, None, None, None, None, 3, "20251001"),
+    ]
+    from adfunnel import schema as sch
+
+    path = f"{scratch}/raw"
+    spark.createDataFrame(rows, sch.SESSION_LOG).write.parquet(path)
+    for _ in range(2):
+        ingest.ingest(spark, path, f"{scratch}/log", f"{scratch}/quarantine")
+    bad = sink.read_days(spark, f"{scratch}/quarantine", ingest.quarantined_rows(ingest.read_raw_log(spark, path)).schema)
+    assert sorted((r.bdp_day, r.reason) for r in bad.collect()) == [("2025/10/01", "bad_day"), ("20251001", "empty_session")]
+    good = sink.read_days(spark, f"{scratch}/log", sch.SESSION_LOG)
+    assert [r.release_session for r in good.collect()] == ["s2"]
