@@ -118,4 +118,5 @@ def click_propensity_of(log: DataFrame, split_day: str = SPLIT_DAY, as_of_year=N
 
 
 def click_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Click probability of each exposed customer session first exposed on or after the split day."""
     return click_propensity_of(tables.read_log(spark, folder))

@@ -199,24 +199,28 @@ def _run(spark, folder, purpose):
 
 
 def streaming_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows per day and stage, kept by a checkpointed stream over the folder's log."""
     stream, target, ckpt = _run(spark, folder, "stage-counts")
     start_stage_counts(stream, target, ckpt, available_now=True).awaitTermination()
     return stage_counts_table(spark, target)
 
 
 def streaming_customer_detail(spark: SparkSession, folder: str, as_of_year=None) -> DataFrame:
+    """Customer detail appended exactly once to a day-partitioned table by a stream."""
     stream, target, ckpt = _run(spark, folder, "customer-detail")
     start_customer_detail(stream, target, ckpt, as_of_year, available_now=True).awaitTermination()
     return customer_detail_table(spark, target)
 
 
 def streaming_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposure summary kept current by a stream, pairing exposures and customers in any order."""
     stream, target, ckpt = _run(spark, folder, "exposure-summary")
     start_exposure_summary(stream, target, ckpt, available_now=True).awaitTermination()
     return exposure_summary_table(spark, target)
 
 
 def streaming_windowed_ctr(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly event-time click-through per channel, emitted as windows close (2-hour lateness)."""
     stream, target, ckpt = _run(spark, folder, "windowed-ctr")
     start_windowed_ctr(stream, target, ckpt, available_now=True).awaitTermination()
     return spark.read.parquet(target)
