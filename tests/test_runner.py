@@ -31,3 +31,17 @@ def test_backfill_command(spark, scratch):
           "--outputs", "exposure_detail,registration_cube"])
     stored = spark.read.parquet(f"{scratch}/exposure_detail").select(F.col("bdp_day").cast("string"))
     assert {r[0] for r in stored.distinct().collect()} == {"20251002", "20251003"}
+
+
+def test_stream_command_processes_landed_files(spark, scratch):
+    from adfunnel.sources import tables
+    from adfunnel.streaming import jobs
+
+    log = tables.read_log(spark, os.path.join(data_root(), "odd"))
+    src = f"{scratch}/landing"
+    log.repartition(3).write.parquet(src)
+    main(["stream", "stage_counts", "--source", src, "--target", f"{scratch}/counts",
+          "--checkpoint", f"{scratch}/ckpt", "--available-now", "--max-files-per-trigger", "1"])
+    got = jobs.stage_counts_table(spark, f"{scratch}/counts")
+    want = log.groupBy("bdp_day", "release_status").agg(F.count(F.lit(1)).alias("rows"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
