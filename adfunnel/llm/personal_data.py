@@ -163,13 +163,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(listed("_base").cast("binary"), 256).alias("base_sha256"), listed("_spans").alias("spans"))
 
 
-def sanitised(docs: DataFrame) -> DataFrame:
-    """``docs`` with each span of ``text`` replaced by its kind, as in ``[EMAIL]``, and ``n_chars`` to match.
-
-    Overlapping spans are replaced together, by the kind of the first.  Null texts stay null.
-    """
-    found = with_spans(docs)
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+def _replaced(found: DataFrame, spans: str) -> DataFrame:
+    """``found`` with the spans of ``text`` replaced by their kind, as in ``[EMAIL]``."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     text = F.col("text")
 
     def step(state, s):
@@ -178,8 +174,23 @@ def sanitised(docs: DataFrame) -> DataFrame:
             F.when(s["start"] >= state["at"], gap).otherwise(state["out"]).alias("out"), F.greatest(state["at"], s["end"]).alias("at")
         )
 
-    clean = F.aggregate(ordered, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    replaced = found.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(text))
+    def rest(state):
+        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+
+    clean = F.aggregate(ordered, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, rest)
+    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
+
+
+def sanitised(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by labels, and ``n_chars`` to match.
+
+    Overlapping spans are replaced together, by the kind of the first.  A number that only a
+    neighbouring one kept from matching shows once that is gone, so the patterns run again on
+    the result.  Null texts stay null.
+    """
+    first = _replaced(with_spans(docs), "_spans").withColumnRenamed("_spans", "_first").drop("_base")
+    second = _replaced(with_base_spans(first), "_base")
     if "n_chars" in docs.columns:
-        replaced = replaced.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return replaced.select(*docs.columns)
+        changed = (F.size("_first") > 0) | (F.size("_base") > 0)
+        second = second.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return second.select(*docs.columns)
