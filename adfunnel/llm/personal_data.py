@@ -118,8 +118,7 @@ def revealing_terms(found: DataFrame, text_column: str = "text") -> DataFrame:
     pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     pairs = pairs.where(F.col("n_both") >= CONTEXTS).join(entities, "entity").checkpoint()
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    corpus = found.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
-    frequencies = corpus.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    frequencies = found.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     n = found.count()
     information = F.log(F.lit(float(max(n, 2))) / F.col("n_entity"))
     shared = F.log(F.lit(float(max(n, 2))) * F.col("n_both") / F.col("n_entity") / F.greatest("n_term", "n_both"))
