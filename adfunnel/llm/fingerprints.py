@@ -15,8 +15,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from adfunnel.llm.words import chunks, shingles_of, words_of
 
@@ -60,10 +62,16 @@ def delete(fingerprint: bytes, lines: bytes) -> bytes:
     return (_lanes(fingerprint) - _lanes(lines)).astype("<u4").tobytes()
 
 
-@F.pandas_udf(BinaryType())
-def fingerprint(text: pd.Series) -> pd.Series:
-    """Fingerprint of a text column."""
-    return pd.Series([row.astype("<u4").tobytes() for row in fingerprint_texts(text.tolist())])
+def fingerprints(texts: DataFrame, keep: list[str], of: dict[str, str]) -> DataFrame:
+    """Columns ``keep``, and a fingerprint for each text column: ``of`` maps new names to texts."""
+    schema = StructType([*(texts.schema[c] for c in keep), *(StructField(name, BinaryType()) for name in of)])
+
+    def sign(batches):
+        for batch in batches:
+            signed = [[row.astype("<u4").tobytes() for row in fingerprint_texts(batch.column(c).to_pylist())] for c in of.values()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *(pa.array(x, pa.binary()) for x in signed)], [*keep, *of])
+
+    return texts.select(*dict.fromkeys([*keep, *of.values()])).mapInArrow(sign, schema)
 
 
 @F.pandas_udf(DoubleType())
