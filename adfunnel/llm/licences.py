@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.tables import read
+from adfunnel.llm.tables import read, sampled
 from adfunnel.llm.words import chunks, shingles_of, words_of
 
 # Usual wordings of licence notices, by family.
@@ -34,7 +34,7 @@ NOTICES = {
 }
 FAMILIES = ["unknown", *NOTICES]
 SLOTS = 1 << 16
-SAMPLE_PARAGRAPHS = 5_000
+SAMPLE_DOCUMENTS = 2_500
 VARIANTS = 60
 RESEMBLANCE = 0.6
 
@@ -141,8 +141,8 @@ def licences(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", te
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence families of every document; learns from up to ``SAMPLE_PARAGRAPHS`` lines of the corpus."""
+    """Licence families of every document; learns from two lines each of ``SAMPLE_DOCUMENTS`` documents."""
     docs = read(spark, folder, "documents")
-    lines = docs.select(F.explode(F.slice(F.shuffle(F.split("text", "\n"), 7), 1, 2)).alias("line")).where("line != ''")
-    sample = lines.orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS)
+    lines = F.explode(F.slice(F.shuffle(F.split("text", "\n"), 7), 1, 2))
+    sample = sampled(docs.select("doc_id", "text"), SAMPLE_DOCUMENTS, "doc_id").select(lines.alias("line")).where("line != ''")
     return licences(docs, train([r["line"] for r in sample.collect()]))

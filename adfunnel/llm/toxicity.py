@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.tables import read
+from adfunnel.llm.tables import read, sampled
 from adfunnel.sources.workspace import ensure_checkpoint_dir
 
 TRAINING_TEXTS = 12_000
@@ -234,9 +234,9 @@ def held_out(doc_id) -> F.Column:
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to ``TRAINING_TEXTS`` labelled documents that aren't held out, taken by hash of their id."""
+    """About ``TRAINING_TEXTS`` labelled documents that aren't held out, taken by hash of their id."""
     labels = read(spark, folder, "labels").where("toxic is not null and doc_id is not null").where(~held_out("doc_id"))
-    chosen = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
+    chosen = sampled(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), TRAINING_TEXTS, "doc_id")
     return read(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
