@@ -40,8 +40,11 @@ def _run(spark: SparkSession, args) -> None:
         df.show(20, truncate=False)
         return
     if "bdp_day" in df.columns:
+        # Kept until it is written, so that listing its days doesn't compute it twice.
+        df = df.persist()
         days = [r[0] for r in df.select("bdp_day").distinct().collect()]
         sink.write_days(df, args.output, days, args.files_per_day)
+        df.unpersist()
     else:
         df.write.mode("overwrite").parquet(args.output)
 
@@ -50,7 +53,8 @@ def _backfill(spark: SparkSession, args) -> None:
     outputs = args.outputs.split(",") if args.outputs else backfill.OUTPUTS
     log, payload = tables.read_log(spark, args.folder), tables.read_payload(spark, args.folder)
     counts = backfill.run_backfill(log, payload, args.target, args.begin, args.end, outputs, args.as_of_year)
-    counts.orderBy("output", "bdp_day").show(1000, truncate=False)
+    for row in counts.orderBy("output", "bdp_day").collect():
+        print(row["output"], row["bdp_day"], row["row_count"])
 
 
 def _stream(spark: SparkSession, args) -> None:

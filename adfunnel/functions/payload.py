@@ -1,44 +1,57 @@
 """Reading fields out of the JSON payload text ``exts``.
 
-A field is a top-level key read as text: a JSON string gives its value, a JSON number gives
-its number text, and the result is NULL when the payload is NULL, is not a JSON object, or
-lacks the key.  A key written twice gives its first value.
+A field is a top-level key read as text: a JSON string gives its value, a JSON number the
+text it is written with, and the result is NULL when the payload is NULL, is not exactly one
+JSON object, or lacks the key.  A key written twice gives its first value.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adfunnel import schema
 
-# Up to this many keys are read with one path lookup each; more are read with a single parse.
-_LOOKUP_KEYS = 2
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parsed(exts: Column, keys) -> Column:
+    """The keys as a struct of strings; NULL unless the text is one JSON object.
+
+    The parser ignores what follows an object, so a text with anything after a brace is also
+    counted as the elements of an array.
+    """
+    struct = F.from_json(exts, ", ".join(f"`{k}` string" for k in keys), _STRICT)
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), exts, F.lit("]"))) == 1, F.lit(False))
+    return F.when(~exts.rlike(r"\}\s*\S") | alone, struct)
+
+
+def _repeats_key(exts: Column) -> Column:
+    keys = F.json_object_keys(exts)
+    return F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
+
+
+def _field(exts: Column, parsed: Column, repeated: Column, key: str) -> Column:
+    # The parser keeps the last of a repeated key, the path lookup the first.
+    value = F.when(repeated & parsed.isNotNull(), F.get_json_object(exts, f"$.{key}")).otherwise(parsed[key])
+    # The parser renders numbers anew (1.50 as 1.5); the text has them as written.
+    written = F.regexp_extract(exts, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(exts.contains(f'"{key}":"'), value).when(same, written).otherwise(value)
 
 
 def payload_field(exts: Column | str, key: str) -> Column:
     """Top-level key ``key`` of the JSON text ``exts``, as a string."""
-    return F.get_json_object(_col(exts), f"$.{key}")
+    e = _col(exts)
+    return _field(e, _parsed(e, [key]), _repeats_key(e), key)
 
 
 def with_payload(df: DataFrame, keys=schema.PROFILE_KEYS, exts: str = "exts") -> DataFrame:
-    """Add one string column per payload key.
-
-    Many keys are read in one pass: ``from_json`` into an all-string struct (a number gives
-    the same text as a path lookup) plus a scan of the object's key names.  ``from_json``
-    keeps the last of a repeated key, so rows whose object repeats a key fall back to path
-    lookups, which keep the first; the fallback sits inside a CASE and runs only for them.
-    Catalyst prunes struct fields nobody reads.
-    """
-    keys = list(keys)
-    if len(keys) <= _LOOKUP_KEYS:
-        return df.withColumns({k: payload_field(exts, k) for k in keys})
-    struct = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    parsed = df.withColumns({"_payload": F.from_json(F.col(exts), struct), "_keys": F.json_object_keys(F.col(exts))})
-    repeated = F.coalesce(F.size("_keys") > F.size(F.array_distinct("_keys")), F.lit(False))
-    fields = {k: F.when(repeated, payload_field(exts, k)).otherwise(F.col(f"_payload.{k}")) for k in keys}
-    return parsed.withColumns(fields).drop("_payload", "_keys")
+    """Add one string column per payload key, from a single parse of each row."""
+    e = F.col(exts)
+    parsed = df.withColumns({"_payload": _parsed(e, keys), "_repeated": _repeats_key(e)})
+    fields = {k: _field(e, F.col("_payload"), F.col("_repeated"), k) for k in keys}
+    return parsed.withColumns(fields).drop("_payload", "_repeated")
 
 
 def json_object_state(exts: Column | str) -> Column:

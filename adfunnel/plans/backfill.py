@@ -7,9 +7,11 @@ cleared.  Exposures match customer rows of every day, so the click-through repor
 whole log on the customer side.  Detail tables are written first and the customer, click and
 registration reports read them back for the selected days, so payload JSON is parsed once.
 
-A run records each finished output in a progress table inside the target folder.  Rerun with
-the same arguments after a stop, it skips finished outputs and rebuilds the rest; a rebuild
-overwrites whole days, so nothing is ever appended twice.
+A run records each finished output in a progress table inside the target folder.  Resumed with
+the same arguments after a stop, it skips what that run had finished and rebuilds the rest.  Only
+the last run can be resumed, and only until it completes: any other run rebuilds every selected
+day, so days whose input has changed are never kept.  A rebuild overwrites whole days, so
+nothing is ever appended twice.
 """
 
 from __future__ import annotations
@@ -110,26 +112,32 @@ def _run_key(outputs, begin, end, as_of_year) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-PROGRESS_SCHEMA = "run string, output string, bdp_day string"
+PROGRESS_SCHEMA = "number long, run string, event string, output string"
 
 
-def _finished(spark: SparkSession, target: str, key: str, days) -> set[str]:
-    """Outputs whose every selected day a previous run with the same arguments completed.
+class Progress:
+    """The runs of one target folder: a row when a run begins, stores an output, and ends.
 
-    The progress table holds one row per completed (output, day); it is tiny.
+    ``finished`` has the outputs that an earlier, stopped attempt of this run has stored.
     """
-    path = f"{target.rstrip('/')}/{PROGRESS}"
-    # Appending no rows creates the progress folder on a first run and changes nothing later.
-    spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").json(path)
-    done = spark.read.schema(PROGRESS_SCHEMA).json(path).where(F.col("run") == key)
-    per_output = done.groupBy("output").agg(F.collect_set("bdp_day").alias("days")).collect()
-    return {r.output for r in per_output if set(days) <= set(r.days)}
 
-
-def _mark_finished(spark: SparkSession, target: str, key: str, output: str, days) -> None:
-    """Record every day of ``output`` as complete, after its write has committed."""
-    rows = spark.createDataFrame([(key, output, d) for d in days], PROGRESS_SCHEMA)
-    rows.coalesce(1).write.mode("append").json(f"{target.rstrip('/')}/{PROGRESS}")
+    def __init__(self, spark: SparkSession, target: str, key: str, resume: bool):
+        self.spark, self.path, self.key = spark, f"{target.rstrip('/')}/{PROGRESS}", key
+        # Appending no rows creates the progress folder on a first run and changes nothing later.
+        spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").json(self.path)
+        rows = spark.read.schema(PROGRESS_SCHEMA).json(self.path)
+        last = rows.agg(F.max("number").alias("number")).first()["number"] or 0
+        events = rows.where(F.col("number") == last).collect()
+        is_open = bool(events) and all(r["run"] == key and r["event"] != "end" for r in events)
+        if resume and is_open:
+            self.number, self.finished = last, {r["output"] for r in events if r["event"] == "stored"}
+        else:
+            self.number, self.finished = last + 1, set()
+            self.record("begin")
+
+    def record(self, event: str, output: str | None = None) -> None:
+        row = self.spark.createDataFrame([(self.number, self.key, event, output)], PROGRESS_SCHEMA)
+        row.coalesce(1).write.mode("append").json(self.path)
 
 
 def run_backfill(
@@ -159,16 +167,17 @@ def run_backfill(
     spark = log.sparkSession
     funnel = Funnel(log, payload, target, as_of_year)
     key = _run_key(outputs, begin, end, as_of_year)
-    finished = _finished(spark, target, key, days) if resume else set()
+    progress = Progress(spark, target, key, resume)
     # Details first: the customer, click and registration reports read them back.
     ordered = [o for o in OUTPUTS if o in outputs]
     for output in ordered:
         df = funnel.build(output, begin, end, days)
         funnel.remember(output, df)
-        if output in finished:
+        if output in progress.finished:
             continue
         sink.write_days(df, funnel.location(output), days, files_per_day)
-        _mark_finished(spark, target, key, output, days)
+        progress.record("stored", output)
+    progress.record("end")
     return stored_counts(funnel, ordered, days)
 
 
@@ -219,7 +228,7 @@ def funnel_resume_after_stop(
     outputs=OUTPUTS,
     as_of_year=None,
 ) -> DataFrame:
-    """The same backfill, restartable: finished outputs recorded in ``target`` are skipped."""
+    """The same backfill, restartable: what the last run had stored when it was stopped is skipped."""
     log, payload = tables.read_log(spark, folder), tables.read_payload(spark, folder)
     if begin is None:
         begin, end = log_day_span(log)

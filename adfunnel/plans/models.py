@@ -117,6 +117,6 @@ def click_propensity_of(log: DataFrame, split_day: str = SPLIT_DAY, as_of_year=N
     return scored.select("release_session", vector_to_array("probability")[1].alias("p_click"))
 
 
-def click_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+def click_propensity_model(spark: SparkSession, folder: str, as_of_year=None) -> DataFrame:
     """Click probability of each exposed customer session first exposed on or after the split day."""
-    return click_propensity_of(tables.read_log(spark, folder))
+    return click_propensity_of(tables.read_log(spark, folder), as_of_year=as_of_year)

@@ -14,7 +14,6 @@ from adfunnel import schema
 from adfunnel.functions import identity
 from adfunnel.functions.days import day_number, event_day
 from adfunnel.functions.payload import json_object_state, payload_field
-from adfunnel.operators.dimension import broadcast_if_small
 from adfunnel.operators.funnel import at_stages
 from adfunnel.operators.measures import count_if, ratio
 from adfunnel.plans import details
@@ -140,7 +139,7 @@ def source_channel_validation_of(log: DataFrame, channel_map: DataFrame) -> Data
     broadcast after its size is checked.
     """
     pairs = channel_map.groupBy(*SC).agg(F.max(F.col("is_active").cast("int")).alias("_active"))
-    joined = log.select("bdp_day", *SC).join(broadcast_if_small(pairs), on=SC, how="left")
+    joined = log.select("bdp_day", *SC).join(pairs, on=SC, how="left")
     invalid = joined.where(F.coalesce(F.col("_active"), F.lit(0)) == 0)
     reason = F.when(F.col("_active") == 0, F.lit("inactive")).otherwise(F.lit("unknown"))
     out = invalid.withColumn("reason", reason).groupBy("bdp_day", *SC, "reason")

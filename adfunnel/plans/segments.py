@@ -79,8 +79,8 @@ def audience_segments_of(log: DataFrame, as_of_year=None, suspect_sessions_per_d
     )
 
 
-def audience_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return audience_segments_of(tables.read_log(spark, folder))
+def audience_segments(spark: SparkSession, folder: str, as_of_year=None) -> DataFrame:
+    return audience_segments_of(tables.read_log(spark, folder), as_of_year)
 
 
 def registration_forecast_of(registrations: DataFrame, history_days: int = 28, horizon: int = 7) -> DataFrame:
@@ -102,9 +102,10 @@ def registration_forecast_of(registrations: DataFrame, history_days: int = 28, h
     n = float(history_days)
     sx = sum(range(history_days)) * 1.0
     sxx = sum(i * i for i in range(history_days)) * 1.0
-    window = counted.where(F.col("d") >= first).withColumn("x", (F.col("d") - F.lit(first)).cast("double"))
-    sums = window.groupBy("sources", "channels").agg(
-        F.sum("y").cast("double").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy")
+    # Days before the window add nothing, so a channel that has gone quiet is forecast at zero.
+    recent = F.when(F.col("d") >= first, F.col("y")).otherwise(0)
+    sums = counted.groupBy("sources", "channels").agg(
+        F.sum(recent).cast("double").alias("sy"), F.sum((F.col("d") - F.lit(first)).cast("double") * recent).alias("sxy")
     )
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
@@ -121,5 +122,5 @@ def registration_forecast_of(registrations: DataFrame, history_days: int = 28, h
     )
 
 
-def registration_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return registration_forecast_of(details.registration_detail(spark, folder))
+def registration_forecast(spark: SparkSession, folder: str, history_days: int = 28, horizon: int = 7) -> DataFrame:
+    return registration_forecast_of(details.registration_detail(spark, folder), history_days, horizon)

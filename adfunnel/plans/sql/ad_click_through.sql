@@ -4,7 +4,7 @@ WITH cust AS (
          CAST(2025 - TRY_CAST(regexp_extract(idcard, '[0-9]{6}([0-9]{4})', 1) AS INTEGER) AS INTEGER) AS age, CAST(TRY_CAST(regexp_extract(idcard, '[0-9]{16}([0-9])', 1) AS INTEGER) % 2 AS INTEGER) AS gender,
          area_code, longitude, latitude, matter_id, model_code, model_version, aid, ct, bdp_day
   FROM (
-    SELECT *, json_extract_string(j, '$.idcard') AS idcard, json_extract_string(j, '$.area_code') AS area_code, json_extract_string(j, '$.longitude') AS longitude, json_extract_string(j, '$.latitude') AS latitude, json_extract_string(j, '$.matter_id') AS matter_id, json_extract_string(j, '$.model_code') AS model_code, json_extract_string(j, '$.model_version') AS model_version, json_extract_string(j, '$.aid') AS aid
+    SELECT *, json_extract_string(j, '$.idcard') AS idcard, json_extract_string(j, '$.area_code') AS area_code, coalesce(nullif(regexp_extract(j, '"longitude"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), ''), json_extract_string(j, '$.longitude')) AS longitude, coalesce(nullif(regexp_extract(j, '"latitude"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), ''), json_extract_string(j, '$.latitude')) AS latitude, json_extract_string(j, '$.matter_id') AS matter_id, json_extract_string(j, '$.model_code') AS model_code, json_extract_string(j, '$.model_version') AS model_version, json_extract_string(j, '$.aid') AS aid
     FROM (SELECT *, CASE WHEN json_valid(exts) THEN exts END AS j
           FROM release_session_log WHERE release_status = '01')
   )

@@ -5,7 +5,7 @@ WITH pairs AS (
   FROM release_session_log l JOIN session_payload p ON l.release_session = p.release_session
   WHERE l.release_status = '04'
 ), prof AS (
-  SELECT release_session, release_status, device_num, device_type, sources, channels, json_extract_string(j, '$.idcard') AS idcard, json_extract_string(j, '$.area_code') AS area_code, json_extract_string(j, '$.longitude') AS longitude, json_extract_string(j, '$.latitude') AS latitude, json_extract_string(j, '$.matter_id') AS matter_id, json_extract_string(j, '$.model_code') AS model_code, json_extract_string(j, '$.model_version') AS model_version, json_extract_string(j, '$.aid') AS aid, ct, bdp_day
+  SELECT release_session, release_status, device_num, device_type, sources, channels, json_extract_string(j, '$.idcard') AS idcard, json_extract_string(j, '$.area_code') AS area_code, coalesce(nullif(regexp_extract(j, '"longitude"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), ''), json_extract_string(j, '$.longitude')) AS longitude, coalesce(nullif(regexp_extract(j, '"latitude"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), ''), json_extract_string(j, '$.latitude')) AS latitude, json_extract_string(j, '$.matter_id') AS matter_id, json_extract_string(j, '$.model_code') AS model_code, json_extract_string(j, '$.model_version') AS model_version, json_extract_string(j, '$.aid') AS aid, ct, bdp_day
   FROM pairs
 )
 SELECT release_session, release_status, device_num, device_type, sources, channels, idcard,

@@ -160,7 +160,11 @@ def exposure_summary_table(spark: SparkSession, target: str) -> DataFrame:
 # Event-time windowed click-through ------------------------------------------------------------
 
 
-def windowed_ctr(stream: DataFrame, window: str = "1 hour", lateness: str = "2 hours") -> DataFrame:
+# Rows land up to two days after the day of their event.
+LATENESS = "3 days"
+
+
+def windowed_ctr(stream: DataFrame, window: str = "1 hour", lateness: str = LATENESS) -> DataFrame:
     """Exposures, clicks and click-through per hourly event-time window and channel."""
     timed = at_stages(stream, schema.EXPOSURE, schema.CLICK).where(F.col("ct").isNotNull())
     timed = timed.withColumn("event_time", F.timestamp_millis(F.col("ct")))
@@ -182,7 +186,7 @@ def windowed_ctr(stream: DataFrame, window: str = "1 hour", lateness: str = "2 h
 
 
 def start_windowed_ctr(
-    stream: DataFrame, target: str, checkpoint: str, lateness: str = "2 hours", available_now: bool = False
+    stream: DataFrame, target: str, checkpoint: str, lateness: str = LATENESS, available_now: bool = False
 ) -> StreamingQuery:
     """Append each closed hourly window to a Parquet table (exactly-once file sink)."""
     writer = windowed_ctr(stream, lateness=lateness).writeStream.outputMode("append").format("parquet")
@@ -219,8 +223,8 @@ def streaming_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
     return exposure_summary_table(spark, target)
 
 
-def streaming_windowed_ctr(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly event-time click-through per channel, emitted as windows close (2-hour lateness)."""
+def streaming_windowed_ctr(spark: SparkSession, folder: str, lateness: str = LATENESS) -> DataFrame:
+    """Hourly event-time click-through per channel, emitted as windows close after ``lateness``."""
     stream, target, ckpt = _run(spark, folder, "windowed-ctr")
-    start_windowed_ctr(stream, target, ckpt, available_now=True).awaitTermination()
+    start_windowed_ctr(stream, target, ckpt, lateness, available_now=True).awaitTermination()
     return spark.read.parquet(target)

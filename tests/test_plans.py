@@ -62,10 +62,5 @@ def test_no_python_and_no_cartesian_product(spark, job):
         assert node not in plan
 
 
-def test_channel_map_is_broadcast_only_after_a_size_check(spark):
-    plan = _plan(quality.source_channel_validation(spark, _folder()))
-    assert "BroadcastHashJoin" in plan
-    from adfunnel.operators.dimension import broadcast_if_small
-
-    big = tables.read_log(spark, _folder())
-    assert broadcast_if_small(big, max_rows=10) is big
+def test_channel_map_is_broadcast_by_its_size(spark):
+    assert "BroadcastHashJoin" in _plan(quality.source_channel_validation(spark, _folder()))

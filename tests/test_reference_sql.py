@@ -138,11 +138,17 @@ def test_payload_states_on_made_up_texts(spark):
 
 def test_payload_fields_on_made_up_texts(spark):
     """Repeated keys keep their first value, numbers their text, non-objects give NULL."""
-    from adfunnel.functions.payload import with_payload
+    from adfunnel.functions.payload import payload_field, with_payload
 
     texts = [
         ('{"aid":"x","aid":"y","idcard":"1"}', "x"),
-        ('{"aid":12.50,"idcard":"1"}', "12.5"),
+        ('{"aid":12.50,"idcard":"1"}', "12.50"),
+        ('{"aid": 0.0005}', "0.0005"),
+        ('{"aid":"x"} trailing', None),
+        ('{"aid":"x"},{"aid":"y"}', None),
+        ("{'aid':'x'}", None),
+        ('{"aid":NaN}', None),
+        ('{"aid":"x","city":"a\tb"}', None),
         ('[{"aid":"x"}]', None),
         ("junk", None),
         ('{"aid":"x","idcard":"', None),
@@ -154,3 +160,4 @@ def test_payload_fields_on_made_up_texts(spark):
     df = spark.createDataFrame([(t,) for t, _ in texts], "exts string")
     got = [r.aid for r in with_payload(df, ["idcard", "aid", "area_code"]).collect()]
     assert got == [want for _, want in texts]
+    assert [r[0] for r in df.select(payload_field("exts", "aid")).collect()] == got

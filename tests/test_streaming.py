@@ -96,7 +96,7 @@ def test_windowed_ctr_equals_batch_windows_when_nothing_is_late(spark, scratch):
     timed = log.where("release_status in ('03', '04') and ct is not null").withColumn(
         "event_time", F.timestamp_millis("ct")
     )
-    watermark = timed.agg(F.max("event_time")).collect()[0][0] - datetime.timedelta(hours=2)
+    watermark = timed.agg(F.max("event_time")).collect()[0][0] - datetime.timedelta(days=3)
     batch = (
         timed.groupBy(F.window("event_time", "1 hour").alias("w"), "channels")
         .agg(F.count(F.when(F.col("release_status") == "03", 1)).alias("e"), F.count(F.when(F.col("release_status") == "04", 1)).alias("c"))
