@@ -52,13 +52,17 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(messages.sparkSession)
     parents = replies(messages).checkpoint()
-    # Each round doubles the distance to the ancestor that a message points at.
+    # Each round doubles the distance to the ancestor that a message points at.  Messages that
+    # point at the start of their thread are done, and only the others go on.
     links = parents.select("conversation", "message", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"))
+    done, open_links = links.limit(0), links
     while True:
         above = links.select("conversation", F.col("message").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        stepped = links.join(above, ["conversation", "thread"], "left").checkpoint()
-        links = stepped.select("conversation", "message", F.coalesce("higher", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if stepped.where("higher is not null").isEmpty():
+        stepped = open_links.join(above, ["conversation", "thread"], "left").checkpoint()
+        done = done.unionByName(stepped.where("higher is null").select("conversation", "message", "thread", "depth"))
+        open_links = stepped.where("higher is not null").select("conversation", "message", F.col("higher").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"))
+        links = done.unionByName(open_links)
+        if open_links.isEmpty():
             break
     known = parents.join(links, ["conversation", "message"])
     joined = messages.join(known, ["conversation", "message"], "left").withColumns(
