@@ -3,7 +3,7 @@
     python -m adfunnel run JOB --folder WAREHOUSE [--output PATH] [--begin D --end D]
                                 [--as-of-year Y] [--files-per-day N]
     python -m adfunnel backfill --folder WAREHOUSE --target PATH --begin D [--end D]
-                                [--outputs a,b,...] [--as-of-year Y]
+                                [--outputs a,b,...] [--as-of-year Y] [--files-per-day N]
     python -m adfunnel stream KIND --source PATH --target PATH --checkpoint PATH
                                 [--max-files-per-trigger N] [--available-now]
     python -m adfunnel list
@@ -52,7 +52,7 @@ def _run(spark: SparkSession, args) -> None:
 def _backfill(spark: SparkSession, args) -> None:
     outputs = args.outputs.split(",") if args.outputs else backfill.OUTPUTS
     log, payload = tables.read_log(spark, args.folder), tables.read_payload(spark, args.folder)
-    counts = backfill.run_backfill(log, payload, args.target, args.begin, args.end, outputs, args.as_of_year)
+    counts = backfill.run_backfill(log, payload, args.target, args.begin, args.end, outputs, args.as_of_year, args.files_per_day)
     for row in counts.orderBy("output", "bdp_day").collect():
         print(row["output"], row["bdp_day"], row["row_count"])
 
@@ -73,7 +73,7 @@ def main(argv=None) -> int:
     run.add_argument("--begin")
     run.add_argument("--end")
     run.add_argument("--as-of-year", type=int)
-    run.add_argument("--files-per-day", type=int, default=sink.DEFAULT_FILES_PER_DAY)
+    run.add_argument("--files-per-day", type=int)
     fill = sub.add_parser("backfill")
     fill.add_argument("--folder", required=True)
     fill.add_argument("--target", required=True)
@@ -81,6 +81,7 @@ def main(argv=None) -> int:
     fill.add_argument("--end")
     fill.add_argument("--outputs")
     fill.add_argument("--as-of-year", type=int)
+    fill.add_argument("--files-per-day", type=int)
     stream = sub.add_parser("stream")
     stream.add_argument("kind", choices=sorted(STREAMS))
     stream.add_argument("--source", required=True)

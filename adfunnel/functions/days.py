@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FORMAT = "yyyyMMdd"
+EPOCH = _dt.date(1970, 1, 1)
 
 
 def parse_day(day: str) -> _dt.date:
@@ -67,8 +68,13 @@ def shift_day(day: Column, days: int) -> Column:
 
 
 def event_day(ct: Column) -> Column:
-    """UTC calendar day of an epoch-millisecond time, as ``yyyyMMdd``."""
-    return from_date(F.date_add(F.lit(_dt.date(1970, 1, 1)), F.floor(ct / 86400000).cast("int")))
+    """UTC calendar day of an epoch-millisecond time, as ``yyyyMMdd``.
+
+    NULL outside the years 1 to 9999, as for a time written in micro- or nanoseconds.
+    """
+    number = F.floor(ct / 86400000).try_cast("int")
+    first, last = ((_dt.date(y, m, d) - EPOCH).days for y, m, d in ((1, 1, 1), (9999, 12, 31)))
+    return from_date(F.date_add(F.lit(EPOCH), F.when(number.between(first, last), number)))
 
 
 def event_hour(ct: Column) -> Column:
@@ -78,4 +84,4 @@ def event_hour(ct: Column) -> Column:
 
 def day_number(day: Column) -> Column:
     """Days since 1970-01-01 of a ``yyyyMMdd`` text, for calendar-day arithmetic."""
-    return F.datediff(to_date(day), F.lit(_dt.date(1970, 1, 1)))
+    return F.datediff(to_date(day), F.lit(EPOCH))

@@ -57,14 +57,19 @@ RESULT_SCHEMA = T.StructType(
 
 
 class Funnel:
-    """The inputs of one backfill: the raw log, the payload table and the reporting year."""
+    """The inputs of one backfill: the raw log, the payload table and the reporting year.
 
-    def __init__(self, log: DataFrame, payload: DataFrame, target: str, as_of_year=None):
+    With ``stored_details``, reports read the details that earlier runs stored under
+    ``target`` instead of computing them from the log.
+    """
+
+    def __init__(self, log: DataFrame, payload: DataFrame, target: str, as_of_year=None, stored_details: bool = False):
+        self.stored_details = stored_details
         self.log, self.payload, self.target, self.as_of_year = log, payload, target, as_of_year
         self._schemas: dict[str, T.StructType] = {}
 
     def location(self, output: str) -> str:
-        return f"{self.target.rstrip('/')}/{output}"
+        return tables.member(self.target, output)
 
     def stored(self, output: str, days) -> DataFrame:
         spark = self.log.sparkSession
@@ -98,7 +103,9 @@ class Funnel:
         raise ValueError(f"unknown output {output!r}")
 
     def _detail(self, output, begin, end, days):
-        # Read the stored detail when this run built it; otherwise compute it.
+        if self.stored_details and output not in self._schemas:
+            self.remember(output, self.build(output, begin, end, days))
+        # Read the stored detail when this run or an earlier one built it; otherwise compute it.
         if output in self._schemas:
             return self.stored(output, days)
         return self.build(output, begin, end, days)
@@ -115,6 +122,13 @@ def _run_key(outputs, begin, end, as_of_year) -> str:
 PROGRESS_SCHEMA = "number long, run string, event string, output string"
 
 
+def progress_path(spark: SparkSession, target: str) -> str:
+    """The progress folder inside the target folder or the ``catalog:`` database's own folder."""
+    if target.startswith(tables.CATALOG):
+        target = spark.catalog.getDatabase(target.removeprefix(tables.CATALOG)).locationUri
+    return f"{target.rstrip('/')}/{PROGRESS}"
+
+
 class Progress:
     """The runs of one target folder: a row when a run begins, stores an output, and ends.
 
@@ -122,7 +136,7 @@ class Progress:
     """
 
     def __init__(self, spark: SparkSession, target: str, key: str, resume: bool):
-        self.spark, self.path, self.key = spark, f"{target.rstrip('/')}/{PROGRESS}", key
+        self.spark, self.path, self.key = spark, progress_path(spark, target), key
         # Appending no rows creates the progress folder on a first run and changes nothing later.
         spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").json(self.path)
         rows = spark.read.schema(PROGRESS_SCHEMA).json(self.path)
@@ -148,11 +162,13 @@ def run_backfill(
     end: str | None = None,
     outputs=OUTPUTS,
     as_of_year=None,
-    files_per_day: int = sink.DEFAULT_FILES_PER_DAY,
+    files_per_day: int | None = None,
     resume: bool = True,
+    stored_details: bool = False,
 ) -> DataFrame:
     """Rebuild ``outputs`` for the days of ``[begin, end)`` (or the day ``begin``) under
-    ``target``/<output>, replacing exactly those days.
+    ``target``/<output>, replacing exactly those days.  ``target`` is a folder, or
+    ``catalog:<database>`` for tables of that database, whose days are replaced without a gap.
 
     A reversed range, an invalid date or an unknown output raises before anything is
     written.  Returns (output, bdp_day, row_count) for every output and selected day, counted
@@ -165,7 +181,7 @@ def run_backfill(
         raise ValueError(f"unknown outputs: {unknown}")
     days = days_in_range(begin, end)
     spark = log.sparkSession
-    funnel = Funnel(log, payload, target, as_of_year)
+    funnel = Funnel(log, payload, target, as_of_year, stored_details)
     key = _run_key(outputs, begin, end, as_of_year)
     progress = Progress(spark, target, key, resume)
     # Details first: the customer, click and registration reports read them back.
@@ -209,6 +225,7 @@ def funnel_backfill(
     end: str | None = None,
     outputs=OUTPUTS,
     as_of_year=None,
+    files_per_day: int | None = None,
 ) -> DataFrame:
     """Rebuild all outputs of the folder's log for a day range (default: every day) and store
     them under ``target`` (default: a fresh folder under the shared checkpoint folder)."""
@@ -216,7 +233,7 @@ def funnel_backfill(
     if begin is None:
         begin, end = log_day_span(log)
     target = target or scratch_path(spark, "funnel-backfill")
-    return run_backfill(log, payload, target, begin, end, outputs, as_of_year, resume=False)
+    return run_backfill(log, payload, target, begin, end, outputs, as_of_year, files_per_day, resume=False)
 
 
 def funnel_resume_after_stop(
@@ -227,13 +244,14 @@ def funnel_resume_after_stop(
     end: str | None = None,
     outputs=OUTPUTS,
     as_of_year=None,
+    files_per_day: int | None = None,
 ) -> DataFrame:
     """The same backfill, restartable: what the last run had stored when it was stopped is skipped."""
     log, payload = tables.read_log(spark, folder), tables.read_payload(spark, folder)
     if begin is None:
         begin, end = log_day_span(log)
     target = target or scratch_path(spark, "funnel-backfill")
-    return run_backfill(log, payload, target, begin, end, outputs, as_of_year, resume=True)
+    return run_backfill(log, payload, target, begin, end, outputs, as_of_year, files_per_day, resume=True)
 
 
 def days_to_refresh(log: DataFrame, new_day: str) -> DataFrame:

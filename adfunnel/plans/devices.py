@@ -360,7 +360,7 @@ def merge_device_profiles(customers: DataFrame, store: str) -> DataFrame:
     spark = customers.sparkSession
     partials = device_profile_partials(customers)
     days = [r.bdp_day for r in customers.select("bdp_day").distinct().collect()]
-    sink.write_days(partials, f"{store}/device_days", days, files_per_day=1)
+    sink.write_days(partials, f"{store}/device_days", days)
     stored = sink.read_days(spark, f"{store}/device_days", partials.schema)
     return device_profiles_from_partials(stored)
 
@@ -376,7 +376,7 @@ def merge_profile_history(customers: DataFrame, store: str) -> DataFrame:
     spark = customers.sparkSession
     rows = customers.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull()).select(*HISTORY_INPUT)
     days = [r.bdp_day for r in customers.select("bdp_day").distinct().collect()]
-    sink.write_days(rows, f"{store}/history_rows", days, files_per_day=1)
+    sink.write_days(rows, f"{store}/history_rows", days)
     stored = sink.read_days(spark, f"{store}/history_rows", rows.schema)
     return device_profile_history_of(stored)
 
@@ -389,6 +389,6 @@ def merge_registered_users(registrations: DataFrame, store: str) -> DataFrame:
     spark = registrations.sparkSession
     rows = registrations.where(F.col("user_id").isNotNull() & (F.col("user_id") != "")).select(*FIRST_SEEN_INPUT)
     days = [r.bdp_day for r in registrations.select("bdp_day").distinct().collect()]
-    sink.write_days(rows, f"{store}/account_rows", days, files_per_day=1)
+    sink.write_days(rows, f"{store}/account_rows", days)
     stored = sink.read_days(spark, f"{store}/account_rows", rows.schema)
     return registered_user_first_seen_of(stored)

@@ -16,7 +16,7 @@ is collapsed map-side instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schema
@@ -64,12 +64,12 @@ def customer_cube_of(customers: DataFrame) -> DataFrame:
         .groupBy("bdp_day", *G6, "device_num")
         .agg(F.count("device_num").alias("n"))
     )
-    # Rows without a device count no user and never need the per-device window (which would
-    # otherwise gather every device-less row of a day in one partition).
     devices = fine.where(F.col("device_num").isNotNull())
-    combos = F.count(F.lit(1)).over(Window.partitionBy("bdp_day", "device_num"))
-    devices = devices.withColumn("_k", combos)
-    single = devices.where(F.col("_k") == 1).select("bdp_day", *G6, F.lit(1).cast("bigint").alias("_u"), "n")
+    per_device = devices.groupBy("bdp_day", "device_num").agg(
+        F.count(F.lit(1)).alias("_k"), F.first(F.struct(*G6)).alias("_group"), F.sum("n").alias("n")
+    )
+    single = per_device.where(F.col("_k") == 1).select("bdp_day", "_group.*", F.lit(1).cast("bigint").alias("_u"), "n")
+    several = per_device.where(F.col("_k") > 1).select(F.col("bdp_day").alias("_day"), F.col("device_num").alias("_device"))
     no_device = fine.where(F.col("device_num").isNull()).select("bdp_day", *G6, F.lit(0).cast("bigint").alias("_u"), "n")
     additive = (
         single.unionByName(no_device)
@@ -77,7 +77,8 @@ def customer_cube_of(customers: DataFrame) -> DataFrame:
         .agg(F.sum("_u").alias("_u"), F.sum("n").alias("n"))
         .withColumn("device_num", F.lit(None).cast("string"))
     )
-    shared = devices.where(F.col("_k") > 1).select(
+    on_shared = F.col("bdp_day").eqNullSafe(F.col("_day")) & (F.col("device_num") == F.col("_device"))
+    shared = devices.join(several, on_shared, "left_semi").select(
         "bdp_day", *G6, "device_num", F.lit(0).cast("bigint").alias("_u"), "n"
     )
     cube_input = additive.select("bdp_day", *G6, "device_num", "_u", "n").unionByName(shared)

@@ -47,14 +47,13 @@ def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_table(spark, path, schema.SESSION_LOG)
 
 
-def ingest(spark: SparkSession, path: str, target: str, quarantine: str, files_per_day: int = 4) -> dict:
+def ingest(spark: SparkSession, path: str, target: str, quarantine: str, files_per_day: int | None = None) -> dict:
     """Store accepted rows of the raw files at ``path`` partitioned by day under ``target``,
     and rejected rows with their reason under ``quarantine`` (also by day).
 
     A rerun replaces only the days present in the files read.  Returns the days stored.
     """
     raw = read_raw_log(spark, path)
-    # Rows are split in one pass over the files: each row gets its reason once.
     tagged = raw.withColumn("reason", rejection_reason())
     days = [r[0] for r in raw.select("bdp_day").distinct().collect()]
     good = tagged.where(F.col("reason").isNull()).select(*schema.LOG_COLUMNS)

@@ -1,48 +1,66 @@
-"""Day-partitioned Parquet storage for the warehouse's outputs.
+"""Day-partitioned storage for the warehouse's outputs, in folders or catalog tables.
 
-Each output is a folder partitioned by ``bdp_day``.  Writes replace exactly the days they
-are asked to build: days with new rows are swapped in by Spark's dynamic partition overwrite
-(files are staged and renamed per day at commit), and days that recompute to no rows are
-overwritten with an empty day, so stale rows never survive a rebuild.  Columns are stored by
-name, so a reordered DataFrame can never shift values between columns.
+Each output is partitioned by ``bdp_day``.  Writes replace exactly the days they are asked to
+build; days that recompute to no rows are emptied, so stale rows never survive a rebuild.
+Columns are stored by name, so a reordered DataFrame can never shift values between columns.
+
+A target ``catalog:<database>.<table>`` is a table of the session's catalog.  Its new days are
+written to a folder of their own, then each day's partition is pointed there in one catalog
+update: readers see a day's old rows or its new rows, never a part.  Replaced files stay on
+storage, where running queries may still read them, until the table's owner removes them.
+
+Any other target is a folder of Parquet files.  Spark's dynamic partition overwrite swaps its
+days in by renaming, during which a reader can briefly miss a day.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adfunnel.sources.tables import CATALOG, read_table
+
 DAY = "bdp_day"
-DEFAULT_FILES_PER_DAY = 4
 # Day values stored under their own text in partition paths (Spark escapes other characters).
 _PATH_SAFE = re.compile(r"[0-9A-Za-z._-]+")
 
 
-def write_days(
-    df: DataFrame, target: str, days=None, files_per_day: int = DEFAULT_FILES_PER_DAY
-) -> list[str] | None:
-    """Store ``df`` under ``target`` partitioned by day, replacing the days it covers.
+def spread(df: DataFrame, files_per_day: int | None = None) -> DataFrame:
+    """Deal rows to writer tasks by day.
+
+    By default Spark sizes the tasks as the data is shuffled: a large day is split and small
+    ones share a task, near ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.
+    ``files_per_day`` bounds the tasks, and so the files, of a day instead.
+    """
+    if files_per_day is None:
+        return df.hint("rebalance", DAY)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
+    return df.repartition(F.col(DAY), salt)
+
+
+def write_days(df: DataFrame, target: str, days=None, files_per_day: int | None = None) -> list[str] | None:
+    """Store ``df`` in ``target`` partitioned by day, replacing the days it covers.
 
     ``days`` lists the days being rebuilt; those that receive no rows from ``df`` are
-    cleared.  Each day is written by at most ``files_per_day`` tasks, which bounds its file
-    count; raise it for large days so each file stays near the cluster's preferred size.
-    Returns the rebuilt days that received rows (None when ``days`` is not given).
+    emptied.  Returns the rebuilt days that received rows (None when ``days`` is not given).
 
     Dynamic overwrite replaces every file of a day it writes, so a selected day whose file
     listing is unchanged after the write received no rows and still holds stale data.  Only
     day values stored under their own text are listed and cleared; others (a malformed day
     in a quarantine, say) are replaced when they receive rows.
     """
+    if target.startswith(CATALOG):
+        return publish_days(df, target.removeprefix(CATALOG), days, files_per_day)
     spark = df.sparkSession
-    days = [d for d in (days or []) if d is not None and _PATH_SAFE.fullmatch(d)] if days is not None else None
+    days = [d for d in days if d is not None and _PATH_SAFE.fullmatch(d)] if days is not None else None
     before = day_files(spark, target, days) if days else set()
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
     (
-        df.repartition(F.col(DAY), salt)
+        spread(df, files_per_day)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
@@ -59,6 +77,62 @@ def write_days(
     return written
 
 
+def create_table(df: DataFrame, table: str) -> None:
+    """Create the catalog table for rows like ``df``'s, partitioned by day, where it is missing."""
+    if not df.sparkSession.catalog.tableExists(table):
+        df.limit(0).write.format("parquet").partitionBy(DAY).saveAsTable(table)
+
+
+def as_stored(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with its columns in the table's order and types; a column that the table lacks raises."""
+    schema = df.sparkSession.table(table).schema
+    if unknown := set(df.columns) - set(schema.names):
+        raise ValueError(f"columns that {table} lacks: {sorted(unknown)}")
+    return df.to(schema)
+
+
+def append_rows(df: DataFrame, target: str, files_per_day: int | None = None) -> None:
+    """Add rows to the stored days of a folder or ``catalog:`` table, keeping what they hold."""
+    if not target.startswith(CATALOG):
+        spread(df, files_per_day).write.mode("append").partitionBy(DAY).parquet(target)
+        return
+    table = target.removeprefix(CATALOG)
+    create_table(df, table)
+    spread(as_stored(df, table), files_per_day).write.insertInto(table)
+
+
+def publish_days(df: DataFrame, table: str, days=None, files_per_day: int | None = None) -> list[str] | None:
+    """Replace days of a catalog table, each in one catalog update.
+
+    A stop before the updates changes nothing; a stop between them leaves every day whole, old
+    or new.  Days need text that is safe in a path; others raise before anything is replaced.
+    """
+    spark = df.sparkSession
+    create_table(df, table)
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    folder = f"{details.first()['data_type']}/_days/{uuid.uuid4().hex}"
+    df = as_stored(df, table)
+    spread(df, files_per_day).write.partitionBy(DAY).parquet(folder)
+    written = {r[DAY] for r in spark.read.schema(df.schema).parquet(folder).select(DAY).distinct().collect()}
+    unsafe = [d for d in written | set(days or []) if d is None or not _PATH_SAFE.fullmatch(d)]
+    if unsafe:
+        raise ValueError(f"days that can't be published: {unsafe[:5]}")
+    known = {r["partition"].removeprefix(f"{DAY}=") for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in sorted((set(days or []) & known) - written):
+        clear_day(spark, folder, day, df.schema)
+    for day in sorted(written | (set(days or []) & known)):
+        point_day(spark, table, day, f"{folder}/{DAY}={day}", day in known)
+    spark.catalog.refreshTable(table)
+    return None if days is None else sorted(written & set(days))
+
+
+def point_day(spark: SparkSession, table: str, day: str, location: str, known: bool) -> None:
+    """Let a day's partition of a catalog table hold the files at ``location``."""
+    partition = f"PARTITION ({DAY} = '{day}')"
+    change = f"{partition} SET LOCATION" if known else f"ADD {partition} LOCATION"
+    spark.sql(f"ALTER TABLE {table} {change} '{location}'")
+
+
 def day_files(spark: SparkSession, target: str, days) -> set[tuple[str, str]]:
     """(day, file path) of the data files stored for ``days``; a listing, no file is read."""
     try:
@@ -88,7 +162,7 @@ def clear_day(spark: SparkSession, target: str, day: str, schema: T.StructType)
 
 def read_days(spark: SparkSession, target: str, schema: T.StructType, days=None) -> DataFrame:
     """Read a stored output with its schema (``bdp_day`` stays a string); optionally some days."""
-    df = spark.read.schema(schema).option("basePath", target).parquet(target)
+    df = read_table(spark, target, schema)
     if days is not None:
         df = df.where(F.col(DAY).isin(list(days)))
     return df

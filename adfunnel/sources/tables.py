@@ -3,14 +3,19 @@
 Each raw table is stored as Parquet under ``<folder>/<name>.parquet`` (a file or a folder of
 files).  Readers always pass the declared schema, so nothing is inferred: ``bdp_day`` stays a
 string even where a folder layout would suggest an integer partition value.
+
+Where a job takes a folder, ``catalog:<database>`` names a database of the session's catalog
+instead, whose tables have the same names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adfunnel import schema
 
+CATALOG = "catalog:"
 SESSION_LOG = "release_session_log"
 SESSION_PAYLOAD = "session_payload"
 SOURCE_CHANNEL_MAP = "source_channel_map"
@@ -23,16 +28,27 @@ _SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
-    """Location of raw table ``name`` inside a warehouse folder."""
+    """Location of raw table ``name`` inside a warehouse folder or ``catalog:`` database."""
+    if folder.startswith(CATALOG):
+        return member(folder, name)
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def member(root: str, name: str) -> str:
+    """Location of a stored output inside a folder or ``catalog:`` database."""
+    return f"{root}.{name}" if root.startswith(CATALOG) else f"{root.rstrip('/')}/{name}"
+
+
 def read_table(spark: SparkSession, path: str, table_schema, columns=None) -> DataFrame:
-    """Read a Parquet table with an explicit schema; optionally keep only ``columns``.
+    """Read a Parquet or catalog table with an explicit schema; optionally keep only ``columns``.
 
     Selecting columns here lets the scan read only those columns (the plan's ReadSchema).
     """
-    df = spark.read.schema(table_schema).parquet(path)
+    if path.startswith(CATALOG):
+        df = spark.table(path.removeprefix(CATALOG))
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema])
+    else:
+        df = spark.read.schema(table_schema).parquet(path)
     if columns is not None:
         df = df.select(*columns)
     return df
