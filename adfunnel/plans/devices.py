@@ -97,17 +97,16 @@ def device_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def device_sessionization_of(log: DataFrame, gap_ms: int = VISIT_GAP_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Visits per device rebuilt from event times with an inactivity gap.
 
-    Rows are first reduced to distinct (device, ct, session) with their counts; equal times
-    are never more than the gap apart, so they share a visit.  Visit boundaries are found per
-    device with hour-bucketed windows (see ``operators.timeline``), and the reduced rows are
-    then grouped by visit in the same pass.
+    Rows are first reduced to distinct (device, ct, session) with their counts.  Visit
+    boundaries are found on the distinct times of a device with hour-bucketed windows (see
+    ``operators.timeline``): an hour holds at most 3.6 million of them, whatever the traffic.
     """
     rows = log.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull())
     points = rows.groupBy("device_num", "ct", "release_session").agg(
         F.count(F.lit(1)).alias("_n"), count_if(_status() == schema.EXPOSURE).alias("_x")
     )
-    numbered = gap_segments(points, "device_num", "ct", gap_ms, bucket_ms)
-    visits = numbered.groupBy("device_num", F.col("segment").alias("visit")).agg(
+    times = gap_segments(points.select("device_num", "ct").distinct(), "device_num", "ct", gap_ms, bucket_ms)
+    visits = points.join(times, ["device_num", "ct"]).groupBy("device_num", F.col("segment").alias("visit")).agg(
         F.min("ct").alias("start_ct"),
         F.max("ct").alias("end_ct"),
         F.sum("_n").alias("rows"),
@@ -246,11 +245,11 @@ def registered_user_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def registration_last_touch_of(log: DataFrame, window_ms: int = TOUCH_WINDOW_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Attribute each registration to its device's latest exposure at most ``window_ms`` earlier.
 
-    An as-of lookup without pairing rows: registrations and exposures of a device are put on
-    one timeline; inside each (device, hour) slice a running maximum of the exposure
-    (ct, session, source, channel) gives the latest exposure so far, and a running maximum over
-    earlier slices' summaries covers exposures before the slice.  The result is then checked
-    against the window.  No device's rows are ever paired with each other.
+    An as-of lookup without pairing rows.  The times of a device's exposures and registrations
+    form one line, with the greatest exposure (ct, session, source, channel) of each time.
+    A running maximum inside each (device, hour) slice and one over earlier slices' summaries
+    give the latest exposure up to each time, which is then checked against the window.  A slice
+    has at most one row per millisecond, however many events a device logs.
     """
     user = payload_field("exts", schema.REGISTER_KEY)
     regs = log.where((_status() == schema.REGISTRATION) & user.isNotNull()).select(
@@ -262,36 +261,22 @@ def registration_last_touch_of(log: DataFrame, window_ms: int = TOUCH_WINDOW_MS,
         F.col("sources").alias("touch_source"),
         F.col("channels").alias("touch_channel"),
     )
-    exposures = log.where(
-        (_status() == schema.EXPOSURE) & F.col("device_num").isNotNull() & F.col("ct").isNotNull()
-    ).select(
-        "device_num", "ct", touch.alias("_touch"), F.lit(0).alias("_is_reg"),
-        *[F.lit(None).cast("string").alias(c) for c in ("user_id", "release_session", "bdp_day")],
-    )
-    touch_type = exposures.schema["_touch"].dataType
-    lookups = regs.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull()).select(
-        "device_num", "ct", F.lit(None).cast(touch_type).alias("_touch"), F.lit(1).alias("_is_reg"),
-        "user_id", "release_session", "bdp_day",
-    )
-    line = exposures.unionByName(lookups).withColumn("_b", bucket_of(F.col("ct"), bucket_ms))
+    timed = F.col("device_num").isNotNull() & F.col("ct").isNotNull()
+    exposures = log.where((_status() == schema.EXPOSURE) & timed).select("device_num", "ct", touch.alias("_touch"))
+    nothing = F.lit(None).cast(exposures.schema["_touch"].dataType)
+    line = exposures.unionByName(regs.where(timed).select("device_num", "ct", nothing.alias("_touch")))
+    line = line.groupBy("device_num", "ct").agg(F.max("_touch").alias("_touch"))
+    line = line.withColumn("_b", bucket_of(F.col("ct"), bucket_ms))
     slice_best = line.groupBy("device_num", "_b").agg(F.max("_touch").alias("_slice_best"))
     earlier = Window.partitionBy("device_num").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     slice_best = slice_best.withColumn("_before", F.max("_slice_best").over(earlier)).drop("_slice_best")
-    within = Window.partitionBy("device_num", "_b").orderBy("ct", "_is_reg").rowsBetween(Window.unboundedPreceding, 0)
-    found = (
-        line.withColumn("_so_far", F.max("_touch").over(within))
-        .where(F.col("_is_reg") == 1)
-        .join(slice_best, ["device_num", "_b"])
-        .withColumn("_best", F.greatest(F.col("_so_far"), F.col("_before")))
-    )
+    within = Window.partitionBy("device_num", "_b").orderBy("ct").rowsBetween(Window.unboundedPreceding, 0)
+    best = line.withColumn("_so_far", F.max("_touch").over(within)).join(slice_best, ["device_num", "_b"])
+    best = best.withColumn("_best", F.greatest("_so_far", "_before"))
     in_window = F.col("_best.touch_ct") >= F.col("ct") - F.lit(window_ms)
-    found = found.withColumn("_best", F.when(in_window, F.col("_best")))
-    unlocated = regs.where(F.col("device_num").isNull() | F.col("ct").isNull()).withColumn(
-        "_best", F.lit(None).cast(touch_type)
-    )
-    out = found.select("user_id", "release_session", "ct", "bdp_day", "_best").unionByName(
-        unlocated.select("user_id", "release_session", "ct", "bdp_day", "_best")
-    )
+    best = best.select("device_num", "ct", F.when(in_window, F.col("_best")).alias("_best"))
+    # Registrations without a device or time have no row here and stay without a touch.
+    out = regs.join(best, ["device_num", "ct"], "left")
     return out.select(
         "user_id", "release_session", "ct", "bdp_day",
         F.col("_best.touch_session").alias("touch_session"),
