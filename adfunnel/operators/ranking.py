@@ -26,18 +26,19 @@ def asc_nulls_low(c: str) -> list[Column]:
     return [F.col(c).isNotNull(), F.col(c)]
 
 
-def first_row(df: DataFrame, keys, order: list[Column], columns, largest: bool = False) -> DataFrame:
+def first_row(df: DataFrame, keys, order: list[Column], columns, largest: bool = False, more=()) -> DataFrame:
     """Per key, the values of ``columns`` from the row that sorts first under ``order``.
 
     ``order`` is a list of struct fields compared left to right (see ``asc_nulls_high``).
     With ``largest`` the row that sorts last is taken.  This is a plain aggregate (min or max
-    of a struct), so it combines map-side and a hot key never gathers in one task.
+    of a struct), so it combines map-side and a hot key never gathers in one task.  ``more``
+    are further aggregates of the same pass.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(c) for c in columns]
     packed = F.struct(*fields)
     pick = (F.max if largest else F.min)(packed).alias("_pick")
-    return df.groupBy(*keys).agg(pick)
+    return df.groupBy(*keys).agg(pick, *more)
 
 
 def unpack(columns, renames: dict | None = None) -> list[Column]:

@@ -141,9 +141,8 @@ def device_profile_partials(customers: DataFrame) -> DataFrame:
     that day's partials instead of adding to them.
     """
     rows = customers.where(F.col("device_num").isNotNull())
-    picked = first_row(rows, ["device_num", "bdp_day"], _latest_profile_order(), PROFILE, largest=True)
-    counts = rows.groupBy("device_num", "bdp_day").agg(F.count(F.lit(1)).alias("rows_seen"))
-    return picked.join(counts, ["device_num", "bdp_day"])
+    counted = F.count(F.lit(1)).alias("rows_seen")
+    return first_row(rows, ["device_num", "bdp_day"], _latest_profile_order(), PROFILE, largest=True, more=[counted])
 
 
 def device_profiles_from_partials(partials: DataFrame) -> DataFrame:
@@ -217,12 +216,8 @@ def registered_user_first_seen_of(registrations: DataFrame) -> DataFrame:
     rows = registrations.where(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
     order = asc_nulls_high("ct") + asc_nulls_high("bdp_day") + asc_nulls_high("release_session")
     order += asc_nulls_high("device_num")
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(c) for c in FIRST_SEEN]
-    out = rows.groupBy("user_id").agg(
-        F.min(F.struct(*fields)).alias("_pick"),
-        F.count(F.lit(1)).alias("registrations"),
-        F.count_distinct("release_session").alias("sessions"),
-    )
+    counted = [F.count(F.lit(1)).alias("registrations"), F.count_distinct("release_session").alias("sessions")]
+    out = first_row(rows, "user_id", order, FIRST_SEEN, more=counted)
     return out.select(
         "user_id",
         F.col("_pick.release_session").alias("first_session"),

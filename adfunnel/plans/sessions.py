@@ -24,15 +24,24 @@ def _deepest_stage():
 
 
 def session_summary_of(log: DataFrame) -> DataFrame:
-    """Size, time range, days touched, deepest stage and devices of every session."""
-    return log.groupBy("release_session").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.min("ct").alias("first_ct"),
-        F.max("ct").alias("last_ct"),
+    """Size, time range, days touched, deepest stage and devices of every session.
+
+    Rows are first reduced to (session, day, device) with numeric measures, which Spark
+    aggregates by hash; distinct days and devices are counted on that smaller result.
+    """
+    stages = F.array(*[F.lit(c) for c in sorted(schema.STAGE_CODES)])
+    place = F.array_position(stages, F.col("release_status")).cast("int")
+    parts = log.groupBy("release_session", "bdp_day", "device_num").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ct").alias("first_ct"), F.max("ct").alias("last_ct"), F.max(place).alias("stage")
+    )
+    return parts.groupBy("release_session").agg(
+        F.sum("n").alias("row_count"),
+        F.min("first_ct").alias("first_ct"),
+        F.max("last_ct").alias("last_ct"),
         F.min("bdp_day").alias("first_day"),
         F.max("bdp_day").alias("last_day"),
         F.count_distinct("bdp_day").alias("day_count"),
-        _deepest_stage().alias("deepest_stage"),
+        F.get(stages, F.max("stage") - 1).alias("deepest_stage"),
         F.count_distinct("device_num").alias("device_count"),
     )
 
@@ -139,9 +148,8 @@ def session_customer_profile_of(customers: DataFrame) -> DataFrame:
     order = asc_nulls_high("ct") + asc_nulls_high("bdp_day")
     for c in ("device_num", "idcard", "area_code", "aid"):
         order += asc_nulls_high(c)
-    picked = first_row(customers, "release_session", order, PROFILE_COLUMNS)
-    counts = customers.groupBy("release_session").agg(F.count(F.lit(1)).alias("customer_rows"))
-    out = picked.join(counts, "release_session")
+    counted = F.count(F.lit(1)).alias("customer_rows")
+    out = first_row(customers, "release_session", order, PROFILE_COLUMNS, more=[counted])
     return out.select("release_session", *unpack(PROFILE_COLUMNS), "customer_rows")
 
 
