@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel.llm.tables import read, sampled
 from adfunnel.sources.workspace import ensure_checkpoint_dir
@@ -175,8 +176,8 @@ def learn(labelled: DataFrame) -> tuple[Lexicon, np.ndarray]:
             break
         words |= {r["term"] for r in strong if not r["stem"]}
         stems |= {r["term"] for r in strong if r["stem"]}
-        scored = with_features(unexplained, Lexicon(words, stems), ["toxic", "text"])
-        unexplained = scored.where("features[0] + features[1] = 0").select("text", "toxic")
+        measured = with_features(unexplained, Lexicon(words, stems), ["toxic", "text"])
+        unexplained = measured.where("features[0] + features[1] = 0").select("row.text", "row.toxic")
     lexicon = Lexicon(words, stems)
 
     def near(batches):
@@ -186,7 +187,7 @@ def learn(labelled: DataFrame) -> tuple[Lexicon, np.ndarray]:
 
     ordinary = first.where("good > 0").select("term").mapInArrow(near, "term string").collect()
     lexicon = Lexicon(words, stems, {r["term"] for r in ordinary})
-    rows = with_features(labelled, lexicon, ["toxic"]).toPandas()
+    rows = with_features(labelled, lexicon, ["toxic"]).select("row.toxic", "features").toPandas()
     if not rows["toxic"].nunique() == 2:
         share = rows["toxic"].mean() if len(rows) else 0.0
         return lexicon, np.array([np.log((share + 1e-3) / (1 - share + 1e-3))] + [0.0] * len(FEATURES))
@@ -207,25 +208,30 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 
 
 def with_features(texts: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
-    schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
+    """``row``, a struct of the columns ``keep`` whatever their names, and ``features`` of the text."""
+    texts = texts.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "text")
+    schema = T.StructType([texts.schema["row"], T.StructField("features", T.ArrayType(T.DoubleType()))])
 
     def measure(batches):
         for batch in batches:
-            rows = [lexicon.features(t) for t in batch.column(len(keep)).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(keep)], pa.array(rows, pa.list_(pa.float64()))], [*keep, "features"]
-            )
+            rows = [lexicon.features(t) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["row", "features"])
 
-    return texts.select(*keep, "text").mapInArrow(measure, ", ".join(x for x in (schema, "features array<double>") if x))
+    return texts.mapInArrow(measure, schema)
 
 
-def toxicity(texts: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of ``texts`` with ``score`` from 0 to 1; null and empty texts score as texts without hits."""
+def scored(texts: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFrame:
+    """``row``, a struct of the columns ``keep``, and ``score`` from 0 to 1."""
     lexicon, weights = learn(labelled)
     z = F.lit(float(weights[0]))
     for i, w in enumerate(weights[1:]):
         z = z + F.col("features")[i] * float(w)
-    return with_features(texts, lexicon, keep).select(*keep, (1 / (1 + F.exp(-z))).alias("score"))
+    return with_features(texts, lexicon, keep).select("row", (1 / (1 + F.exp(-z))).alias("score"))
+
+
+def toxicity(texts: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of ``texts`` with ``score`` from 0 to 1; null and empty texts score as texts without hits."""
+    return scored(texts, labelled, keep).select("row.*", "score")
 
 
 def held_out(doc_id) -> F.Column:
@@ -242,11 +248,10 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document: doc_id, held_out, score, predicted."""
-    scored = toxicity(read(spark, folder, "documents"), training_rows(spark, folder), ["doc_id"])
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    scores = toxicity(read(spark, folder, "documents"), training_rows(spark, folder), ["doc_id"])
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def without_toxic(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score under the threshold, with their columns."""
-    scored = toxicity(docs, labelled, docs.columns if "text" in docs.columns else [*docs.columns, "text"])
-    return scored.where(F.col("score") < THRESHOLD).select(*docs.columns)
+    return scored(docs, labelled, docs.columns).where(F.col("score") < THRESHOLD).select("row.*")
