@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from adfunnel.plans import primitives, audience, click_through, details, devices, quality, reference_sql, reports, sessions
+from adfunnel.plans import acquisition, primitives, audience, click_through, details, devices, quality, reference_sql, reports, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -98,6 +98,7 @@ JOBS = {
     "age_band": partial(primitives.age_band_of_customers, as_of_year=YEAR),
     "age_band_sql": partial(primitives.age_band_sql, as_of_year=YEAR),
     "partition_write": primitives.partition_write,
+    "acquisition_cost": acquisition.acquisition_cost,
 }
 
 
