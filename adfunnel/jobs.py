@@ -8,6 +8,7 @@ DataFrame.  Jobs that accept a day range take ``begin``/``end``; jobs that depen
 from __future__ import annotations
 
 from adfunnel.plans import (
+    acquisition,
     audience,
     backfill,
     click_through,
@@ -19,6 +20,8 @@ from adfunnel.plans import (
     reports,
     segments,
     sessions,
+    sharing,
+    warehouse,
 )
 from adfunnel.sources import ingest
 from adfunnel.streaming import jobs as streaming
@@ -62,6 +65,11 @@ CATALOGUE = {
     "daily_funnel_pivot": click_through.daily_funnel_pivot,
     "funnel_conversion_rates": click_through.funnel_conversion_rates,
     "bid_win_rate": click_through.bid_win_rate,
+    "acquisition_cost": acquisition.acquisition_cost,
+    "incremental_reach_ranking": acquisition.incremental_reach_ranking,
+    "removal_effect_attribution": acquisition.removal_effect_attribution,
+    "weekly_device_rollup": audience.weekly_device_rollup,
+    "deidentified_customer_export": sharing.deidentified_customer_export,
     # Data quality.
     "session_log_ingest": ingest.session_log_ingest,
     "session_log_quarantine": ingest.session_log_quarantine,
@@ -102,6 +110,7 @@ CATALOGUE = {
     "registration_forecast": segments.registration_forecast,
     # Storage.
     "funnel_backfill": backfill.funnel_backfill,
+    "catalog_warehouse_build": warehouse.catalog_warehouse_build,
     "funnel_resume_after_stop": backfill.funnel_resume_after_stop,
     "incremental_day_refresh": backfill.incremental_day_refresh,
     # Streams over the folder's log, processing what is available and returning the result.
