@@ -6,10 +6,12 @@
    hash and each bin keeps its sample, so one draw per shingle fills the whole signature.
    Bins without shingles borrow from others.
 3. Signatures are cut into bands.  Texts that share a band are put in the order of further
-   samples, and each is compared with the next few; a bucket of any size gives a number of
-   comparisons in proportion to its texts, and no bucket has to fit in one task.
+   samples, and each is compared with the next few.  This joins most copies at a cost in
+   proportion to their number, and no bucket has to fit in one task.
 4. Compared pairs are verified by their exact weighted Jaccard similarity; connected texts form
    a class.
+5. Where a longer bucket still holds several classes, all its texts of different classes are
+   compared, block by block, and classes with a similar pair are joined.
 
 Term and inverse document frequency are damped (``IDF_SHARE``): a large group of copies makes its
 own shingles common, and with the full range a small edit would then outweigh all that the
@@ -36,6 +38,8 @@ SLOTS = 1 << 17
 BANDS, ROWS = 20, 5
 DEPTH = 6
 REACH = 4
+# The most texts and characters, on average, in each of the two blocks that a task compares.
+BLOCK, BLOCK_CHARS = 512, 1 << 23
 IDF_SHARE = 0.05
 
 
@@ -114,7 +118,7 @@ def signatures(texts: list[str], width: int, weights: np.ndarray, bins: int) ->
 
 
 def _signed(texts: DataFrame, width: int, weights) -> DataFrame:
-    """digest, id and signature of every distinct text that has words."""
+    """digest, id, length and signature of every distinct text that has words."""
     bins = BANDS * ROWS
 
     def sign(batches):
@@ -123,18 +127,20 @@ def _signed(texts: DataFrame, width: int, weights) -> DataFrame:
                 rows = signatures(part, width, weights.value, bins)
                 has_words = rows.any(axis=1)
                 held = batch.slice(first, len(part)).filter(pa.array(has_words))
+                sizes = pc.cast(pc.utf8_length(held.column("text")), pa.int64())
                 flat = pa.array(rows[has_words].reshape(-1).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [held.column("digest"), held.column("id"), pa.FixedSizeListArray.from_arrays(flat, bins).cast(pa.list_(pa.int32()))],
-                    ["digest", "id", "signature"],
+                    [held.column("digest"), held.column("id"), sizes, pa.FixedSizeListArray.from_arrays(flat, bins).cast(pa.list_(pa.int32()))],
+                    ["digest", "id", "chars", "signature"],
                 )
 
-    rows = texts.select("digest", "id", "text").mapInArrow(sign, "digest binary, id long, signature array<int>")
-    return rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
+    rows = texts.select("digest", "id", "text").mapInArrow(sign, "digest binary, id long, chars long, signature array<int>")
+    return rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("chars").alias("chars"), F.first("signature").alias("signature"))
 
 
-def _neighbours(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of digests that stand close to each other within a band's bucket."""
+def _neighbours(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of digests that stand close to each other within a band's bucket, and the
+    (band, key, digest) of all texts that share a bucket."""
     from_band = lambda i: F.struct(
         i.cast("int").alias("band"),
         F.xxhash64(i, F.slice("signature", i * ROWS + 1, ROWS)).alias("key"),
@@ -179,13 +185,19 @@ def _neighbours(signed: DataFrame) -> DataFrame:
     pairs = near.where("other is not null").select("digest", "other")
     for more in across:
         pairs = pairs.unionByName(more)
-    return pairs.select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct()
+    members = near.select("band", "key", F.explode(F.array("digest", "other")).alias("digest")).where("digest is not null").distinct()
+    return pairs.select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct(), members
+
+
+def _texts_of(members: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """digest and text of the members, each once."""
+    chosen = members.select("digest").distinct().join(signed.select("digest", "id"), "digest")
+    return texts.join(chosen, ["digest", "id"]).groupBy("digest").agg(F.first("text").alias("text"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, signed: DataFrame, width: int, threshold: float, weights) -> DataFrame:
     """The pairs whose weighted Jaccard similarity reaches the threshold."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(signed.select("digest", "id"), "digest")
-    held = texts.join(members, ["digest", "id"]).groupBy("digest").agg(F.first("text").alias("text"))
+    held = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("digest")), texts, signed)
     both = pairs.join(held.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a").join(
         held.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -211,6 +223,79 @@ def similarity(one: str, other: str, width: int, weights: np.ndarray) -> float:
     return float(shared / joint) if joint else 1.0
 
 
+def _blocks(members: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Where the texts of long buckets with several classes meet: digest, label, band, key, row, column, asks.
+
+    Texts of a bucket's largest class need no comparison with each other.  The others ask, a
+    row of blocks for each part of them, and all texts of the bucket answer, a column for each part.
+    """
+    known = signed.select("digest", "chars").join(labels.select(F.col("node").alias("digest"), "cluster"), "digest", "left")
+    rows = members.join(known.select("digest", "chars", F.coalesce("cluster", "digest").alias("label")), "digest")
+    classes = rows.groupBy("band", "key", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"))
+    buckets = classes.groupBy("band", "key").agg(
+        F.sum("n").alias("n"), F.sum("chars").alias("all_chars"), F.max(F.struct("n", "label", "chars")).alias("most")
+    )
+    parts = lambda n, chars: F.ceil(F.greatest(n / BLOCK, chars / BLOCK_CHARS)).cast("int")
+    buckets = buckets.where((F.col("n") > REACH + 1) & (F.col("n") > F.col("most.n"))).select(
+        "band",
+        "key",
+        F.col("most.label").alias("largest"),
+        parts(F.col("n") - F.col("most.n"), F.col("all_chars") - F.col("most.chars")).alias("n_rows"),
+        parts(F.col("n"), F.col("all_chars")).alias("n_columns"),
+    )
+    part = lambda n: F.pmod(F.xxhash64("digest"), F.col(n)).cast("int")
+    place = lambda row, column, asks: F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+    answers = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda i: place(i, part("n_columns"), False))
+    asks = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda i: place(part("n_rows"), i, True))
+    places = F.when(F.col("label") == F.col("largest"), answers).otherwise(F.concat(answers, asks))
+    return rows.join(buckets, ["band", "key"]).select("digest", "label", "band", "key", F.explode(places).alias("at")).select("digest", "label", "band", "key", "at.*")
+
+
+def joined_classes(asking: list[str], answering: list[str], labels: list, width: int, threshold: float, weights: np.ndarray) -> list[tuple]:
+    """Pairs of labels that a similar pair of texts joins, without those that earlier pairs imply.
+
+    ``labels`` has the classes of the asking texts and then of the answering ones; every text has words.
+    """
+    names, label = np.unique(np.array(labels, object), return_inverse=True)
+    parts = [(first, weighted_shingles(part, width, weights)) for first, part in chunks(asking + answering)]
+    hashes = np.concatenate([h for _, (h, _, _) in parts])
+    of = np.concatenate([o + first for first, (_, o, _) in parts])
+    weight = np.concatenate([w for _, (_, _, w) in parts])
+    vocabulary, codes = np.unique(hashes, return_inverse=True)
+    starts = np.searchsorted(of, np.arange(len(labels) + 1))
+    total = np.add.reduceat(weight, starts[:-1])
+    n, cut = len(asking), starts[len(asking)]
+    own, joined = np.zeros(len(vocabulary)), []
+    for i in range(n):
+        if (label[n:] == label[i]).all():
+            continue
+        span = slice(starts[i], starts[i + 1])
+        own[codes[span]] = weight[span]
+        shared = np.add.reduceat(np.minimum(own[codes[cut:]], weight[cut:]), starts[n:-1] - cut)
+        own[codes[span]] = 0
+        for j in n + np.flatnonzero(shared >= threshold * (total[i] + total[n:] - shared)):
+            if label[j] != label[i]:
+                joined.append((names[label[i]], names[label[j]]))
+                label[label == label[j]] = label[i]
+    return joined
+
+
+def _joined(blocks: DataFrame, held: DataFrame, width: int, threshold: float, weights) -> DataFrame:
+    """Pairs (a, b) of classes that hold a similar pair of texts in one of the blocks."""
+
+    def compare(table):
+        asks = table["asks"]
+        asking, answering = table.filter(asks), table.filter(pc.invert(asks))
+        found = []
+        if asking.num_rows and answering.num_rows:
+            labels = asking["label"].to_pylist() + answering["label"].to_pylist()
+            found = joined_classes(asking["text"].to_pylist(), answering["text"].to_pylist(), labels, width, threshold, weights.value)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    met = blocks.join(held, "digest").select("band", "key", "row", "column", "asks", "label", "text")
+    return met.groupBy("band", "key", "row", "column").applyInArrow(compare, "a binary, b binary").distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -229,9 +314,17 @@ def near_duplicate_classes(
     )
     weights = spark.sparkContext.broadcast(shingle_weights(*document_frequencies(texts.select("text"), width)))
     signed = _signed(texts.where("text is not null"), width, weights).checkpoint()
-    links = _verified(_neighbours(signed), texts, signed, width, threshold, weights).checkpoint()
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node"))
-    labels = component_labels(nodes, links).join(signed.select(F.col("digest").alias("node"), "id"), "node")
+    pairs, members = _neighbours(signed)
+    links = _verified(pairs, texts, signed, width, threshold, weights).checkpoint()
+    ends = lambda edges: edges.select(F.explode(F.array("a", "b")).alias("node"))
+    near = component_labels(ends(links), links).checkpoint()
+    blocks = _blocks(members, signed, near).checkpoint()
+    more = _joined(blocks, _texts_of(blocks, texts, signed), width, threshold, weights).checkpoint()
+    # A text that had no class yet stands for itself among the joined classes.
+    wider = component_labels(ends(more), more).select(F.col("node").alias("label"), F.col("cluster").alias("wider"))
+    every = near.unionByName(ends(more).distinct().join(near, "node", "left_anti").withColumn("cluster", F.col("node")))
+    labels = every.join(wider, every["cluster"] == wider["label"], "left").select("node", F.coalesce("wider", "cluster").alias("cluster"))
+    labels = labels.join(signed.select(F.col("digest").alias("node"), "id"), "node")
     leaders = labels.groupBy("cluster").agg(F.min(F.struct("id", "node")).alias("leader"))
     linked = labels.join(leaders, "cluster").select(
         F.col("node").alias("digest"), F.col("leader.id").alias("class_id"), F.col("leader.node").alias("class_digest")

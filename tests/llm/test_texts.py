@@ -56,6 +56,19 @@ def test_large_group_of_edited_copies_is_one_class(spark):
     assert {r.class_id for r in classes} == {0, len(copies)}
 
 
+def test_copies_that_only_resemble_their_original_are_one_class(spark):
+    """Each copy, made up for the test, has edits in places of its own: 0.84 similar to the original, 0.71 to most others."""
+    original = sentence(240, 5).split()
+    texts = [" ".join(original)]
+    for i in range(400):
+        copy, dice = list(original), random.Random(i)
+        for part in range(4):
+            copy[60 * part + dice.randrange(5, 55)] = f"edit{i}x{part}"
+        texts.append(" ".join(copy))
+    classes = near_duplicates.near_duplicate_classes(documents(spark, texts + [sentence(240, 6)])).collect()
+    assert len({r.class_id for r in classes}) == 2
+
+
 def test_weighted_similarity_matches_plain_sets():
     one, other = sentence(60, 5).split(), sentence(60, 6).split()
     mixed = " ".join(one[:40] + other[:20])
