@@ -29,7 +29,7 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 CONTEXT_CHARS = 80
-CONTEXTS = 3
+TEXTS = 3
 DISCLOSURE = 0.9
 
 
@@ -100,26 +100,27 @@ def with_base_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def revealing_terms(found: DataFrame, text_column: str = "text") -> DataFrame:
     """(entity, term) pairs where the term reveals the entity, from the output of ``with_base_spans``.
 
-    An entity is a value found.  A term counts once for each different context, so copies of a
-    text add nothing.  With N texts, the share of an entity's information that a term gives away is
+    An entity is a value found.  All counts are of distinct texts, so copies of a text add
+    nothing.  With N distinct texts, the share of an entity's information that a term gives away is
     log(N * n(e,t) / (n(e) * n(t))) / log(N / n(e)).
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    mentions = found.where(F.size("_base") > 0).select(text.alias("text"), F.explode("_base").alias("s"))
+    texts = found.select(F.unhex(F.md5(text.cast("binary"))).alias("digest"), text.alias("text"), "_base")
+    mentions = texts.where(F.size("_base") > 0).select("digest", "text", F.explode("_base").alias("s"))
     before = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
     after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
     # A word that the window's edge may have cut is left out.
     context = F.lower(F.concat_ws(" ", F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", "")))
-    contexts = mentions.select(F.col("s.value").alias("entity"), context.alias("context")).select(
-        "entity", F.xxhash64("context").alias("context"), F.array_distinct(F.regexp_extract_all("context", F.lit(r"\p{L}{3,}"), F.lit(0))).alias("terms")
-    )
-    contexts = contexts.distinct()
-    entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= CONTEXTS)
-    pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    pairs = pairs.where(F.col("n_both") >= CONTEXTS).join(entities, "entity").checkpoint()
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    frequencies = found.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n = found.count()
+    near = F.array_distinct(F.regexp_extract_all(context, F.lit(r"\p{L}{3,}"), F.lit(0)))
+    entities = mentions.select("digest", F.col("s.value").alias("entity")).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    entities = entities.where(F.col("n_entity") >= TEXTS)
+    pairs = mentions.select("digest", F.col("s.value").alias("entity"), F.explode(near).alias("term")).distinct()
+    pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
+    pairs = pairs.where(F.col("n_both") >= TEXTS).join(entities, "entity").checkpoint()
+    once = texts.groupBy("digest").agg(F.first("text").alias("text"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    frequencies = once.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n = texts.select("digest").distinct().count()
     information = F.log(F.lit(float(max(n, 2))) / F.col("n_entity"))
     shared = F.log(F.lit(float(max(n, 2))) * F.col("n_both") / F.col("n_entity") / F.greatest("n_term", "n_both"))
     return pairs.join(frequencies, "term").where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")

@@ -119,6 +119,16 @@ def test_term_that_stands_for_a_person_is_replaced(spark):
     assert all("Zebulon" not in r.text and "[TERM]" in r.text and "[EMAIL]" in r.text and r.n_chars == len(r.text) for r in clean)
 
 
+def test_copies_and_shared_passages_keep_a_revealing_term(spark):
+    """The name and the address are made up for the test."""
+    about = [f"{sentence(12, i)} Zebulon {sentence(3, i + 50)} z@mail.org {sentence(12, i + 90)}" for i in range(5)]
+    passage = f"{sentence(30, 7)} Yolandra y@mail.org {sentence(30, 8)}"
+    sharing = [f"{sentence(20, i + 400)} {passage} {sentence(20, i + 500)}" for i in range(5)]
+    docs = documents(spark, about + sharing + [sentence(40, i) for i in range(200, 260)])
+    clean = personal_data.sanitised(docs.union(docs).union(docs)).where("doc_id < 10").collect()
+    assert len(clean) == 30 and not any("Zebulon" in r.text or "Yolandra" in r.text for r in clean)
+
+
 def test_toxicity(spark):
     bad = [f"{sentence(20, i)} blorgface {sentence(20, i + 500)}" for i in range(40)]
     good = [sentence(40, i + 1000) for i in range(160)]
