@@ -2,8 +2,8 @@
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers.  Removing them is not
 enough where another word stands for the same person throughout the corpus.  Each value found
-is a protected entity; words near its mentions are measured by pointwise mutual information
-over the whole corpus.  A word that gives away more than ``DISCLOSURE`` of the information in
+is a protected entity; the words of all texts that mention it are measured by pointwise mutual
+information over the whole corpus.  A word that gives away more than ``DISCLOSURE`` of the information in
 an entity is replaced too, in the texts that mention the entity.
 
 Everything runs as DataFrame expressions.  Positions are code points, with exclusive ends.
@@ -28,7 +28,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-CONTEXT_CHARS = 80
 TEXTS = 3
 DISCLOSURE = 0.9
 
@@ -106,20 +105,17 @@ def revealing_terms(found: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = found.select(F.unhex(F.md5(text.cast("binary"))).alias("digest"), text.alias("text"), "_base")
-    mentions = texts.where(F.size("_base") > 0).select("digest", "text", F.explode("_base").alias("s"))
-    before = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
-    after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
-    # A word that the window's edge may have cut is left out.
-    context = F.lower(F.concat_ws(" ", F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", "")))
-    near = F.array_distinct(F.regexp_extract_all(context, F.lit(r"\p{L}{3,}"), F.lit(0)))
-    entities = mentions.select("digest", F.col("s.value").alias("entity")).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    entities = entities.where(F.col("n_entity") >= TEXTS)
-    pairs = mentions.select("digest", F.col("s.value").alias("entity"), F.explode(near).alias("term")).distinct()
+    mentions = texts.select("digest", F.explode("_base.value").alias("entity")).distinct()
+    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= TEXTS)
+    # Values stand apart from the words: parts of an address don't reveal it.
+    rest = F.aggregate("_base.value", F.col("text"), lambda t, value: F.replace(t, value, F.lit(" ")))
+    words = lambda t: F.array_distinct(F.regexp_extract_all(F.lower(t), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    mentioning = texts.where(F.size("_base") > 0).select("digest", words(rest).alias("terms")).dropDuplicates(["digest"])
+    pairs = mentions.join(entities.select("entity"), "entity").join(mentioning, "digest").select("entity", F.explode("terms").alias("term"))
     pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     pairs = pairs.where(F.col("n_both") >= TEXTS).join(entities, "entity").checkpoint()
     once = texts.groupBy("digest").agg(F.first("text").alias("text"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    frequencies = once.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    frequencies = once.select(F.explode(words("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     n = texts.select("digest").distinct().count()
     information = F.log(F.lit(float(max(n, 2))) / F.col("n_entity"))
     shared = F.log(F.lit(float(max(n, 2))) * F.col("n_both") / F.col("n_entity") / F.greatest("n_term", "n_both"))

@@ -129,6 +129,13 @@ def test_copies_and_shared_passages_keep_a_revealing_term(spark):
     assert len(clean) == 30 and not any("Zebulon" in r.text or "Yolandra" in r.text for r in clean)
 
 
+def test_term_far_from_the_address_is_replaced(spark):
+    """The name and the address are made up for the test."""
+    about = [f"Zebulon\n{sentence(80, i)}\nz@mail.org" for i in range(5)]
+    clean = personal_data.sanitised(documents(spark, about + [sentence(40, i) for i in range(200, 260)])).where("doc_id < 5").collect()
+    assert len(clean) == 5 and all(r.text.startswith("[TERM]\n") and r.text.endswith("\n[EMAIL]") for r in clean)
+
+
 def test_toxicity(spark):
     bad = [f"{sentence(20, i)} blorgface {sentence(20, i + 500)}" for i in range(40)]
     good = [sentence(40, i + 1000) for i in range(160)]
