@@ -2,7 +2,7 @@
 
 Quoted lines start with one ``>`` for each level.  Each line is normalised and hashed; a quoted line
 belongs to the latest earlier message of the conversation that has it as its own.  A message answers the one from which most of its
-first-level quotes come.  Everything runs as DataFrame expressions.
+first-level quotes come, or those of the next level where no quote of the first has a source.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -35,12 +35,12 @@ def replies(messages: DataFrame) -> DataFrame:
     ``messages`` has conversation, message (numbers in sending order) and text.
     """
     lines = messages.select("conversation", "message", F.explode(_lines("text")).alias("line")).select("conversation", "message", "line.*")
-    lines = lines.where("level <= 1 and conversation is not null and message is not null").distinct()
+    lines = lines.where("conversation is not null and message is not null").distinct()
     earlier = Window.partitionBy("conversation", "hash").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
     source = F.max(F.when(F.col("level") == 0, F.col("message"))).over(earlier)
-    quotes = lines.withColumn("source", source).where("level = 1 and source is not null")
-    votes = quotes.groupBy("conversation", "message", "source").agg(F.count(F.lit(1)).alias("n"))
-    return votes.groupBy("conversation", "message").agg(F.max(F.struct("n", "source"))["source"].alias("reply_to"))
+    quotes = lines.withColumn("source", source).where("level > 0 and source is not null")
+    votes = quotes.groupBy("conversation", "message", "level", "source").agg(F.count(F.lit(1)).alias("n"))
+    return votes.groupBy("conversation", "message").agg(F.max(F.struct(-F.col("level"), "n", "source"))["source"].alias("reply_to"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -230,6 +230,13 @@ def test_quotations(spark):
     assert links[1, 3][:4] == (None, 3, 0, 1) and links[2, 1] == (None, 1, 0, 1, "hm") and links[2, 0][4] is None
 
 
+def test_nested_quotes_link_where_the_first_level_has_no_source(spark):
+    """Messages made up for the test; the second has no letters or digits."""
+    rows = [(1, 0, "Where is the key?"), (1, 1, "> Where is the key?\n..."), (1, 2, ">> Where is the key?\n> ...\nHello?")]
+    got = quotations.conversations(spark.createDataFrame(rows, "conversation long, message long, text string")).collect()
+    assert {r.message: (r.reply_to, r.thread) for r in got} == {0: (None, 0), 1: (0, 0), 2: (0, 0)}
+
+
 def test_licences(spark):
     weights = licences.train([sentence(12, i) for i in range(400)])
     docs = documents(spark, [f"{sentence(9, 1)}\nReleased under the MIT License.", sentence(80, 2), "Licensed under the Apache License, Version 2.0.", *ODD])
