@@ -31,7 +31,7 @@ LEAST = 50
 ANCHORS = (24, 37, LEAST)
 CROWD = 100_000
 STRETCH = 64  # most strings in a stretch
-CHUNK = 1 << 20
+CHUNK = 1 << 17  # bytes hashed at once, few enough for a processor's cache
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,14 +95,12 @@ def _anchors(batches):
 
 
 def _shared(batches):
-    """From rows sorted by key and document: those whose key another document has too."""
+    """From rows sorted by key: those whose key occurs again."""
     keys, docs, told = np.zeros(0, np.int64), np.zeros(0, np.int64), False
     for batch in batches:
         keys, docs = np.r_[keys, batch.column(0).to_numpy()], np.r_[docs, batch.column(1).to_numpy()]
         if not len(keys):
             continue
-        new = np.r_[True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])]
-        keys, docs = keys[new], docs[new]
         same = keys[1:] == keys[:-1]
         shared = np.r_[same, False] | np.r_[told, same]
         ready = np.flatnonzero(shared[:-1])
@@ -129,11 +127,12 @@ def _shared_stretches(batches):
     for batch in batches:
         docs, lists = batch.column(0).to_numpy(), batch.column(2)
         owner = np.repeat(np.arange(len(docs)), np.diff(lists.offsets.to_numpy()))
-        wanted = mix(lists.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64) * _FACTOR)
+        wanted = np.sort(mix(lists.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64) * _FACTOR))
         for group in _pieces(range(len(docs)), _texts(batch.column(1))):
             keys, piece, at, strings = stretches([p for _, _, p in group], ANCHORS[0])
             owner = np.array([o for o, _, _ in group])[piece]
-            held = np.isin(mix(keys + owner.astype(np.uint64) * _FACTOR), wanted)
+            own = mix(keys + owner.astype(np.uint64) * _FACTOR)
+            held = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
             yield _stretch_batch(group, keys[held], piece[held], at[held], strings[held], docs)
 
 
@@ -181,10 +180,11 @@ def maximal_repeats(shared: Sequence[int], left: Sequence[int], least: int = LEA
             stack.append([length, first, byte])
 
 
-def repeats_of(texts: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray]]:
-    """Length and occurrences of each maximal repeat of the stretches: text index and first byte in it."""
+def repeats_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal repeats of the stretches: length and number of occurrences, then text and first byte of each occurrence."""
+    none = np.zeros(0, np.int64)
     if len(texts) < 2:
-        return
+        return none, none, none, none
     sizes = np.array([len(t) for t in texts])
     raw = np.frombuffer(b"".join(texts) + bytes(STRETCH + LEAST), np.uint8)
     strings = sizes - LEAST + 1
@@ -205,14 +205,16 @@ def repeats_of(texts: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray]]:
     low, high = np.minimum.reduceat(left, groups), np.maximum.reduceat(left, groups)
     held = np.repeat((sizes_of > 1) & ((low != high) | (low == -1)), sizes_of)
     if not held.any():
-        return
+        return none, none, none, none
     position, text, at, left = position[held], text[held], at[held], left[held]
     lengths = sizes[text] - at
     suffixes = np.where(np.arange(lengths.max()) < lengths[:, None], raw[position[:, None] + np.arange(lengths.max())], 0).astype(np.uint8)
     order, shared = common_prefixes(suffixes, lengths)
     text, at = text[order], at[order]
-    for length, first, last in maximal_repeats(shared.tolist(), left[order].tolist()):
-        yield length, np.stack([text[first : last + 1], at[first : last + 1]])
+    length, first, last = np.array([*maximal_repeats(shared.tolist(), left[order].tolist())]).T
+    sizes = last - first + 1
+    members = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+    return length, sizes, text[members], at[members]
 
 
 FOUND_SCHEMA = "first_doc long, first_start int, doc long, start int, length int, text binary"
@@ -224,19 +226,25 @@ def _found(first_doc, first_start, doc, start, length, text=None) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([*columns, pa.array(text or [None] * len(columns[0]), pa.binary())], FOUND)
 
 
-def _compared(texts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _compared(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, longest: bool) -> Iterator[pa.RecordBatch]:
     """The maximal repeats of different stretches: each occurrence beside the first one."""
-    rows = []
-    for length, (text, at) in repeats_of(texts):
-        doc, start = docs[text], starts[text] + at
-        first = np.lexsort((start, doc))[0]
-        others = np.arange(len(doc)) != first
-        rows.append((np.full(len(doc) - 1, doc[first]), np.full(len(doc) - 1, start[first]), doc[others], start[others], np.full(len(doc) - 1, length)))
-    if rows:
-        yield _found(*[np.concatenate(c) for c in zip(*rows, strict=True)])
-
-
-def _scan(crowd: int):
+    length, sizes, text, at = repeats_of(texts)
+    if not len(length):
+        return
+    doc, start, length = docs[text], starts[text] + at, np.repeat(length, sizes)
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((start, doc, group))
+    first = np.repeat(order[np.cumsum(sizes) - sizes], sizes)
+    rows = np.arange(len(doc)) != first
+    if longest:
+        rows &= doc > doc[first]
+        order = np.lexsort((length, rows, start, doc))
+        last = np.r_[(doc[order][1:] != doc[order][:-1]) | (start[order][1:] != start[order][:-1]), True]
+        rows &= np.isin(np.arange(len(doc)), order[last])
+    yield _found(doc[first][rows], start[first][rows], doc[rows], start[rows], length[rows])
+
+
+def _scan(crowd: int, longest: bool):
     """Repeats among stretches that come sorted by key, text, document and place.
 
     Equal stretches repeat as a whole; only the first of them is compared with the others.  A
@@ -268,13 +276,13 @@ def _scan(crowd: int):
                     keys, texts, docs, starts = keys[-1:], texts[-1:], docs[-1:], starts[-1:]
                     continue
                 keys, texts, docs, starts, ready, crowded = keys[over:], texts[over:], docs[over:], starts[over:], ready - over, None
-            yield from _compared(texts[:ready], docs[:ready], starts[:ready])
+            yield from _compared(texts[:ready], docs[:ready], starts[:ready], longest)
             keys, texts, docs, starts = keys[ready:], texts[ready:], docs[ready:], starts[ready:]
             if len(keys) > crowd:
                 yield from _returned(texts, docs, starts)
                 keys, texts, docs, starts, crowded = keys[-1:], texts[-1:], docs[-1:], starts[-1:], keys[-1]
         if crowded is None:
-            yield from _compared(texts, docs, starts)
+            yield from _compared(texts, docs, starts, longest)
 
     return scan
 
@@ -284,7 +292,9 @@ def _returned(texts, docs, starts) -> Iterator[pa.RecordBatch]:
         yield _found(docs, starts, docs, starts, [len(t) for t in texts], texts)
 
 
-def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowd: int = CROWD) -> list[DataFrame]:
+def repeated_passages(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowd: int = CROWD, longest: bool = False
+) -> list[DataFrame]:
     """Every passage of ``LEAST`` bytes or more that occurs in several documents, with all its occurrences.
 
     Each row has an occurrence (``doc``, ``start``, ``length``, in UTF-8 bytes) and the passage's
@@ -292,15 +302,18 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     equal as a whole are one passage; in others, the first of them stands for all.  Ids are
     whole numbers; rows with the same one count as one document, those without are left out.  The
     rows come in several tables: one, and more where anchors are crowded.
+
+    With ``longest``, of the passages that begin at the same place only the longest one that an
+    earlier document has is returned.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text"))
-    anchors = texts.mapInArrow(_anchors, "key long, doc long").repartition("key").sortWithinPartitions("key", "doc")
+    anchors = texts.mapInArrow(_anchors, "key long, doc long").repartition("key").sortWithinPartitions("key")
     shared = stored(anchors.mapInArrow(_shared, "key long, doc long").groupBy("doc").agg(F.collect_list("key").alias("keys")), "anchors")
     rows = texts.join(shared, "doc").select("doc", "text", "keys").mapInArrow(_shared_stretches, STRETCH_SCHEMA)
     tables = []
     for anchor in [*ANCHORS[1:], None]:
         ordered = rows.repartition("key").sortWithinPartitions("key", "text", "doc", "start")
-        found = stored(ordered.mapInArrow(_scan(crowd), FOUND_SCHEMA), "repeats")
+        found = stored(ordered.mapInArrow(_scan(crowd, longest), FOUND_SCHEMA), "repeats")
         tables.append(found.where("text is null").drop("text"))
         crowded = found.where("text is not null").select("text", "doc", "start")
         if anchor is None or crowded.isEmpty():
@@ -325,7 +338,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     out).  Passages are judged on the texts as they came.  Null texts count as empty; rows
     without an id stay whole.
     """
-    tables = repeated_passages(docs, id_column, text_column, crowd)
+    tables = repeated_passages(docs, id_column, text_column, crowd, longest=True)
     spans = [t.where("doc > first_doc").select("doc", F.struct("start", (F.col("start") + F.col("length")).alias("end")).alias("span")) for t in tables]
     for more in spans[1:]:
         spans[0] = spans[0].union(more)
