@@ -94,8 +94,13 @@ def _anchors(batches):
             yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(owner[new])], ["key", "doc"])
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough to tell one document's anchors apart, or to bring equal ones together."""
+    return (keys.view(np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _shared(batches):
-    """From rows sorted by key: those whose key occurs again."""
+    """From rows sorted by key: those whose key occurs again, with half of the key."""
     keys, docs, told = np.zeros(0, np.int64), np.zeros(0, np.int64), False
     for batch in batches:
         keys, docs = np.r_[keys, batch.column(0).to_numpy()], np.r_[docs, batch.column(1).to_numpy()]
@@ -104,10 +109,15 @@ def _shared(batches):
         same = keys[1:] == keys[:-1]
         shared = np.r_[same, False] | np.r_[told, same]
         ready = np.flatnonzero(shared[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(keys[ready]), pa.array(docs[ready])], ["key", "doc"])
+        yield pa.RecordBatch.from_arrays([pa.array(_short(keys[ready])), pa.array(docs[ready])], ["key", "doc"])
         keys, docs, told = keys[-1:], docs[-1:], bool(shared[-1])
     if told:
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], ["key", "doc"])
+        yield pa.RecordBatch.from_arrays([pa.array(_short(keys)), pa.array(docs)], ["key", "doc"])
+
+
+def _owned(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """One number for each pair of a halved key and its document."""
+    return mix(keys.view(np.uint32).astype(np.uint64) + owner.astype(np.uint64) * _FACTOR)
 
 
 STRETCH_SCHEMA = "key int, text binary, doc long, start int"
@@ -118,7 +128,7 @@ def _stretch_batch(group, keys, piece, at, strings, docs) -> pa.RecordBatch:
     texts = [pieces[p][a : a + n + LEAST - 1] for p, a, n in zip(piece.tolist(), at.tolist(), strings.tolist(), strict=True)]
     owner = np.array([o for o, _, _ in group])[piece]
     start = np.array([offset for _, offset, _ in group])[piece] + at
-    columns = [pa.array((keys >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(texts, pa.binary()), pa.array(docs[owner]), pa.array(start.astype(np.int32))]
+    columns = [pa.array(_short(keys)), pa.array(texts, pa.binary()), pa.array(docs[owner]), pa.array(start.astype(np.int32))]
     return pa.RecordBatch.from_arrays(columns, ["key", "text", "doc", "start"])
 
 
@@ -127,11 +137,11 @@ def _shared_stretches(batches):
     for batch in batches:
         docs, lists = batch.column(0).to_numpy(), batch.column(2)
         owner = np.repeat(np.arange(len(docs)), np.diff(lists.offsets.to_numpy()))
-        wanted = np.sort(mix(lists.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64) * _FACTOR))
+        wanted = np.sort(_owned(lists.flatten().to_numpy(), owner))
         for group in _pieces(range(len(docs)), _texts(batch.column(1))):
             keys, piece, at, strings = stretches([p for _, _, p in group], ANCHORS[0])
             owner = np.array([o for o, _, _ in group])[piece]
-            own = mix(keys + owner.astype(np.uint64) * _FACTOR)
+            own = _owned(_short(keys), owner)
             held = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
             yield _stretch_batch(group, keys[held], piece[held], at[held], strings[held], docs)
 
@@ -226,12 +236,21 @@ def _found(first_doc, first_start, doc, start, length, text=None) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([*columns, pa.array(text or [None] * len(columns[0]), pa.binary())], FOUND)
 
 
+def _changes(texts: list[bytes]) -> np.ndarray:
+    """Whether each text differs from the one before it."""
+    return np.array([True, *[a != b for a, b in zip(texts[1:], texts[:-1], strict=True)]][: len(texts)], bool)
+
+
 def _compared(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, longest: bool) -> Iterator[pa.RecordBatch]:
-    """The maximal repeats of different stretches: each occurrence beside the first one."""
-    length, sizes, text, at = repeats_of(texts)
+    """The maximal repeats of different stretches: each occurrence beside the first one.
+
+    Equal stretches stand together and belong to one document; they are compared once.
+    """
+    begins = np.flatnonzero(_changes(texts))
+    length, sizes, text, at = repeats_of([texts[i] for i in begins])
     if not len(length):
         return
-    doc, start, length = docs[text], starts[text] + at, np.repeat(length, sizes)
+    doc, start, length = docs[begins][text], starts[begins][text] + at, np.repeat(length, sizes)
     group = np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((start, doc, group))
     first = np.repeat(order[np.cumsum(sizes) - sizes], sizes)
@@ -241,32 +260,40 @@ def _compared(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, longest:
         order = np.lexsort((length, rows, start, doc))
         last = np.r_[(doc[order][1:] != doc[order][:-1]) | (start[order][1:] != start[order][:-1]), True]
         rows &= np.isin(np.arange(len(doc)), order[last])
-    yield _found(doc[first][rows], start[first][rows], doc[rows], start[rows], length[rows])
+    rows = np.flatnonzero(rows)
+    equal = np.diff(np.r_[begins, len(texts)])[text[rows]]
+    each = np.repeat(rows, equal)
+    copy = np.arange(len(each)) - np.repeat(np.cumsum(equal) - equal, equal)
+    yield _found(doc[first][each], start[first][each], doc[each], starts[begins[text[each]] + copy] + at[each], length[each])
 
 
 def _scan(crowd: int, longest: bool):
     """Repeats among stretches that come sorted by key, text, document and place.
 
-    Equal stretches repeat as a whole; only the first of them is compared with the others.  A
-    key's different stretches are held together, up to ``crowd``; beyond that they are returned
-    as they are, in ``text``.
+    Stretches that equal one of an earlier document repeat as a whole; only the others are
+    compared.  A key's different stretches are held together, up to ``crowd``; beyond that they
+    are returned as they are, in ``text``.
     """
 
     def scan(batches):
         keys, texts, docs, starts = np.zeros(0, np.int32), [], np.zeros(0, np.int64), np.zeros(0, np.int32)
         crowded = None
         for batch in batches:
+            seen = len(keys)
             keys = np.r_[keys, batch.column(0).to_numpy()]
             texts = texts + batch.column(1).to_pylist()
             docs, starts = np.r_[docs, batch.column(2).to_numpy()], np.r_[starts, batch.column(3).to_numpy()]
             if not len(keys):
                 continue
-            new = np.array([True, *[a != b for a, b in zip(texts[1:], texts[:-1], strict=True)]])
-            first, again = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)), np.flatnonzero(~new)
+            new = _changes(texts)
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            later = docs > docs[first]
+            again = np.flatnonzero(later if longest else ~new)
+            again = again[again >= seen]
             if len(again):
                 yield _found(docs[first[again]], starts[first[again]], docs[again], starts[again], [len(texts[i]) for i in again])
-            kept = np.flatnonzero(new)
-            keys, texts, docs, starts = keys[kept], [texts[i] for i in kept], docs[kept], starts[kept]
+            kept = np.flatnonzero(~later)
+            keys, texts, docs, starts, new = keys[kept], [texts[i] for i in kept], docs[kept], starts[kept], new[kept]
             ready = int(np.searchsorted(keys, keys[-1]))
             if crowded is not None:
                 # The first row only tells whether the next one equals it; it has been returned.
@@ -275,10 +302,10 @@ def _scan(crowd: int, longest: bool):
                 if over == len(keys):
                     keys, texts, docs, starts = keys[-1:], texts[-1:], docs[-1:], starts[-1:]
                     continue
-                keys, texts, docs, starts, ready, crowded = keys[over:], texts[over:], docs[over:], starts[over:], ready - over, None
+                keys, texts, docs, starts, new, ready, crowded = keys[over:], texts[over:], docs[over:], starts[over:], new[over:], ready - over, None
             yield from _compared(texts[:ready], docs[:ready], starts[:ready], longest)
             keys, texts, docs, starts = keys[ready:], texts[ready:], docs[ready:], starts[ready:]
-            if len(keys) > crowd:
+            if new[ready:].sum() > crowd:
                 yield from _returned(texts, docs, starts)
                 keys, texts, docs, starts, crowded = keys[-1:], texts[-1:], docs[-1:], starts[-1:], keys[-1]
         if crowded is None:
@@ -299,7 +326,7 @@ def repeated_passages(
 
     Each row has an occurrence (``doc``, ``start``, ``length``, in UTF-8 bytes) and the passage's
     first one (``first_doc``, ``first_start``), by document id and place.  Stretches that are
-    equal as a whole are one passage; in others, the first of them stands for all.  Ids are
+    equal as a whole are one passage; in others, those of the first document stand for all.  Ids are
     whole numbers; rows with the same one count as one document, those without are left out.  The
     rows come in several tables: one, and more where anchors are crowded.
 
@@ -308,7 +335,7 @@ def repeated_passages(
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text"))
     anchors = texts.mapInArrow(_anchors, "key long, doc long").repartition("key").sortWithinPartitions("key")
-    shared = stored(anchors.mapInArrow(_shared, "key long, doc long").groupBy("doc").agg(F.collect_list("key").alias("keys")), "anchors")
+    shared = stored(anchors.mapInArrow(_shared, "key int, doc long").groupBy("doc").agg(F.collect_list("key").alias("keys")), "anchors")
     rows = texts.join(shared, "doc").select("doc", "text", "keys").mapInArrow(_shared_stretches, STRETCH_SCHEMA)
     tables = []
     for anchor in [*ANCHORS[1:], None]:
