@@ -77,22 +77,23 @@ def pack(docs: DataFrame, length: F.Column, id_column: str = "doc_id", capacitie
     largest = max(capacities)
 
     def place(batches):
-        part, window = TaskContext.get().partitionId(), 0
+        following = TaskContext.get().partitionId() << 40  # the next free sequence number
         ids, lengths = [], []
         for batch in batches:
             ids += batch.column(0).to_pylist()
             lengths += batch.column(1).to_pylist()
             if len(ids) >= WINDOW:
-                yield packed(ids, lengths, part << 40 | window << 20)
-                ids, lengths, window = [], [], window + 1
-        yield packed(ids, lengths, part << 40 | window << 20)
+                rows, opened = packed(ids, lengths, following)
+                yield rows
+                ids, lengths, following = [], [], following + opened
+        yield packed(ids, lengths, following)[0]
 
     def packed(ids, lengths, first):
         pieces = [(i, k, at, min(largest, n - at)) for i, n in zip(ids, lengths, strict=True) for k, at in enumerate(range(0, n, largest))]
         bins, offsets, sizes = pack_lengths([p[3] for p in pieces], capacities)
         columns = [*zip(*pieces, strict=True)] if pieces else [[]] * 4
         rows = [*columns, [first + b for b in bins], [sizes[b] for b in bins], offsets]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in rows], names)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in rows], names), len(sizes)
 
     names = ["id", "piece", "start", "tokens", "sequence", "capacity", "position"]
     sized = docs.select(F.col(id_column).cast("long"), F.greatest(F.coalesce(length, F.lit(1)), F.lit(1)).cast("long"))

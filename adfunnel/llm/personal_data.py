@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.tables import read
-from adfunnel.sources.workspace import ensure_checkpoint_dir
+from adfunnel.sources.workspace import stored
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive forms of the plain patterns: same matches, without backtracking over long texts.
@@ -96,55 +96,58 @@ def with_base_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return located.withColumn("_base", F.concat(*[f"_{k}" for k in KINDS])).drop(*[f"_{k}" for k in KINDS])
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{2,}"), F.lit(0)))
+
+
 def revealing_terms(found: DataFrame, text_column: str = "text") -> DataFrame:
-    """(entity, term) pairs where the term reveals the entity, from the output of ``with_base_spans``.
+    """(digest, terms): for each text that mentions a value, the words that reveal one of its values.
 
-    An entity is a value found.  All counts are of distinct texts, so copies of a text add
-    nothing.  With N distinct texts, the share of an entity's information that a term gives away is
-    log(N * n(e,t) / (n(e) * n(t))) / log(N / n(e)).
+    Takes the output of ``with_base_spans``.  An entity is a value found.  All counts are of
+    distinct texts, so copies of a text add nothing.  With N distinct texts, the share of an
+    entity's information that a term gives away is
+    log(N * n(e,t) / (n(e) * n(t))) / log(N / n(e)).  Fewer than ``TEXTS`` texts say too little
+    about which of their words belong to a value: an entity found in fewer has no revealing words.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = found.select(F.unhex(F.md5(text.cast("binary"))).alias("digest"), text.alias("text"), "_base")
-    mentions = texts.select("digest", F.explode("_base.value").alias("entity")).distinct()
-    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= TEXTS)
+    texts = found.select(F.xxhash64(text).alias("digest"), text.alias("text"), "_base")
     # Values stand apart from the words: parts of an address don't reveal it.
     rest = F.aggregate("_base.value", F.col("text"), lambda t, value: F.replace(t, value, F.lit(" ")))
-    words = lambda t: F.array_distinct(F.regexp_extract_all(F.lower(t), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    mentioning = texts.where(F.size("_base") > 0).select("digest", words(rest).alias("terms")).dropDuplicates(["digest"])
-    pairs = mentions.join(entities.select("entity"), "entity").join(mentioning, "digest").select("entity", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    pairs = pairs.where(F.col("n_both") >= TEXTS).join(entities, "entity").checkpoint()
-    once = texts.groupBy("digest").agg(F.first("text").alias("text"))
-    frequencies = once.select(F.explode(words("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n = texts.select("digest").distinct().count()
-    information = F.log(F.lit(float(max(n, 2))) / F.col("n_entity"))
-    shared = F.log(F.lit(float(max(n, 2))) * F.col("n_both") / F.col("n_entity") / F.greatest("n_term", "n_both"))
-    return pairs.join(frequencies, "term").where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
+    mentioning = texts.where(F.size("_base") > 0).select("digest", F.array_distinct("_base.value").alias("entities"), _words(rest).alias("terms"))
+    mentioning = stored(mentioning.dropDuplicates(["digest"]), "mentions")
+    # Entities that the same texts mention have the same revealing words; one stands for all.
+    mentions = mentioning.select("digest", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor("digest").alias("texts")).where(F.col("n_entity") >= TEXTS)
+    entities = entities.groupBy("n_entity", "texts").agg(F.min("entity").alias("entity")).select("entity", "n_entity")
+    mentions = stored(mentions.join(entities, "entity"), "entities")
+    pairs = mentions.join(mentioning, "digest").select("entity", "n_entity", F.explode("terms").alias("term"))
+    pairs = stored(pairs.groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= TEXTS), "pairs")
+    uses = texts.select("digest", F.explode(_words(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term")
+    frequencies = uses.groupBy("term").agg(F.count_distinct("digest").alias("n_term"))
+    n = F.lit(float(max(texts.agg(F.count_distinct("digest")).first()[0], 2)))
+    information = F.log(n / F.col("n_entity"))
+    shared = F.log(n * F.col("n_both") / F.col("n_entity") / F.greatest("n_term", "n_both"))
+    revealing = pairs.join(frequencies, "term").where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
+    return mentions.join(revealing, "entity").groupBy("digest").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def with_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``_base`` and ``_spans``: the latter also has the terms that reveal a value."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    """``docs`` with ``_base`` and ``_spans``: the latter also has the terms that reveal a value.
+
+    Only texts that mention a value are brought together with terms; the others stay where they are.
+    """
     found = with_base_spans(docs, text_column)
-    digest = F.md5(F.col(text_column).cast("binary"))
-    revealing = revealing_terms(found, text_column)
-    terms = (
-        found.where(F.size("_base") > 0)
-        .select(digest.alias("_digest"), F.explode("_base.value").alias("entity"))
-        .distinct()
-        .join(revealing, "entity")
-        .groupBy("_digest")
-        .agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms"))
-    )
+    terms = stored(revealing_terms(found, text_column), "terms").select(F.col("digest").alias("_digest"), F.array_join("terms", "|").alias("_terms"))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
-    joined = found.withColumn("_digest", digest).join(terms, "_digest", "left").withColumn("_pattern", pattern)
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("_terms"), F.lit(r")(?![\p{L}\p{N}])"))
+    joined = found.where(F.size("_base") > 0).withColumn("_digest", F.xxhash64(text)).join(terms, "_digest", "left").withColumn("_pattern", pattern)
     matched = joined.withColumn("_matches", F.when(F.col("_pattern").isNotNull(), F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
     added = F.when(F.size("_matches") > 0, _located(text, F.col("_pattern"), F.col("_matches"), "term"))
     # A term within an e-mail address is already covered.
     outside = F.filter(added, lambda t: ~F.exists("_base", lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
     spans = F.when(added.isNull(), F.col("_base")).otherwise(F.concat("_base", outside))
-    return matched.withColumn("_spans", spans).drop("_digest", "_terms", "_pattern", "_matches")
+    matched = matched.withColumn("_spans", spans).drop("_digest", "_terms", "_pattern", "_matches")
+    return matched.unionByName(found.where(F.size("_base") == 0).withColumn("_spans", F.col("_base")))
 
 
 def listed(spans: str) -> Column:

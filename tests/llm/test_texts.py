@@ -136,6 +136,17 @@ def test_term_far_from_the_address_is_replaced(spark):
     assert len(clean) == 5 and all(r.text.startswith("[TERM]\n") and r.text.endswith("\n[EMAIL]") for r in clean)
 
 
+def test_values_of_the_same_texts_share_their_revealing_words(spark):
+    """A list of made-up addresses and names in four texts: each name stands for the list, common words don't."""
+    names = [f"{sentence(1, 70 + i)}{i}" for i in range(30)]
+    listing = " ".join(f"{n} u{i}@mail.test" for i, n in enumerate(names))
+    texts = [f"common {sentence(20, i)} {listing}" for i in range(4)] + [f"common {sentence(40, 100 + i)}" for i in range(200)]
+    found = personal_data.with_base_spans(documents(spark, texts))
+    terms = personal_data.revealing_terms(found).collect()
+    assert len(terms) == 4
+    assert all(set(names) <= set(r.terms) and "common" not in r.terms for r in terms)
+
+
 def test_toxicity(spark):
     bad = [f"{sentence(20, i)} blorgface {sentence(20, i + 500)}" for i in range(40)]
     good = [sentence(40, i + 1000) for i in range(160)]
@@ -185,6 +196,13 @@ def test_packing(spark):
     assert packing.pack(docs.limit(0), F.lit(1)).count() == 0
 
 
+def test_windows_with_very_many_sequences_keep_them_apart(spark):
+    docs = spark.range(0, 100_500, 1, 1)
+    placed = packing.pack(docs, F.when(F.col("id") < 50_000, 44).otherwise(2), "id", [2])
+    most = placed.groupBy("sequence").agg(F.sum("tokens").alias("n")).agg(F.max("n"), F.count("n")).first()
+    assert tuple(most) == (2, 50_000 * 22 + 50_500)
+
+
 def test_fingerprints_add_up():
     whole, part, line = (r.astype("<u4").tobytes() for r in fingerprints.fingerprint_texts(["a b c d\nx y z", "x y z", "a b c d"]))
     assert fingerprints.insert(part, line) == whole and fingerprints.delete(whole, line) == part
