@@ -15,6 +15,16 @@ from adfunnel import schema
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# A JSON object inside another: its braces, and between them strings or anything but braces.
+_INNER_OBJECT = r'(?<=[:,\[\s])\{(?:[^{}"]|"(?:[^"\\]|\\.)*+")*+\}'
+_DEPTH = 4
+
+
+def _one_object(exts: Column) -> Column:
+    """Whether nothing follows the first value: as an array with one more element, the text has two."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), exts, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def _parsed(exts: Column, keys) -> Column:
     """The keys as a struct of strings; NULL unless the text is one JSON object.
 
@@ -22,8 +32,7 @@ def _parsed(exts: Column, keys) -> Column:
     counted as the elements of an array.
     """
     struct = F.from_json(exts, ", ".join(f"`{k}` string" for k in keys), _STRICT)
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), exts, F.lit("]"))) == 1, F.lit(False))
-    return F.when(~exts.rlike(r"\}\s*\S") | alone, struct)
+    return F.when(~exts.rlike(r"\}\s*\S") | _one_object(exts), struct)
 
 
 def _repeats_key(exts: Column) -> Column:
@@ -31,27 +40,35 @@ def _repeats_key(exts: Column) -> Column:
     return F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
 
 
-def _field(exts: Column, parsed: Column, repeated: Column, key: str) -> Column:
+def _with_numbers(exts: Column) -> Column:
+    """The text without inner objects if it may have a number for a value, else NULL."""
+    outer = exts
+    for _ in range(_DEPTH):
+        outer = F.regexp_replace(outer, _INNER_OBJECT, "0")
+    return F.when(exts.rlike(r":\s*-?[0-9]"), F.when(exts.rlike(r"(?s)\S\s*\{"), outer).otherwise(exts))
+
+
+def _field(exts: Column, parsed: Column, repeated: Column, numbers: Column, key: str) -> Column:
     # The parser keeps the last of a repeated key, the path lookup the first.
     value = F.when(repeated & parsed.isNotNull(), F.get_json_object(exts, f"$.{key}")).otherwise(parsed[key])
     # The parser renders numbers anew (1.50 as 1.5); the text has them as written.
-    written = F.regexp_extract(exts, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    written = F.regexp_extract(numbers, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = written.try_cast("double") == value.try_cast("double")
-    return F.when(exts.contains(f'"{key}":"'), value).when(same, written).otherwise(value)
+    return F.when(numbers.isNull(), value).when(same, written).otherwise(value)
 
 
 def payload_field(exts: Column | str, key: str) -> Column:
     """Top-level key ``key`` of the JSON text ``exts``, as a string."""
     e = _col(exts)
-    return _field(e, _parsed(e, [key]), _repeats_key(e), key)
+    return _field(e, _parsed(e, [key]), _repeats_key(e), _with_numbers(e), key)
 
 
 def with_payload(df: DataFrame, keys=schema.PROFILE_KEYS, exts: str = "exts") -> DataFrame:
     """Add one string column per payload key, from a single parse of each row."""
     e = F.col(exts)
-    parsed = df.withColumns({"_payload": _parsed(e, keys), "_repeated": _repeats_key(e)})
-    fields = {k: _field(e, F.col("_payload"), F.col("_repeated"), k) for k in keys}
-    return parsed.withColumns(fields).drop("_payload", "_repeated")
+    parsed = df.withColumns({"_payload": _parsed(e, keys), "_repeated": _repeats_key(e), "_numbers": _with_numbers(e)})
+    fields = {k: _field(e, F.col("_payload"), F.col("_repeated"), F.col("_numbers"), k) for k in keys}
+    return parsed.withColumns(fields).drop("_payload", "_repeated", "_numbers")
 
 
 def json_object_state(exts: Column | str) -> Column:
@@ -61,7 +78,7 @@ def json_object_state(exts: Column | str) -> Column:
     optional surrounding white space.  The check uses three built-in parsers:
     ``json_object_keys`` requires a complete top-level object, ``try_parse_json`` rejects
     lenient syntax (single quotes, NaN, leading zeros, control characters), and wrapping the
-    text in ``[...]`` then counting one element rejects anything after the object.
+    text in an array with one more element and counting two rejects anything after the object.
     ``try_parse_json`` refuses repeated keys, which RFC 8259 allows, so such objects are
     accepted on the other two checks.
     """
@@ -69,8 +86,7 @@ def json_object_state(exts: Column | str) -> Column:
     keys = F.json_object_keys(e)
     wrapped = F.concat(F.lit("["), e, F.lit("]"))
     strict = F.try_parse_json(wrapped).isNotNull() | (F.size(keys) > F.size(F.array_distinct(keys)))
-    single = F.json_array_length(wrapped) == 1
-    valid = keys.isNotNull() & strict & single
+    valid = keys.isNotNull() & strict & _one_object(e)
     return (
         F.when(e.isNull(), F.lit("missing"))
         .when(~F.coalesce(valid, F.lit(False)), F.lit("invalid"))

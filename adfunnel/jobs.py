@@ -15,12 +15,15 @@ from adfunnel.plans import (
     details,
     devices,
     models,
+    period_audience,
     primitives,
     quality,
     reports,
+    restatement,
     segments,
     sessions,
     sharing,
+    volume_shifts,
     warehouse,
 )
 from adfunnel.sources import ingest
@@ -69,6 +72,10 @@ CATALOGUE = {
     "incremental_reach_ranking": acquisition.incremental_reach_ranking,
     "removal_effect_attribution": acquisition.removal_effect_attribution,
     "weekly_device_rollup": audience.weekly_device_rollup,
+    "period_audience_cube": period_audience.period_audience_cube,
+    "source_audience_overlap": audience.source_audience_overlap,
+    "model_click_intervals": click_through.model_click_intervals,
+    "exposure_restatement": restatement.exposure_restatement,
     "deidentified_customer_export": sharing.deidentified_customer_export,
     # Data quality.
     "session_log_ingest": ingest.session_log_ingest,
@@ -87,6 +94,8 @@ CATALOGUE = {
     "clicks_without_payload": quality.clicks_without_payload,
     "clicks_without_exposure": quality.clicks_without_exposure,
     "cross_day_sessions": quality.cross_day_sessions,
+    "delivery_mismatches": quality.delivery_mismatches,
+    "stage_volume_shifts": volume_shifts.stage_volume_shifts,
     # Sessions, devices and accounts.
     "session_summary": sessions.session_summary,
     "session_funnel_depth": sessions.session_funnel_depth,

@@ -32,14 +32,15 @@ def grouping_sets(dims, fixed=()) -> list[list[str]]:
     return sets
 
 
-def daily_cube(df: DataFrame, dims, measures, day: str = "bdp_day", gid: str = "gid") -> DataFrame:
+def daily_cube(df: DataFrame, dims, measures, day="bdp_day", gid: str = "gid") -> DataFrame:
     """Aggregate ``measures`` over every subset of ``dims`` for each day.
 
-    Each input row is expanded once per grouping set, so callers should pre-aggregate to the
+    ``day`` names the column or columns that are part of every set.  Each input row is expanded once per grouping set, so callers should pre-aggregate to the
     finest grain first wherever the measures add up.
     """
     dims = list(dims)
-    grouped = df.groupingSets(grouping_sets(dims, [day]), day, *dims)
+    day = [day] if isinstance(day, str) else list(day)
+    grouped = df.groupingSets(grouping_sets(dims, day), *day, *dims)
     # The day is in every set, so its grouping bit is always 0 and the id equals the id over
     # the cube dimensions alone.
     return grouped.agg(*measures, F.grouping_id().cast("bigint").alias(gid))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adfunnel import schema
 from adfunnel.functions.days import day_number, event_hour
 from adfunnel.functions.payload import payload_field
-from adfunnel.operators.funnel import at_stages
+from adfunnel.operators.funnel import at_stages, is_named_session
 from adfunnel.operators.measures import count_if, ratio
 from adfunnel.operators.ranking import top_k
 from adfunnel.plans import details
@@ -309,3 +309,41 @@ def bid_win_rate_of(log: DataFrame) -> DataFrame:
 
 def bid_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     return bid_win_rate_of(tables.read_log(spark, folder))
+
+
+def model_click_intervals_of(log: DataFrame) -> DataFrame:
+    """Click-through per targeting model and version, with limits that hold in 95 of 100 repetitions.
+
+    Sessions are the units, as the clicks of one session depend on each other.  The rate's error
+    is the spread over sessions of clicks minus those the rate predicts; it comes from sums that
+    one pass adds up, so reruns and any partitioning give the same limits.
+    """
+    named = at_stages(log, schema.TARGET_CUSTOMER, schema.EXPOSURE, schema.CLICK).where(is_named_session())
+    customer = F.col("release_status") == schema.TARGET_CUSTOMER
+    model = [payload_field("exts", k).alias(k) for k in ("model_code", "model_version")]
+    known = named.withColumn("exts", F.when(customer, F.col("exts"))).select("release_session", "release_status", "ct", *model)
+    # The earliest customer row decides; missing values come last.
+    order = F.struct(*[x for c in ("ct", "model_code", "model_version") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))])
+    sessions = known.groupBy("release_session").agg(
+        F.min(F.when(customer, order)).alias("_first"),
+        count_if(F.col("release_status") == schema.EXPOSURE).cast("double").alias("e"),
+        count_if(F.col("release_status") == schema.CLICK).cast("double").alias("c"),
+    )
+    sessions = sessions.where(F.col("_first").isNotNull() & (F.col("e") + F.col("c") > 0))
+    sums = sessions.groupBy(F.col("_first.model_code").alias("model_code"), F.col("_first.model_version").alias("model_version")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("e").cast("long").alias("exposures"),
+        F.sum("c").cast("long").alias("clicks"),
+        F.sum(F.col("c") * F.col("c")).alias("_cc"),
+        F.sum(F.col("c") * F.col("e")).alias("_ce"),
+        F.sum(F.col("e") * F.col("e")).alias("_ee"),
+    )
+    rate = F.col("rate")
+    spread = F.greatest(F.col("_cc") - 2 * rate * F.col("_ce") + rate * rate * F.col("_ee"), F.lit(0.0))
+    half = ratio(F.lit(1.96) * F.sqrt(spread), F.col("exposures"))
+    out = sums.withColumn("rate", ratio(F.col("clicks"), F.col("exposures"))).withColumns({"lower": rate - half, "upper": rate + half})
+    return out.select("model_code", "model_version", "sessions", "exposures", "clicks", "rate", "lower", "upper")
+
+
+def model_click_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return model_click_intervals_of(tables.read_log(spark, folder))

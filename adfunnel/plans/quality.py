@@ -14,7 +14,7 @@ from adfunnel import schema
 from adfunnel.functions import identity
 from adfunnel.functions.days import day_number, event_day
 from adfunnel.functions.payload import json_object_state, payload_field
-from adfunnel.operators.funnel import at_stages
+from adfunnel.operators.funnel import at_stages, attach, is_named_session
 from adfunnel.operators.measures import count_if, ratio
 from adfunnel.plans import details
 from adfunnel.sources import tables
@@ -48,6 +48,30 @@ def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_row_report_of(tables.read_log(spark, folder))
 
 
+# Columns that a delivery and its targeting should agree on, with the names of their two values.
+DELIVERY = {"device_num": "device", "device_type": "type", "sources": "source", "channels": "channel"}
+
+
+def delivery_mismatches_of(exposures: DataFrame, customers: DataFrame) -> DataFrame:
+    """Exposures and clicks whose device, type, source or channel differs from the one targeted.
+
+    Both sides are reduced to their distinct rows before they meet, so replayed rows add nothing.
+    """
+    delivered = exposures.where(is_named_session()).select("release_session", "release_status", "ct", "bdp_day", *[F.col(c).alias(f"delivered_{n}") for c, n in DELIVERY.items()])
+    targeted = customers.where(is_named_session()).select("release_session", *DELIVERY).distinct()
+    pairs = attach(delivered.distinct(), targeted, "release_session", {f"targeted_{n}": c for c, n in DELIVERY.items()})
+    differs = F.lit(False)
+    for n in DELIVERY.values():
+        differs = differs | F.coalesce(F.col(f"delivered_{n}") != F.col(f"targeted_{n}"), F.lit(False))
+    both = [f"{side}_{n}" for n in DELIVERY.values() for side in ("delivered", "targeted")]
+    return pairs.where(differs).select("release_session", "release_status", "ct", "bdp_day", *both)
+
+
+def delivery_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.read_log(spark, folder)
+    return delivery_mismatches_of(details.exposures(log), at_stages(log, schema.TARGET_CUSTOMER))
+
+
 def late_row_report_of(log: DataFrame) -> DataFrame:
     """Rows per arrival day and UTC event day, with the lag in days between them."""
     dated = log.where(F.col("ct").isNotNull()).withColumn("event_day", event_day(F.col("ct")))

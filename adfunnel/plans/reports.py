@@ -26,6 +26,7 @@ from adfunnel.operators.funnel import stage_flag, with_stage_flags
 from adfunnel.operators.measures import daily_cube, ratio
 from adfunnel.plans import details
 from adfunnel.sources import tables
+from adfunnel.sources.workspace import stored
 
 G3 = list(schema.G3)
 G6 = list(schema.G6)
@@ -48,48 +49,54 @@ def customer_summary_of(customers: DataFrame) -> DataFrame:
     return out.select(*G3, "user_count", "total_count", "bdp_day")
 
 
-def customer_cube_of(customers: DataFrame) -> DataFrame:
-    """The audience over all 64 subsets of the six dimensions, per day.
-
-    Distinct devices do not add up across groups, but a device seen with a single
-    combination of the six dimensions on a day belongs to exactly one group of every
-    grouping set, so it can be counted additively.  Rows are reduced to (day, dimensions,
-    device); such single-combination devices are then summed per (day, dimensions) with no
-    device in the key, and only devices with several combinations that day (shared or
-    emulator ids) keep the device for an exact distinct count inside each group.  The cube
-    expands a few rows per group instead of one per device.
+def audience_rows(customers: DataFrame) -> DataFrame:
+    """Customer rows counted by day, the six dimensions and device: all that audience figures need.
+
+    Rows of several days, or of the same day built in parts, can be put together and counted anew.
     """
-    fine = (
-        with_age_range(customers)
-        .groupBy("bdp_day", *G6, "device_num")
-        .agg(F.count("device_num").alias("n"))
-    )
-    devices = fine.where(F.col("device_num").isNotNull())
-    per_device = devices.groupBy("bdp_day", "device_num").agg(
+    fine = with_age_range(customers).groupBy("bdp_day", *G6, "device_num")
+    return fine.agg(F.count("device_num").alias("n"))
+
+
+def audience_cube(rows: DataFrame, period=("bdp_day",)) -> DataFrame:
+    """Distinct devices and device-bearing rows over all 64 subsets of the six dimensions, per period.
+
+    ``rows`` has one row for each period, dimensions and device, with the count ``n``.  It is
+    read several times, so it should be stored.
+
+    Distinct devices do not add up across groups, but a device seen with a single combination
+    of the six dimensions in a period belongs to exactly one group of every grouping set, so it
+    can be counted additively.  Such devices are summed per (period, dimensions) with no device
+    in the key, and only devices with several combinations (shared or emulator ids) keep the
+    device for an exact distinct count inside each group.  The cube expands a few rows per
+    group instead of one per device.
+    """
+    period = list(period)
+    devices = rows.where(F.col("device_num").isNotNull())
+    per_device = devices.groupBy(*period, "device_num").agg(
         F.count(F.lit(1)).alias("_k"), F.first(F.struct(*G6)).alias("_group"), F.sum("n").alias("n")
     )
-    single = per_device.where(F.col("_k") == 1).select("bdp_day", "_group.*", F.lit(1).cast("bigint").alias("_u"), "n")
-    several = per_device.where(F.col("_k") > 1).select(F.col("bdp_day").alias("_day"), F.col("device_num").alias("_device"))
-    no_device = fine.where(F.col("device_num").isNull()).select("bdp_day", *G6, F.lit(0).cast("bigint").alias("_u"), "n")
+    single = per_device.where(F.col("_k") == 1).select(*period, "_group.*", F.lit(1).cast("bigint").alias("_u"), "n")
+    several = per_device.where(F.col("_k") > 1).select(*[F.col(p).alias(f"_{p}") for p in period], F.col("device_num").alias("_device"))
+    no_device = rows.where(F.col("device_num").isNull()).select(*period, *G6, F.lit(0).cast("bigint").alias("_u"), "n")
     additive = (
         single.unionByName(no_device)
-        .groupBy("bdp_day", *G6)
+        .groupBy(*period, *G6)
         .agg(F.sum("_u").alias("_u"), F.sum("n").alias("n"))
         .withColumn("device_num", F.lit(None).cast("string"))
     )
-    on_shared = F.col("bdp_day").eqNullSafe(F.col("_day")) & (F.col("device_num") == F.col("_device"))
-    shared = devices.join(several, on_shared, "left_semi").select(
-        "bdp_day", *G6, "device_num", F.lit(0).cast("bigint").alias("_u"), "n"
-    )
-    cube_input = additive.select("bdp_day", *G6, "device_num", "_u", "n").unionByName(shared)
-    cube = daily_cube(
-        cube_input,
-        G6,
-        [
-            (F.sum("_u") + F.count_distinct("device_num")).alias("user_count"),
-            F.sum("n").alias("total_count"),
-        ],
-    )
+    on_shared = F.col("device_num") == F.col("_device")
+    for p in period:
+        on_shared = on_shared & F.col(p).eqNullSafe(F.col(f"_{p}"))
+    shared = devices.join(several, on_shared, "left_semi").select(*period, *G6, "device_num", F.lit(0).cast("bigint").alias("_u"), "n")
+    cube_input = additive.select(*period, *G6, "device_num", "_u", "n").unionByName(shared)
+    users = (F.sum("_u") + F.count_distinct("device_num")).alias("user_count")
+    return daily_cube(cube_input, G6, [users, F.sum("n").alias("total_count")], period)
+
+
+def customer_cube_of(customers: DataFrame) -> DataFrame:
+    """The audience over all 64 subsets of the six dimensions, per day; customers are read once."""
+    cube = audience_cube(stored(audience_rows(customers), "audience"))
     return cube.select(*G6, "user_count", "total_count", "bdp_day", "gid")
 
 

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from adfunnel.plans import acquisition, primitives, audience, click_through, details, devices, quality, reference_sql, reports, sessions
+from adfunnel.plans import acquisition, primitives, audience, click_through, details, devices, period_audience, quality, reference_sql, reports, restatement, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -14,6 +14,11 @@ import os
 YEAR = 2025
 
 JOBS = {
+    "period_audience_cube": partial(period_audience.period_audience_cube, as_of_year=YEAR),
+    "exposure_restatement": restatement.exposure_restatement,
+    "source_audience_overlap": audience.source_audience_overlap,
+    "delivery_mismatches": quality.delivery_mismatches,
+    "model_click_intervals": click_through.model_click_intervals,
     "customer_detail": partial(details.customer_detail, as_of_year=YEAR),
     "exposure_detail": details.exposure_detail,
     "click_detail": partial(details.click_detail, as_of_year=YEAR),
@@ -127,6 +132,8 @@ def test_payload_states_on_made_up_texts(spark):
         ('{"a":1,}', "invalid"),
         ('{"a":"x"} trailing', "invalid"),
         ('{"a":1},{"b":2}', "invalid"),
+        ('{"a":"x"}]', "invalid"),
+        ('{"a":"x"}]]', "invalid"),
         ("{}", "empty_object"),
         (" {} \n", "empty_object"),
         ('{"a":"x","a":"y"}', "parsed"),
@@ -147,6 +154,9 @@ def test_payload_fields_on_made_up_texts(spark):
         ('{"aid": 0.0005}', "0.0005"),
         ('{"aid":"x"} trailing', None),
         ('{"aid":"x"},{"aid":"y"}', None),
+        ('{"aid":"x"}]', None),
+        ('{"n":{"aid":1.50},"aid":1.5}', "1.5"),
+        ('{"aid":1.50,"n":[{"m":{"aid":1.5}}]}', "1.50"),
         ("{'aid':'x'}", None),
         ('{"aid":NaN}', None),
         ('{"aid":"x","city":"a\tb"}', None),
