@@ -103,28 +103,29 @@ def _words(text: Column) -> Column:
 def revealing_terms(found: DataFrame, text_column: str = "text") -> DataFrame:
     """(digest, terms): for each text that mentions a value, the words that reveal one of its values.
 
-    Takes the output of ``with_base_spans``.  An entity is a value found.  All counts are of
-    distinct texts, so copies of a text add nothing.  With N distinct texts, the share of an
-    entity's information that a term gives away is
-    log(N * n(e,t) / (n(e) * n(t))) / log(N / n(e)).  Fewer than ``TEXTS`` texts say too little
-    about which of their words belong to a value: an entity found in fewer has no revealing words.
+    Takes the output of ``with_base_spans``.  An entity is a value found.  With N texts, the share
+    of an entity's information that a term gives away is
+    log(N * n(e,t) / (n(e) * n(t))) / log(N / n(e)).  Copies count in all of these numbers alike,
+    so they don't move the shares; as evidence they count once.  An entity or pair that fewer than
+    ``TEXTS`` different texts hold has no revealing words: so few say too little about which of
+    their words belong to a value.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = found.select(F.xxhash64(text).alias("digest"), text.alias("text"), "_base")
     # Values stand apart from the words: parts of an address don't reveal it.
-    rest = F.aggregate("_base.value", F.col("text"), lambda t, value: F.replace(t, value, F.lit(" ")))
-    mentioning = texts.where(F.size("_base") > 0).select("digest", F.array_distinct("_base.value").alias("entities"), _words(rest).alias("terms"))
-    mentioning = stored(mentioning.dropDuplicates(["digest"]), "mentions")
+    rest = F.aggregate("_base.value", text, lambda t, value: F.replace(t, value, F.lit(" ")))
+    held = F.struct(F.array_distinct("_base.value").alias("entities"), _words(rest).alias("terms"))
+    mentioning = found.where(F.size("_base") > 0).select(F.xxhash64(text).alias("digest"), held.alias("held"))
+    mentioning = stored(mentioning.groupBy("digest").agg(F.first("held").alias("held"), F.count(F.lit(1)).alias("copies")), "mentions")
     # Entities that the same texts mention have the same revealing words; one stands for all.
-    mentions = mentioning.select("digest", F.explode("entities").alias("entity"))
-    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor("digest").alias("texts")).where(F.col("n_entity") >= TEXTS)
-    entities = entities.groupBy("n_entity", "texts").agg(F.min("entity").alias("entity")).select("entity", "n_entity")
-    mentions = stored(mentions.join(entities, "entity"), "entities")
-    pairs = mentions.join(mentioning, "digest").select("entity", "n_entity", F.explode("terms").alias("term"))
-    pairs = stored(pairs.groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= TEXTS), "pairs")
-    uses = texts.select("digest", F.explode(_words(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term")
-    frequencies = uses.groupBy("term").agg(F.count_distinct("digest").alias("n_term"))
-    n = F.lit(float(max(texts.agg(F.count_distinct("digest")).first()[0], 2)))
+    mentions = mentioning.select("digest", "copies", F.explode("held.entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.bit_xor("digest").alias("texts"), F.count(F.lit(1)).alias("n_texts"))
+    entities = entities.where(F.col("n_texts") >= TEXTS).groupBy("n_entity", "n_texts", "texts").agg(F.min("entity").alias("entity"))
+    mentions = stored(mentions.join(entities.select("entity", "n_entity"), "entity"), "entities")
+    pairs = mentions.join(mentioning.select("digest", "held.terms"), "digest").select("entity", "n_entity", "copies", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("entity", "n_entity", "term").agg(F.sum("copies").alias("n_both"), F.count(F.lit(1)).alias("n_texts"))
+    pairs = stored(pairs.where(F.col("n_texts") >= TEXTS), "pairs")
+    frequencies = found.select(F.explode(_words(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n = F.lit(float(max(found.count(), 2)))
     information = F.log(n / F.col("n_entity"))
     shared = F.log(n * F.col("n_both") / F.col("n_entity") / F.greatest("n_term", "n_both"))
     revealing = pairs.join(frequencies, "term").where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
