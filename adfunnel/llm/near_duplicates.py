@@ -191,8 +191,9 @@ def _neighbours(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _texts_of(members: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame:
     """digest and text of the members, each once."""
-    chosen = members.select("digest").distinct().join(signed.select("digest", "id"), "digest")
-    return texts.join(chosen, ["digest", "id"]).groupBy("digest").agg(F.first("text").alias("text"))
+    chosen = members.select("digest").distinct().join(signed.select("digest", F.col("id").alias("_id")), "digest")
+    one_row = (texts["digest"] == chosen["digest"]) & texts["id"].eqNullSafe(chosen["_id"])
+    return texts.join(chosen, one_row).select(texts["digest"], "text").groupBy("digest").agg(F.first("text").alias("text"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, signed: DataFrame, width: int, threshold: float, weights) -> DataFrame:
@@ -325,7 +326,7 @@ def near_duplicate_classes(
     every = near.unionByName(ends(more).distinct().join(near, "node", "left_anti").withColumn("cluster", F.col("node")))
     labels = every.join(wider, every["cluster"] == wider["label"], "left").select("node", F.coalesce("wider", "cluster").alias("cluster"))
     labels = labels.join(signed.select(F.col("digest").alias("node"), "id"), "node")
-    leaders = labels.groupBy("cluster").agg(F.min(F.struct("id", "node")).alias("leader"))
+    leaders = labels.groupBy("cluster").agg(F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("leader"))
     linked = labels.join(leaders, "cluster").select(
         F.col("node").alias("digest"), F.col("leader.id").alias("class_id"), F.col("leader.node").alias("class_digest")
     )

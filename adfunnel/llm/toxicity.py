@@ -27,7 +27,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 FEATURES = ["direct", "quoted", "misspelled", "share"]
 
 _WORD = re.compile(r"[^\W\d_]+")
-_QUOTED = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|^[ \t]*>.*$', re.MULTILINE)
+_QUOTED = re.compile(r'"[^"\n]+"|“[^”\n]+”|«[^»\n]+»|^[ \t]*>.*$', re.MULTILINE)
 
 
 class Lexicon:

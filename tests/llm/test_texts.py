@@ -49,6 +49,14 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    base = sentence(200, 9).split()
+    texts = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in (40, 90, 150)]
+    docs = documents(spark, [*texts, sentence(200, 10)]).withColumn("doc_id", F.when(F.col("doc_id") == 1, 1))
+    assert near_duplicates.without_near_duplicates(docs).count() == 2
+    assert near_duplicates.without_near_duplicates(docs.withColumn("doc_id", F.lit(None).cast("long"))).count() == 2
+
+
 def test_large_group_of_edited_copies_is_one_class(spark):
     base = sentence(300, 3).split()
     copies = [" ".join([*base[:i], f"edit{i}", *base[i + 1 :]]) for i in range(0, 300, 2)]
@@ -182,6 +190,8 @@ def test_quoted_terms_count_apart():
     lexicon = toxicity.Lexicon({"idiot"}, set())
     assert lexicon.features('they wrote "what an idiot" there')[:2] == pytest.approx([0, np.log(2)])
     assert lexicon.features("what an idiot, idoit")[0] == pytest.approx(np.log(2))
+    long = f'they wrote "{sentence(200, 8)} idiot" and left, "idiot" he read'
+    assert lexicon.features(long)[:2] == pytest.approx([0, np.log(3)])
 
 
 def test_packing(spark):
