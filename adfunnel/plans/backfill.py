@@ -8,7 +8,8 @@ whole log on the customer side.  Detail tables are written first and the custome
 registration reports read them back for the selected days, so payload JSON is parsed once.
 
 A run records each finished output in a progress table inside the target folder.  Resumed with
-the same arguments after a stop, it skips what that run had finished and rebuilds the rest.  Only
+the same arguments and input after a stop, it skips what that run had finished and rebuilds the
+rest; a checksum of the log and the payload table tells whether the input has changed.  Only
 the last run can be resumed, and only until it completes: any other run rebuilds every selected
 day, so days whose input has changed are never kept.  A rebuild overwrites whole days, so
 nothing is ever appended twice.
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from adfunnel import schema
 from adfunnel.functions.days import check_range, days_in_range, parse_day
+from adfunnel.operators.checksums import checksums
 from adfunnel.operators.funnel import at_stages
 from adfunnel.plans import details, reports
 from adfunnel.sources import sink, tables
@@ -114,8 +116,9 @@ class Funnel:
         self._schemas[output] = df.schema
 
 
-def _run_key(outputs, begin, end, as_of_year) -> str:
-    text = json.dumps([list(outputs), begin, end, as_of_year])
+def _run_key(outputs, begin, end, as_of_year, inputs=()) -> str:
+    content = [[str(x) for x in checksums(df).first()] for df in inputs]
+    text = json.dumps([list(outputs), begin, end, as_of_year, content])
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -182,7 +185,7 @@ def run_backfill(
     days = days_in_range(begin, end)
     spark = log.sparkSession
     funnel = Funnel(log, payload, target, as_of_year, stored_details)
-    key = _run_key(outputs, begin, end, as_of_year)
+    key = _run_key(outputs, begin, end, as_of_year, [log, payload] if resume else [])
     progress = Progress(spark, target, key, resume)
     # Details first: the customer, click and registration reports read them back.
     ordered = [o for o in OUTPUTS if o in outputs]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfunnel import schema
+from adfunnel.operators.checksums import checksums
 from adfunnel.operators.funnel import at_stages
 from adfunnel.operators.measures import count_if, ratio
 from adfunnel.plans import quality
@@ -35,15 +36,9 @@ FACTS = _fields(["bdp_day", "release_session", *G3], COUNTS)
 REPORT = _fields(["bdp_day", *G3], ["expl", "clicks"])
 
 
-def day_checksums(rows: DataFrame) -> DataFrame:
-    """Per day: number of rows and a checksum of their content that their order doesn't change."""
-    checksum = F.sum(F.xxhash64(*[c for c in rows.columns if c != "bdp_day"]).cast("decimal(38,0)"))
-    return rows.groupBy("bdp_day").agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
-
-
 def changed_days(before: DataFrame, after: DataFrame) -> list[str]:
     """Days whose rows differ between two versions of a table, in order."""
-    both = day_checksums(before).union(day_checksums(after)).groupBy("bdp_day", "rows", "checksum").agg(F.count(F.lit(1)).alias("versions"))
+    both = checksums(before, "bdp_day").union(checksums(after, "bdp_day")).groupBy("bdp_day", "rows", "checksum").agg(F.count(F.lit(1)).alias("versions"))
     return sorted(r.bdp_day for r in both.where("versions = 1 and bdp_day is not null").select("bdp_day").distinct().collect())
 
 

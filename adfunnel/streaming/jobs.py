@@ -11,7 +11,8 @@ exposure summary   each micro-batch stores per-session facts under its batch id
                    overwrites them), then recomputes only the summary days the batch can
                    change; exposures and customer rows pair whatever their arrival order
 windowed CTR       event-time hourly windows with a watermark; a window is emitted once
-                   when the watermark passes its end, and later rows for it are dropped
+                   when the watermark passes its end, and later rows for it are dropped;
+                   rows with impossible times are kept out, and both are counted
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel import schema
+from adfunnel.functions.days import day_number
 from adfunnel.operators.funnel import at_stages
 from adfunnel.operators.measures import count_if, ratio
 from adfunnel.plans import details
@@ -162,12 +164,22 @@ def exposure_summary_table(spark: SparkSession, target: str) -> DataFrame:
 
 # Rows land up to two days after the day of their event.
 LATENESS = "3 days"
+TIMES = "event_times"
 
 
 def windowed_ctr(stream: DataFrame, window: str = "1 hour", lateness: str = LATENESS) -> DataFrame:
-    """Exposures, clicks and click-through per hourly event-time window and channel."""
-    timed = at_stages(stream, schema.EXPOSURE, schema.CLICK).where(F.col("ct").isNotNull())
-    timed = timed.withColumn("event_time", F.timestamp_millis(F.col("ct")))
+    """Exposures, clicks and click-through per hourly event-time window and channel.
+
+    A row can't arrive before its event.  Times later than the day after the arrival day, such as
+    microseconds taken for milliseconds, would push the watermark past all other rows; these rows
+    are left out and counted (see ``left_out``).
+    """
+    rows = at_stages(stream, schema.EXPOSURE, schema.CLICK)
+    end = (day_number(F.col("bdp_day")).cast("long") + 2) * 86_400_000
+    possible = F.coalesce(F.col("ct") < end, F.lit(False))
+    missing = F.col("ct").isNull()
+    rows = rows.observe(TIMES, count_if(missing).alias("without_time"), count_if(~missing & ~possible).alias("impossible_time"))
+    timed = rows.where(possible).withColumn("event_time", F.when(possible, F.timestamp_millis(F.col("ct"))))
     grouped = timed.withWatermark("event_time", lateness).groupBy(
         F.window("event_time", window).alias("w"), "channels"
     )
@@ -185,6 +197,21 @@ def windowed_ctr(stream: DataFrame, window: str = "1 hour", lateness: str = LATE
     )
 
 
+def left_out(query: StreamingQuery) -> dict[str, int]:
+    """Rows that the windows of a running or finished query don't count, by reason.
+
+    ``late`` counts what arrived after its window had closed, one per window, channel and task.
+    Spark keeps the figures of the last ``spark.sql.streaming.numRecentProgressUpdates`` batches.
+    """
+    counts = {"without_time": 0, "impossible_time": 0, "late": 0}
+    for progress in query.recentProgress:
+        times = (progress.observedMetrics or {}).get(TIMES)
+        for name in ("without_time", "impossible_time") if times else ():
+            counts[name] += times[name]
+        counts["late"] += sum(s.numRowsDroppedByWatermark for s in progress.stateOperators)
+    return counts
+
+
 def start_windowed_ctr(
     stream: DataFrame, target: str, checkpoint: str, lateness: str = LATENESS, available_now: bool = False
 ) -> StreamingQuery:

@@ -108,6 +108,27 @@ def test_resume_after_stop_matches_one_run(spark, scratch, monkeypatch, tmp_path
         assert _rows(_stored(spark, scratch, output)) == _rows(_stored(spark, clean, output))
 
 
+def test_input_that_changes_between_stop_and_resume_is_noticed(spark, scratch, monkeypatch):
+    log, payload = tables.read_log(spark, _folder()), tables.read_payload(spark, _folder())
+    outputs, day = ["exposure_detail", "registration_detail"], "20251010"
+    real_write, written = sink.write_days, []
+
+    def failing_write(df, target, days=None, files_per_day=4):
+        if written:
+            raise RuntimeError("stopped")  # a made-up failure after the first output
+        written.append(target)
+        return real_write(df, target, days, files_per_day)
+
+    monkeypatch.setattr(sink, "write_days", failing_write)
+    with pytest.raises(RuntimeError):
+        backfill.run_backfill(log, payload, scratch, day, outputs=outputs)
+    monkeypatch.setattr(sink, "write_days", real_write)
+    # One more exposure, in the output that was already stored.
+    changed = log.unionByName(log.where("release_status = '03' and bdp_day = '20251010'").limit(1))
+    resumed = _rows(backfill.run_backfill(changed, payload, scratch, day, outputs=outputs))
+    assert resumed == _rows(backfill.run_backfill(changed, payload, f"{scratch}/clean", day, outputs=outputs))
+
+
 def test_changed_input_is_rebuilt_after_a_stop(spark, scratch, monkeypatch):
     log, payload = tables.read_log(spark, _folder()), tables.read_payload(spark, _folder())
     outputs, day = ["exposure_detail", "registration_detail"], "20251010"

@@ -104,3 +104,26 @@ def test_windowed_ctr_equals_batch_windows_when_nothing_is_late(spark, scratch):
     )
     want = {(r.w.start, r.channels): (r.e, r.c) for r in batch if r.w.end <= watermark}
     assert got == want
+
+
+def test_impossible_times_lose_no_other_rows(spark, scratch):
+    """Made-up rows: one time in microseconds arrives first, the next days' rows after it."""
+    columns = "release_session string, release_status string, device_num string, device_type string, sources string, channels string, exts string, ct long, bdp_day string"
+    hour = 3_600_000
+    start = 1_759_276_800_000  # 2025-10-01
+    row = lambda ct, day: ("s", "03", "d", "1", "a", "c", None, ct, day)
+    source = f"{scratch}/landing"
+    batches = [
+        [row(start + hour, "20251001"), row((start + hour) * 1000, "20251001"), row((start + hour) * 1_000_000, "20251001"), row(None, "20251001")],
+        [row(start + (24 * d + 5) * hour, f"202510{d + 1:02d}") for d in range(1, 9)],
+        [row(start + 2 * hour, "20251009")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(source)
+        query = jobs.start_windowed_ctr(jobs.log_stream(spark, source), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
+        query.awaitTermination()
+        if rows is batches[0]:
+            assert jobs.left_out(query) == {"without_time": 1, "impossible_time": 2, "late": 0}
+    assert jobs.left_out(query)["late"] == 1
+    # Windows up to three days before the last event are closed.
+    assert sum(r.exposures for r in spark.read.parquet(f"{scratch}/out").collect()) == 1 + 4
