@@ -12,6 +12,7 @@ from adfunnel.plans import (
     audience,
     backfill,
     click_through,
+    cube_storage,
     details,
     devices,
     models,
@@ -119,6 +120,7 @@ CATALOGUE = {
     "registration_forecast": segments.registration_forecast,
     # Storage.
     "funnel_backfill": backfill.funnel_backfill,
+    "exposure_cube_storage": cube_storage.exposure_cube_storage,
     "catalog_warehouse_build": warehouse.catalog_warehouse_build,
     "funnel_resume_after_stop": backfill.funnel_resume_after_stop,
     "incremental_day_refresh": backfill.incremental_day_refresh,

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.plans import audience, details, period_audience, quality, reports, restatement, volume_shifts
+from adfunnel.plans import audience, cube_storage, details, period_audience, quality, reports, restatement, volume_shifts
 from adfunnel.sources import tables
 from tests.conftest import sf_dir
 
@@ -72,6 +72,31 @@ def test_rebuilt_day_replaces_only_its_own_audience(spark, scratch):
     assert one.exceptAll(cube.select(one.columns)).count() == 0 and one.count() == cube.count()
 
 
+def test_every_part_of_the_cube_is_answered_from_stored_ones(spark, scratch):
+    log = tables.read_log(spark, sf_dir("sf0.001"))
+    store = cube_storage.StoredCube(spark, f"{scratch}/cube")
+    exposures, customers = reports.matched_inputs(log, as_of_year=2025)
+    rows = store.build(exposures, customers)
+    kept = cube_storage.chosen_parts(rows)
+    assert 0 in kept and len(kept) > 1
+    assert sum(rows[k] for k in kept - {0}) <= rows[0]
+    answers = cube_storage.sources_of(rows, kept)
+    cube = reports.exposure_cube_of(exposures, customers).persist()
+    assert {r.gid: r["count"] for r in cube.groupBy("gid").count().collect()} == rows
+    for gid in (0, 1, 7, 21, 38, 56, 62, 63):
+        part = store.part(gid, answers[gid])
+        assert sorted(map(str, part.collect())) == sorted(map(str, cube.where(f"gid = {gid}").collect()))
+    assert store.part(63, answers[63], "20251003", "20251005").count() == 2
+
+
+def test_parts_are_chosen_by_what_they_save():
+    # Made-up sizes of a cube over two dimensions: the finest part, one without each, and the total.
+    assert cube_storage.chosen_parts({0: 100, 1: 60, 2: 30, 3: 1}) == {0, 2, 1, 3}
+    assert cube_storage.chosen_parts({0: 100, 1: 90, 2: 80, 3: 1}) == {0, 3, 2}
+    assert cube_storage.chosen_parts({0: 0, 1: 0, 2: 0, 3: 0}) == {0}
+    assert cube_storage.sources_of({0: 5, 1: 5, 2: 9, 3: 1}, {0, 1}) == {0: 0, 1: 1, 2: 0, 3: 0}
+
+
 def test_large_overlaps_stay_within_their_error(spark, scratch):
     """Made-up devices: 200,000 each in two sources, a quarter of them shared, over two days."""
     rows = spark.range(350_000).select(F.explode(F.when(F.col("id") < 150_000, F.array(F.lit("a"))).when(F.col("id") < 200_000, F.array(F.lit("a"), F.lit("b"))).otherwise(F.array(F.lit("b")))).alias("sources"), F.col("id").cast("string").alias("device_num"))
