@@ -15,6 +15,7 @@ from adfunnel.plans import (
     cube_storage,
     details,
     devices,
+    frequency,
     models,
     period_audience,
     primitives,
@@ -75,6 +76,7 @@ CATALOGUE = {
     "weekly_device_rollup": audience.weekly_device_rollup,
     "period_audience_cube": period_audience.period_audience_cube,
     "source_audience_overlap": audience.source_audience_overlap,
+    "frequency_cap_curve": frequency.frequency_cap_curve,
     "model_click_intervals": click_through.model_click_intervals,
     "exposure_restatement": restatement.exposure_restatement,
     "deidentified_customer_export": sharing.deidentified_customer_export,

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from adfunnel.plans import acquisition, primitives, audience, click_through, details, devices, period_audience, quality, reference_sql, reports, restatement, sessions
+from adfunnel.plans import acquisition, primitives, audience, click_through, details, devices, frequency, period_audience, quality, reference_sql, reports, restatement, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -15,6 +15,7 @@ YEAR = 2025
 
 JOBS = {
     "period_audience_cube": partial(period_audience.period_audience_cube, as_of_year=YEAR),
+    "frequency_cap_curve": frequency.frequency_cap_curve,
     "exposure_restatement": restatement.exposure_restatement,
     "source_audience_overlap": audience.source_audience_overlap,
     "delivery_mismatches": quality.delivery_mismatches,

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.plans import audience, cube_storage, details, period_audience, quality, reports, restatement, volume_shifts
+from adfunnel.plans import audience, cube_storage, details, frequency, period_audience, quality, reports, restatement, volume_shifts
 from adfunnel.sources import tables
 from tests.conftest import sf_dir
 
@@ -97,6 +97,15 @@ def test_parts_are_chosen_by_what_they_save():
     assert cube_storage.sources_of({0: 5, 1: 5, 2: 9, 3: 1}, {0, 1}) == {0: 0, 1: 1, 2: 0, 3: 0}
 
 
+def test_cap_curve_is_the_same_for_any_slices(spark):
+    log = quality.session_log_dedup_of(tables.read_log(spark, sf_dir("sf0.001"))).persist()
+    # One device for all, so that a day's exposures fill many slices.
+    log = log.withColumn("device_num", F.lit("d"))
+    curves = [sorted(map(tuple, frequency.frequency_cap_curve_of(log, *slices).collect())) for slices in ((600_000, 100_000), (7_000_000, 3), (10**15, 10**9))]
+    assert curves[0] == curves[1] == curves[2]
+    assert [r[0] for r in curves[0]] == list(range(1, len(curves[0]) + 1)) and curves[0][-1][2] == curves[0][-1][4] == 0
+
+
 def test_large_overlaps_stay_within_their_error(spark, scratch):
     """Made-up devices: 200,000 each in two sources, a quarter of them shared, over two days."""
     rows = spark.range(350_000).select(F.explode(F.when(F.col("id") < 150_000, F.array(F.lit("a"))).when(F.col("id") < 200_000, F.array(F.lit("a"), F.lit("b"))).otherwise(F.array(F.lit("b")))).alias("sources"), F.col("id").cast("string").alias("device_num"))
