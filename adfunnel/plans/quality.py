@@ -159,8 +159,7 @@ def source_channel_validation_of(log: DataFrame, channel_map: DataFrame) -> Data
     """Log rows per day, source and channel whose pair is not an active map entry.
 
     reason is 'inactive' when the pair is mapped only as retired, else 'unknown'.  Pairs are
-    compared exactly; NULL matches nothing.  The map is a fixed-size dimension and is
-    broadcast after its size is checked.
+    compared exactly; NULL matches nothing.
     """
     pairs = channel_map.groupBy(*SC).agg(F.max(F.col("is_active").cast("int")).alias("_active"))
     joined = log.select("bdp_day", *SC).join(pairs, on=SC, how="left")
