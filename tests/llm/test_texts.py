@@ -265,6 +265,39 @@ def test_nested_quotes_link_where_the_first_level_has_no_source(spark):
     assert {r.message: (r.reply_to, r.thread) for r in got} == {0: (None, 0), 1: (0, 0), 2: (0, 0)}
 
 
+def test_rewrapped_quotes_link_and_long_conversations_keep_their_order(spark):
+    """Messages made up for the test; extra columns are named like results."""
+    first = "Please bring the long\nladder and the red paint. The shop closes\nat six."
+    answer = "> Please bring the long ladder\n> and the red paint.\nWill do."
+    rows = [(1, 0, first, "x", 9), (1, 9000, answer, "x", 9), (1, 9001, "> Will do.\nThanks", "x", 9), (1, 9001, "> Will do.\nThanks", "x", 9), (None, 1, "> Will do.", "x", 9)]
+    messages = spark.createDataFrame(rows, "conversation long, message long, text string, thread string, depth long")
+    got = quotations.conversations(messages).collect()
+    links = sorted((r.message, r.reply_to, r.thread, r.depth, r.position) for r in got if r.conversation)
+    assert links == [(0, None, 0, 0, 1), (9000, 0, 0, 1, 2), (9001, 9000, 0, 2, 3), (9001, 9000, 0, 2, 4)]
+    assert [(r.reply_to, r.thread, r.position) for r in got if r.conversation is None] == [(None, 1, 1)]
+    assert quotations.conversations(messages.limit(0)).count() == 0
+
+
+def test_replies_against_a_plain_search(spark):
+    """Conversations made up for the test: each message quotes one line or sentence of an earlier one."""
+    dice, rows, want = random.Random(3), [], {}
+    for c in range(6):
+        own: list[list[str]] = []
+        for m in range(30):
+            source = dice.choice([None, *range(m)]) if m else None
+            quote = "".join(f"> {part}\n" for part in own[source][: dice.randint(1, 2)]) if source is not None else ""
+            own.append([f"{sentence(5, 1000 * c + 10 * m + k)}." for k in range(3)])
+            rows.append((c, m, quote + " ".join(own[m])))
+            want[c, m] = source
+    got = quotations.conversations(spark.createDataFrame(rows, "conversation long, message long, text string")).collect()
+    assert {(r.conversation, r.message): r.reply_to for r in got} == want
+    for r in got:
+        start, depth = r.message, 0
+        while want[r.conversation, start] is not None:
+            start, depth = want[r.conversation, start], depth + 1
+        assert (r.thread, r.depth) == (start, depth)
+
+
 def test_licences(spark):
     weights = licences.train([sentence(12, i) for i in range(400)])
     docs = documents(spark, [f"{sentence(9, 1)}\nReleased under the MIT License.", sentence(80, 2), "Licensed under the Apache License, Version 2.0.", *ODD])
