@@ -3,11 +3,13 @@
 A softmax regression over hashed word n-grams tells licence families and ordinary paragraphs
 apart.  It learns from variants of the notices below and from a bounded sample of the corpus's
 own paragraphs; a temperature fitted on rows kept back calibrates its probabilities.  A
-prediction counts once the paragraph also resembles one of the family's notices.
+paragraph is read line by line and, as notices are wrapped at any width, sentence by sentence
+across its lines.  A prediction counts once the passage also resembles one of the family's notices.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import cache
 
@@ -21,16 +23,56 @@ from adfunnel.llm.words import chunks, shingles_of, words_of
 
 # Usual wordings of licence notices, by family.
 NOTICES = {
-    "apache-2.0": ["Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License"],
-    "bsd": ["Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ],
+    "apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "you may not use this file except in compliance with the License",
+    ],
+    "bsd": [
+        "Licensed under the BSD 3-Clause License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    ],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "epl-2.0": [
+        "Licensed under the Eclipse Public License 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ],
+    "gpl": [
+        "This work is licensed under the GNU General Public License, version 3",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation",
+    ],
+    "isc": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ],
+    "mit": [
+        "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    ],
+    "mpl-2.0": ["Licensed under the Mozilla Public License 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "proprietary": ["All rights reserved", "Copyright. All rights reserved. No part may be reproduced without permission"],
-    "public-domain": ["This is free and unencumbered software released into the public domain", "Dedicated to the public domain under CC0 1.0 Universal"],
+    "public-domain": [
+        "This is free and unencumbered software released into the public domain",
+        "Dedicated to the public domain under CC0 1.0 Universal",
+    ],
 }
 FAMILIES = ["unknown", *NOTICES]
 SLOTS = 1 << 16
@@ -39,6 +81,14 @@ VARIANTS = 60
 RESEMBLANCE = 0.6
 
 
+def passages(text: str) -> list[str]:
+    """The lines of a text, and the sentences of each paragraph with its line breaks undone."""
+    found = dict.fromkeys(text.split("\n"))
+    for paragraph in re.split(r"\n\s*\n", text):
+        found |= dict.fromkeys(re.split(r"(?<=[.!?:;])\s+", paragraph.replace("\n", " ")))
+    return list(found)
+
+
 def _features(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Slot and paragraph of every word, word pair and triple, and the weight of each paragraph's n-grams."""
     words = words_of(paragraphs)
@@ -114,7 +164,7 @@ def train(ordinary: list[str], seed: int = 7) -> np.ndarray:
 
 
 def licences(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, licences, probability) for every row: families found in its lines, most likely first.
+    """(id, licences, probability) for every row: families found in its passages, most likely first.
 
     ``probability`` is that of the first; documents without a notice have an empty list and null.
     """
@@ -124,7 +174,7 @@ def licences(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", te
         for batch in batches:
             found: list[dict[str, float]] = [{} for _ in range(batch.num_rows)]
             for first, part in chunks(batch.column(1).to_pylist()):
-                lines = [(first + i, line) for i, text in enumerate(part) for line in text.split("\n")]
+                lines = [(first + i, line) for i, text in enumerate(part) for line in passages(text)]
                 likely = _softmax(_scores(shared.value, [line for _, line in lines]))
                 for k in np.flatnonzero(likely.argmax(axis=1) > 0):
                     (i, line), family = lines[k], FAMILIES[likely[k].argmax()]

@@ -303,3 +303,33 @@ def test_licences(spark):
     docs = documents(spark, [f"{sentence(9, 1)}\nReleased under the MIT License.", sentence(80, 2), "Licensed under the Apache License, Version 2.0.", *ODD])
     got = {r.doc_id: r.licences for r in licences.licences(docs, weights).collect()}
     assert got == {0: ["mit"], 1: [], 2: ["apache-2.0"]} | {i: [] for i in range(3, 3 + len(ODD))}
+
+
+def test_held_out_licence_notices(spark):
+    """Notices in other wordings and at other widths than those learnt from, in made-up texts."""
+    import textwrap
+
+    notices = {
+        "gpl": "It is free software: redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "lgpl": "You can modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "agpl": "It is offered under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "cc-by-nc-nd": "This article is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "cc-by-nc": "This article is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "cc-by": "These slides are licensed under a Creative Commons Attribution 4.0 International License.",
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that notices stay.",
+        "epl-2.0": "The accompanying materials are made available under the terms of the Eclipse Public License 2.0 as of today.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its documents.",
+        "apache-2.0": "Code is licensed under the Apache License, Version 2.0 (the License).",
+    }
+    texts, want = [], []
+    for k, (family, notice) in enumerate(notices.items()):
+        for width in (30, 45, 200):
+            around = [f"{sentence(25, 5000 + 7 * k + width + i)}." for i in range(2)]
+            texts.append(f"{around[0]}\n" + "\n".join(f"# {line}" for line in textwrap.wrap(notice, width)) + f"\n\n{around[1]}")
+            want.append([family])
+    texts += ["Licensed under the European Union Public Licence, version 1.2.", "She lost her driving license under the bridge.", "A permission slip is needed."]
+    want += [[], [], []]
+    weights = licences.train([sentence(12, i) for i in range(400)])
+    got = {r.doc_id: r.licences for r in licences.licences(documents(spark, texts), weights).collect()}
+    wrong = [(texts[i], got[i]) for i in range(len(texts)) if got[i] != want[i]]
+    assert not wrong
