@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.sources.workspace import ensure_checkpoint_dir
+from adfunnel.sources.workspace import ensure_checkpoint_dir, stored
 
 _MARKS = r"^((?:[ \t]*>)*)"
 # A change of level, and a blank line, within the lines put together again.
@@ -81,6 +81,7 @@ def replies(messages: DataFrame) -> DataFrame:
     """
     known = messages.where("conversation is not null and message is not null")
     passages = known.select("conversation", "message", F.explode(_passages("text")).alias("passage")).select("conversation", "message", "passage.*").distinct()
+    passages = stored(passages, "passages")
     own = F.when(F.col("level") == 0, F.col("message"))
     quotes = _over_earlier(passages, ["conversation", "hash"], own, F.max, "source").where("level > 0 and source is not null")
     votes = quotes.groupBy("conversation", "message", "level", "source").agg(F.count(F.lit(1)).alias("n"))
