@@ -4,10 +4,11 @@ Beside the report, the job stores what each session did on each log day: exposur
 source, channel and device type, and customer rows.  An exposure counts once for each customer
 row of its session, whatever that row's day, so one changed day can move the figures of others.
 
-A day is corrected in three steps.  Its new session facts are compared with the stored ones;
-for the sessions that differ, their share of the report before and after tells which report
-days move; only those are computed anew and replaced, and then the day's facts.  As the facts
-come last, a run that stops in between is simply repeated.
+Days are corrected one after the other.  Their new session facts are first compared with the
+stored ones, all at once.  For the sessions that differ, their share of the report before and
+after each day tells by how much that day moves which figures, so no day needs the whole log's
+facts again.  Then each day's report figures are replaced, and last its facts: as the figures
+always start from the stored facts, a run that stops in between is simply repeated.
 """
 
 from __future__ import annotations
@@ -54,11 +55,15 @@ def session_facts(log: DataFrame) -> DataFrame:
     )
 
 
-def report_of(facts: DataFrame) -> DataFrame:
-    """Matched exposures and clicks per day, source, channel and device type."""
-    matching = facts.groupBy("release_session").agg(F.sum("customers").alias("_n")).where("_n <> 0")
-    delivered = facts.where("expl <> 0 or clicks <> 0").drop("customers").join(matching, "release_session")
-    return delivered.groupBy("bdp_day", *G3).agg(F.sum(F.col("expl") * F.col("_n")).alias("expl"), F.sum(F.col("clicks") * F.col("_n")).alias("clicks"))
+def report_of(facts: DataFrame, versions=()) -> DataFrame:
+    """Matched exposures and clicks per day, source, channel and device type.
+
+    ``versions`` names columns that tell several versions of the facts apart.
+    """
+    session = [*versions, "release_session"]
+    matching = facts.groupBy(*session).agg(F.sum("customers").alias("_n")).where("_n <> 0")
+    delivered = facts.where("expl <> 0 or clicks <> 0").drop("customers").join(matching, session)
+    return delivered.groupBy(*versions, "bdp_day", *G3).agg(F.sum(F.col("expl") * F.col("_n")).alias("expl"), F.sum(F.col("clicks") * F.col("_n")).alias("clicks"))
 
 
 def difference(after: DataFrame, before: DataFrame, keys, counts) -> DataFrame:
@@ -68,6 +73,21 @@ def difference(after: DataFrame, before: DataFrame, keys, counts) -> DataFrame:
     return both.where(" or ".join(f"{c} <> 0" for c in counts))
 
 
+def report_moves(facts: DataFrame, changes: DataFrame, days) -> DataFrame:
+    """By how much each step of correcting ``days`` in order moves the report: (step, figures).
+
+    ``changes`` has the signed differences of the days' facts.  Only sessions in it are compared,
+    each as it was before and after the steps that change it.
+    """
+    day_steps = F.create_map(*[F.lit(x) for i, day in enumerate(days) for x in (day, i)])
+    changes = changes.withColumn("_at", day_steps[F.col("bdp_day")])
+    steps = changes.select("release_session", F.col("_at").alias("step")).distinct()
+    columns = ["step", *FACTS.names]
+    before = facts.join(steps, "release_session").select(columns).union(changes.join(steps, "release_session").where("_at < step").select(columns))
+    after = before.union(changes.withColumnRenamed("_at", "step").select(columns))
+    return difference(report_of(after, ["step"]), report_of(before, ["step"]), ["step", "bdp_day", *G3], ["expl", "clicks"])
+
+
 class Restatement:
     """A stored report and the session facts behind it, in folders under ``target`` or tables of ``catalog:<database>``."""
 
@@ -87,23 +107,35 @@ class Restatement:
 
     def correct_day(self, day: str, facts: DataFrame) -> list[str]:
         """Bring the report in line with a log day's new session facts; returns the report days that changed."""
-        old = self.facts()
-        new = facts.where(F.col("bdp_day") == day).select(FACTS.names)
-        keys = ["bdp_day", "release_session", *G3]
-        changes = stored(difference(new, old.where(F.col("bdp_day") == day), keys, COUNTS), "fact-changes")
-        if changes.isEmpty():
-            return []
-        near = old.join(changes.select("release_session").distinct(), "release_session", "left_semi").select(FACTS.names)
-        after = near.union(changes.select(FACTS.names)).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTS])
-        moved = difference(report_of(after), report_of(near), ["bdp_day", *G3], ["expl", "clicks"])
-        days = sorted(r.bdp_day for r in moved.select("bdp_day").distinct().collect())
-        if days:
-            current = old.where(F.col("bdp_day") != day).union(new)
-            delivered = current.where(F.col("bdp_day").isin(days)).select("release_session").distinct()
-            rebuilt = report_of(current.join(delivered, "release_session", "left_semi")).where(F.col("bdp_day").isin(days))
-            sink.write_days(stored(rebuilt, "report-days"), self.report_at, days)
-        sink.write_days(new, self.facts_at, [day])
-        return days
+        return self.correct_days([day], facts)[day]
+
+    def correct_days(self, days, facts: DataFrame) -> dict[str, list[str]]:
+        """Correct different log days in the given order; returns the report days that each of them changed."""
+        moved: dict[str, list[str]] = {day: [] for day in days}
+        days, old = list(moved), self.facts()
+        new = facts.where(F.col("bdp_day").isin(days)).select(FACTS.names)
+        changes = stored(difference(new, old.where(F.col("bdp_day").isin(days)), ["bdp_day", "release_session", *G3], COUNTS), "fact-changes")
+        changed = {r.bdp_day for r in changes.select("bdp_day").distinct().collect()}
+        if not changed:
+            return moved
+        moves = stored(report_moves(old, changes, days), "report-changes")
+        for r in moves.select("step", "bdp_day").distinct().orderBy("step", "bdp_day").collect():
+            moved[days[r.step]].append(r.bdp_day)
+        touched = sorted({d for report_days in moved.values() for d in report_days})
+        before = stored(report_of(old).where(F.col("bdp_day").isin(touched)), "report-days")
+        for step, day in enumerate(days):
+            if moved[day]:
+                figures = before.union(moves.where(F.col("step") <= step).select(before.columns)).where(F.col("bdp_day").isin(moved[day]))
+                figures = figures.groupBy("bdp_day", *G3).agg(F.sum("expl").alias("expl"), F.sum("clicks").alias("clicks"))
+                sink.write_days(figures.where("expl <> 0 or clicks <> 0"), self.report_at, moved[day])
+            if day in changed:
+                sink.write_days(new.where(F.col("bdp_day") == day), self.facts_at, [day])
+        return moved
+
+
+def log_digest(log: DataFrame) -> DataFrame:
+    """What session facts need of each log row, and a hash of the whole row in place of its payload."""
+    return log.select("bdp_day", "release_session", "release_status", *G3, F.xxhash64(*schema.LOG_COLUMNS).alias("content"))
 
 
 def exposure_restatement(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -113,10 +145,10 @@ def exposure_restatement(spark: SparkSession, folder: str, target: str | None =
     store = Restatement(spark, target or scratch_path(spark, "restatement"))
     store.publish(log)
     published = stored(store.report(), "published")
-    corrected = stored(quality.session_log_dedup_of(log), "corrected-log")
-    facts = stored(session_facts(corrected), "corrected-facts")
-    for day in changed_days(log, corrected):
-        store.correct_day(day, facts)
+    corrected = stored(log_digest(quality.session_log_dedup_of(log)), "corrected-log")
+    facts = scratch_path(spark, "corrected-facts")
+    sink.write_days(session_facts(corrected), facts)
+    store.correct_days(changed_days(log_digest(log), corrected), sink.read_days(spark, facts, FACTS))
     versions = {"published": published, "corrected": store.report()}
     values = [df.select("bdp_day", *G3, F.lit(v).alias("_v"), F.struct("expl", ratio(F.col("clicks"), F.col("expl")).alias("rate")).alias("_x")) for v, df in versions.items()]
     sides = [F.any_value(F.when(F.col("_v") == v, F.col("_x")), True).alias(v) for v in versions]

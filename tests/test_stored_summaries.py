@@ -46,6 +46,34 @@ def test_corrected_report_equals_a_full_rebuild_in_any_order(spark, scratch):
         assert {d for d, _ in files - after} == moved
 
 
+def test_a_stopped_correction_is_repeated_and_reads_the_facts_a_fixed_number_of_times(spark, scratch, monkeypatch):
+    log = made_up_log(spark)
+    corrected = quality.session_log_dedup_of(log)
+    facts, days = restatement.session_facts(corrected), restatement.changed_days(log, corrected)
+    rebuilt = restatement.Restatement(spark, f"{scratch}/rebuilt")
+    rebuilt.publish(corrected)
+    write, keep = restatement.sink.write_days, restatement.stored
+    reads, writes = [], []
+
+    def stop_at_the_third(*args):
+        writes.append(args)
+        if len(writes) == 3:
+            raise InterruptedError
+        return write(*args)
+
+    store = restatement.Restatement(spark, f"{scratch}/stopped")
+    store.publish(log)
+    monkeypatch.setattr(restatement, "stored", lambda df, purpose: reads.append(purpose) or keep(df, purpose))
+    with monkeypatch.context() as stopping:
+        stopping.setattr(restatement.sink, "write_days", stop_at_the_third)
+        with pytest.raises(InterruptedError):
+            store.correct_days(days, facts)
+    store.correct_days(days[::-1], facts)
+    assert report_rows(store) == report_rows(rebuilt)
+    assert len(days) == 4 and len(reads) == 2 * 3
+    assert store.correct_days(days, facts) == {day: [] for day in days}
+
+
 def test_a_log_day_that_is_gone_leaves_the_report(spark, scratch):
     log = made_up_log(spark)
     store = restatement.Restatement(spark, f"{scratch}/kept")
