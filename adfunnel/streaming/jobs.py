@@ -63,7 +63,8 @@ def start_stage_counts(
     counts = stream.groupBy("bdp_day", "release_status").agg(F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(target)
+        # Only the counts move to one task; each part of the state is updated in a task of its own.
+        batch.repartition(1).write.mode("overwrite").parquet(target)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)

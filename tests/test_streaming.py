@@ -47,6 +47,15 @@ def test_stage_counts_survive_restart(spark, scratch):
     assert _rows(jobs.stage_counts_table(spark, target)) == _rows(want)
 
 
+def test_each_part_of_the_counts_state_has_its_own_task(spark, scratch):
+    src, _ = _landing(spark, scratch, tables.read_log(spark, os.path.join(data_root(), "odd")))
+    query = jobs.start_stage_counts(jobs.log_stream(spark, src), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup(str(query.runId)) for i in tracker.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [stage.numTasks for stage in stages]
+
+
 def test_customer_detail_exactly_once(spark, scratch):
     log = tables.read_log(spark, os.path.join(data_root(), "odd"))
     target = _run_twice(
