@@ -31,6 +31,8 @@ from adfunnel.sources.workspace import stored
 G3 = list(schema.G3)
 G6 = list(schema.G6)
 CUSTOMER_ATTRIBUTES = ["age_range", "gender", "area_code"]
+# Most combinations of dimensions for which a device's groups are found within one row.
+MANY_GROUPS = 64
 
 
 def with_age_range(df: DataFrame) -> DataFrame:
@@ -66,32 +68,35 @@ def audience_cube(rows: DataFrame, period=("bdp_day",)) -> DataFrame:
 
     Distinct devices do not add up across groups, but a device seen with a single combination
     of the six dimensions in a period belongs to exactly one group of every grouping set, so it
-    can be counted additively.  Such devices are summed per (period, dimensions) with no device
-    in the key, and only devices with several combinations (shared or emulator ids) keep the
-    device for an exact distinct count inside each group.  The cube expands a few rows per
-    group instead of one per device.
+    can be counted additively, as can all rows.  A device with several combinations is first
+    reduced to the groups it belongs to, set by set, next to its own rows; only these groups
+    travel, without the device.  Devices with more than ``MANY_GROUPS`` combinations (emulator
+    ids) are too large for that and keep their id until their groups are distinct.
     """
     period = list(period)
     devices = rows.where(F.col("device_num").isNotNull())
     per_device = devices.groupBy(*period, "device_num").agg(
-        F.count(F.lit(1)).alias("_k"), F.first(F.struct(*G6)).alias("_group"), F.sum("n").alias("n")
-    )
-    single = per_device.where(F.col("_k") == 1).select(*period, "_group.*", F.lit(1).cast("bigint").alias("_u"), "n")
-    several = per_device.where(F.col("_k") > 1).select(*[F.col(p).alias(f"_{p}") for p in period], F.col("device_num").alias("_device"))
-    no_device = rows.where(F.col("device_num").isNull()).select(*period, *G6, F.lit(0).cast("bigint").alias("_u"), "n")
-    additive = (
-        single.unionByName(no_device)
-        .groupBy(*period, *G6)
-        .agg(F.sum("_u").alias("_u"), F.sum("n").alias("n"))
-        .withColumn("device_num", F.lit(None).cast("string"))
+        F.count(F.lit(1)).alias("_k"), F.first(F.struct(*G6)).alias("_group")
     )
+    single = per_device.where(F.col("_k") == 1).select(*period, "_group.*", F.lit(1).cast("bigint").alias("_u"), F.lit(0).cast("bigint").alias("n"))
+    several = per_device.where(F.col("_k") > 1).select(*[F.col(p).alias(f"_{p}") for p in period], F.col("device_num").alias("_device"), "_k")
+    counted = rows.select(*period, *G6, F.lit(0).cast("bigint").alias("_u"), "n")
+    additive = single.unionByName(counted).groupBy(*period, *G6).agg(F.sum("_u").alias("_u"), F.sum("n").alias("n"))
     on_shared = F.col("device_num") == F.col("_device")
     for p in period:
         on_shared = on_shared & F.col(p).eqNullSafe(F.col(f"_{p}"))
-    shared = devices.join(several, on_shared, "left_semi").select(*period, *G6, "device_num", F.lit(0).cast("bigint").alias("_u"), "n")
-    cube_input = additive.select(*period, *G6, "device_num", "_u", "n").unionByName(shared)
-    users = (F.sum("_u") + F.count_distinct("device_num")).alias("user_count")
-    return daily_cube(cube_input, G6, [users, F.sum("n").alias("total_count")], period)
+    shared = devices.join(several, on_shared).select(*period, *G6, "device_num", "_k")
+    sets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(2 ** len(G6) - 1).cast("bigint"))).alias("gid")
+
+    def in_set(group):
+        return F.struct(*[F.when(F.col("gid").bitwiseAND(F.lit(1 << i)) == 0, group(c)).alias(c) for i, c in zip(reversed(range(len(G6))), G6)])
+
+    few = shared.where(F.col("_k") <= MANY_GROUPS).groupBy(*period, "device_num").agg(F.collect_list(F.struct(*G6)).alias("_groups"))
+    few = few.select(*period, "_groups", sets).select(*period, "gid", F.explode(F.array_distinct(F.transform("_groups", lambda g: in_set(g.getField)))).alias("_group"))
+    many = shared.where(F.col("_k") > MANY_GROUPS).select("*", sets).select(*period, "gid", in_set(F.col).alias("_group"), "device_num").distinct().drop("device_num")
+    users = few.union(many).select(*period, "gid", "_group", F.lit(1).cast("bigint").alias("_u"), F.lit(0).cast("bigint").alias("n"))
+    cells = additive.select("*", sets).select(*period, "gid", in_set(F.col).alias("_group"), "_u", "n").union(users)
+    return cells.select(*period, "gid", "_group.*", "_u", "n").groupBy(*period, "gid", *G6).agg(F.sum("_u").alias("user_count"), F.sum("n").alias("total_count"))
 
 
 def customer_cube_of(customers: DataFrame) -> DataFrame:

@@ -100,6 +100,24 @@ def test_rebuilt_day_replaces_only_its_own_audience(spark, scratch):
     assert one.exceptAll(cube.select(one.columns)).count() == 0 and one.count() == cube.count()
 
 
+@pytest.mark.parametrize("many", [1, 3, 64])
+def test_devices_count_once_in_every_group_however_many_groups_they_have(spark, monkeypatch, many):
+    monkeypatch.setattr(reports, "MANY_GROUPS", many)
+    dice = random.Random(5)
+    keys = {(dice.choice(["d1", "d1", "d2", "d3", None]), dice.choice("ab"), dice.choice(["c", None]), "1", None, dice.choice([0, 1]), dice.choice("xyz")) for _ in range(25)}
+    keys.add(("d4", "a", "c", "1", None, 0, "x"))
+    rows = [("20250101", *group, device, 2 if device else 0) for device, *group in keys]
+    want = {}
+    for day, *group, device, n in rows:
+        for gid in range(64):
+            key = (gid, *(None if gid >> (5 - i) & 1 else value for i, value in enumerate(group)))
+            devices, total = want.get(key, (set(), 0))
+            want[key] = (devices | ({device} - {None}), total + n)
+    cube = reports.audience_cube(spark.createDataFrame(rows, period_audience.AUDIENCE))
+    got = {(r.gid, *(r[c] for c in reports.G6)): (r.user_count, r.total_count) for r in cube.collect()}
+    assert got == {k: (len(devices), total) for k, (devices, total) in want.items()}
+
+
 def test_every_part_of_the_cube_is_answered_from_stored_ones(spark, scratch):
     log = tables.read_log(spark, sf_dir("sf0.001"))
     store = cube_storage.StoredCube(spark, f"{scratch}/cube")
