@@ -23,6 +23,15 @@ LOG = list(schema.LOG_COLUMNS)
 SC = ["sources", "channels"]
 
 
+def _by_content(log: DataFrame) -> DataFrame:
+    """The log's rows dealt out by their content, so that equal rows meet in one task.
+
+    Few rows repeat, so looking for copies before this would only hold most rows of a large
+    file in one task's memory.
+    """
+    return log.select(*LOG).repartition(*LOG)
+
+
 def session_log_dedup_of(log: DataFrame) -> DataFrame:
     """One row per distinct log row over all nine columns (NULL equal to NULL)."""
     return log.select(*LOG).distinct()
@@ -34,7 +43,7 @@ def session_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_row_report_of(log: DataFrame) -> DataFrame:
     """Per day: rows, distinct rows, repeats and the most copies of one row."""
-    copies = log.groupBy(*LOG).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = _by_content(log).groupBy(*LOG).agg(F.count(F.lit(1)).alias("_copies"))
     out = copies.groupBy("bdp_day").agg(
         F.sum("_copies").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from adfunnel import schema
 from adfunnel.plans import audience, click_through, details, devices, quality, reports, sessions
 from adfunnel.sources import sink, tables
 from tests.conftest import data_root
@@ -64,3 +65,10 @@ def test_no_python_and_no_cartesian_product(spark, job):
 
 def test_channel_map_is_broadcast_by_its_size(spark):
     assert "BroadcastHashJoin" in _plan(quality.source_channel_validation(spark, _folder()))
+
+
+@pytest.mark.parametrize("job", [quality.duplicate_row_report_of])
+def test_rows_are_dealt_out_before_copies_are_sought(spark, job):
+    """Else a task that reads a large file holds nearly all of its rows."""
+    plan = _plan(job(spark.createDataFrame([], schema.SESSION_LOG)))
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(release_session"):]
