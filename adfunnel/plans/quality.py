@@ -34,7 +34,7 @@ def _by_content(log: DataFrame) -> DataFrame:
 
 def session_log_dedup_of(log: DataFrame) -> DataFrame:
     """One row per distinct log row over all nine columns (NULL equal to NULL)."""
-    return log.select(*LOG).distinct()
+    return _by_content(log).distinct()
 
 
 def session_log_dedup(spark: SparkSession, folder: str) -> DataFrame:

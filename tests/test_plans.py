@@ -67,7 +67,7 @@ def test_channel_map_is_broadcast_by_its_size(spark):
     assert "BroadcastHashJoin" in _plan(quality.source_channel_validation(spark, _folder()))
 
 
-@pytest.mark.parametrize("job", [quality.duplicate_row_report_of])
+@pytest.mark.parametrize("job", [quality.duplicate_row_report_of, quality.session_log_dedup_of])
 def test_rows_are_dealt_out_before_copies_are_sought(spark, job):
     """Else a task that reads a large file holds nearly all of its rows."""
     plan = _plan(job(spark.createDataFrame([], schema.SESSION_LOG)))
