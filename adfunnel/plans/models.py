@@ -24,6 +24,7 @@ from adfunnel.operators.funnel import at_stages
 from adfunnel.operators.ranking import asc_nulls_high
 from adfunnel.plans import details
 from adfunnel.sources import tables
+from adfunnel.sources.workspace import stored
 
 SPLIT_DAY = "20251024"
 CATEGORICAL = [
@@ -108,8 +109,11 @@ def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def click_propensity_of(log: DataFrame, split_day: str = SPLIT_DAY, as_of_year=None) -> DataFrame:
-    """p_click of every example session whose first exposure is on or after ``split_day``."""
-    examples = click_examples(log, as_of_year)
+    """p_click of every example session whose first exposure is on or after ``split_day``.
+
+    Examples are stored once, as indexing, training and scoring each read them.
+    """
+    examples = stored(click_examples(log, as_of_year), "click-examples")
     train = examples.where(F.col("first_day") < split_day)
     score = examples.where(F.col("first_day") >= split_day)
     model = propensity_pipeline().fit(train)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from adfunnel import schema
 from adfunnel.plans import details, models, segments
 from adfunnel.sources import tables
 from tests.conftest import data_root
@@ -26,6 +27,18 @@ def test_click_propensity_quality(spark):
     assert joined.where((F.col("p_click") < 0) | (F.col("p_click") > 1)).count() == 0
 
 
+def test_scoring_reads_stored_examples(spark):
+    """The log is turned into examples once, not again for each pass of training and scoring."""
+    rows = []
+    for i in range(40):  # made up for the test
+        day = "20251020" if i % 4 else "20251025"
+        stages = ("01", "03", "04") if i % 3 else ("01", "03")
+        rows += [(f"s{i}", stage, f"d{i}", str(i % 2), "a", "c", None, 1_760_000_000_000 + i, day) for stage in stages]
+    scored = models.click_propensity_of(spark.createDataFrame(rows, schema.SESSION_LOG))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert {r.release_session for r in scored.collect()} == {f"s{i}" for i in range(0, 40, 4)}
+
+
 def test_segments_follow_rules(spark):
     log = tables.read_log(spark, os.path.join(data_root(), "odd"))
     seg = segments.audience_segments_of(log).toPandas()
