@@ -23,7 +23,7 @@ from adfunnel import schema
 from adfunnel.functions import identity
 from adfunnel.functions.bands import age_band
 from adfunnel.operators.funnel import stage_flag, with_stage_flags
-from adfunnel.operators.measures import daily_cube, ratio
+from adfunnel.operators.measures import daily_cube, ratio, sums_cube
 from adfunnel.plans import details
 from adfunnel.sources import tables
 from adfunnel.sources.workspace import stored
@@ -86,17 +86,20 @@ def audience_cube(rows: DataFrame, period=("bdp_day",)) -> DataFrame:
     for p in period:
         on_shared = on_shared & F.col(p).eqNullSafe(F.col(f"_{p}"))
     shared = devices.join(several, on_shared).select(*period, *G6, "device_num", "_k")
-    sets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(2 ** len(G6) - 1).cast("bigint"))).alias("gid")
 
     def in_set(group):
         return F.struct(*[F.when(F.col("gid").bitwiseAND(F.lit(1 << i)) == 0, group(c)).alias(c) for i, c in zip(reversed(range(len(G6))), G6)])
 
     few = shared.where(F.col("_k") <= MANY_GROUPS).groupBy(*period, "device_num").agg(F.collect_list(F.struct(*G6)).alias("_groups"))
-    few = few.select(*period, "_groups", sets).select(*period, "gid", F.explode(F.array_distinct(F.transform("_groups", lambda g: in_set(g.getField)))).alias("_group"))
-    many = shared.where(F.col("_k") > MANY_GROUPS).select("*", sets).select(*period, "gid", in_set(F.col).alias("_group"), "device_num").distinct().drop("device_num")
-    users = few.union(many).select(*period, "gid", "_group", F.lit(1).cast("bigint").alias("_u"), F.lit(0).cast("bigint").alias("n"))
-    cells = additive.select("*", sets).select(*period, "gid", in_set(F.col).alias("_group"), "_u", "n").union(users)
-    return cells.select(*period, "gid", "_group.*", "_u", "n").groupBy(*period, "gid", *G6).agg(F.sum("_u").alias("user_count"), F.sum("n").alias("total_count"))
+
+    def users(ids):
+        sets = F.explode(ids).alias("gid")
+        groups = few.select(*period, "_groups", sets).select(*period, "gid", F.explode(F.array_distinct(F.transform("_groups", lambda g: in_set(g.getField)))).alias("_group"))
+        many = shared.where(F.col("_k") > MANY_GROUPS).select("*", sets).select(*period, "gid", in_set(F.col).alias("_group"), "device_num").distinct().drop("device_num")
+        return groups.union(many).select(*period, "gid", "_group.*", F.lit(1).cast("bigint").alias("_u"), F.lit(0).cast("bigint").alias("n"))
+
+    cube = sums_cube(additive, G6, ["_u", "n"], "area_code", period, more=users)
+    return cube.select(*period, "gid", *G6, F.col("_u").alias("user_count"), F.col("n").alias("total_count"))
 
 
 def customer_cube_of(customers: DataFrame) -> DataFrame:
@@ -141,19 +144,36 @@ def matched_counts(
 
 def exposure_summary_of(exposures: DataFrame, customers: DataFrame) -> DataFrame:
     """Matched exposures and click-through rate per day, source, channel and device type."""
-    m = matched_counts(exposures, customers, G3, [])
-    out = m.withColumn("rate", ratio(F.col("clicks"), F.col("expl")))
+    return _click_through(matched_counts(exposures, customers, G3, []))
+
+
+def _click_through(counts: DataFrame) -> DataFrame:
+    out = counts.withColumn("rate", ratio(F.col("clicks"), F.col("expl")))
     return out.select(*G3, "expl", "rate", "bdp_day")
 
 
+def exposure_counts(exposures: DataFrame, customers: DataFrame) -> DataFrame:
+    """Matched exposures and clicks per day and the six dimensions, stored: both reports are sums of these."""
+    return stored(matched_counts(exposures, with_age_range(customers), G3, CUSTOMER_ATTRIBUTES), "exposure-counts")
+
+
+def exposure_summary_from(counts: DataFrame) -> DataFrame:
+    """The summary of ``exposure_counts``."""
+    return _click_through(counts.groupBy("bdp_day", *G3).agg(F.sum("expl").alias("expl"), F.sum("clicks").alias("clicks")))
+
+
 def exposure_cube_of(exposures: DataFrame, customers: DataFrame) -> DataFrame:
     """Matched exposures and click-through over all 64 subsets of the six dimensions.
 
     Sums are cubed at the finest grain and the rate is divided last.
     """
-    fine = matched_counts(exposures, with_age_range(customers), G3, CUSTOMER_ATTRIBUTES)
-    cube = daily_cube(fine, G6, [F.sum("expl").alias("expl"), F.sum("clicks").alias("_clicks")])
-    cube = cube.withColumn("rate", ratio(F.col("_clicks"), F.col("expl")))
+    return exposure_cube_from(exposure_counts(exposures, customers))
+
+
+def exposure_cube_from(counts: DataFrame) -> DataFrame:
+    """The cube of ``exposure_counts``."""
+    cube = sums_cube(counts, G6, ["expl", "clicks"], wide="area_code")
+    cube = cube.withColumn("rate", ratio(F.col("clicks"), F.col("expl")))
     return cube.select(*G6, "expl", "rate", "bdp_day", "gid")
 
 

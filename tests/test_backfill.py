@@ -85,6 +85,19 @@ def test_single_day_range(spark, scratch):
     assert [r.bdp_day for r in counts.collect()] == ["20251010"]
 
 
+def test_click_through_reports_match_exposures_once(spark, scratch, monkeypatch):
+    rows = [("s1", "01", "a"), ("s1", "03", "a"), ("s1", "03", "a"), ("s1", "04", "b"), ("s2", "03", "a")]
+    rows = [(s, stage, "d", "1", source, "c", None, 1_760_000_000_000, "20251010") for s, stage, source in rows]
+    log = spark.createDataFrame(rows, schema.SESSION_LOG)
+    payload = log.select("release_session", "exts").limit(0)
+    real, calls = reports.matched_counts, []
+    monkeypatch.setattr(reports, "matched_counts", lambda *a: calls.append(a) or real(*a))
+    backfill.run_backfill(log, payload, scratch, "20251010", outputs=backfill.EXPOSURE_REPORTS, as_of_year=YEAR)
+    assert len(calls) == 1
+    found = spark.read.parquet(f"{scratch}/exposure_summary").select("sources", "expl", "rate").collect()
+    assert sorted(map(tuple, found), key=str) == [("a", 2, 0.0), ("b", 0, None)]
+
+
 def test_resume_after_stop_matches_one_run(spark, scratch, monkeypatch, tmp_path):
     log, payload = tables.read_log(spark, _folder()), tables.read_payload(spark, _folder())
     clean = str(tmp_path / "clean")

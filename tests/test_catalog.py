@@ -106,6 +106,14 @@ def test_writer_tasks_grow_with_a_day(spark, scratch):
     assert files[0] == 1 and files[1] > 4
 
 
+def test_rows_that_lie_by_day_are_written_in_place(spark, scratch, database):
+    rows = spark.range(0, 100, 1, 4).select("id", F.when(F.col("id") < 50, "20251001").otherwise("20251002").alias("bdp_day"))
+    sink.write_days(rows, f"{scratch}/t", files_per_day=0)
+    assert [len(sink.day_files(spark, f"{scratch}/t", [day])) for day in ("20251001", "20251002")] == [2, 2]
+    sink.write_days(rows, f"{database}.t", files_per_day=0)
+    assert _stored(spark, f"{database}.t", rows.schema) == sorted(tuple(r) for r in rows.collect())
+
+
 def test_event_day_of_times_in_other_units(spark):
     times = spark.createDataFrame([(1759276800000,), (1759276800,), (1759276800000000,), (1759276800000000000,), (None,)], "ct long")
     assert [r[0] for r in times.select(event_day(F.col("ct"))).collect()] == ["20251001", "19700121", None, None, None]

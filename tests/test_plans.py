@@ -4,8 +4,10 @@ stored partitions, and no job evaluates Python per row or builds a Cartesian pro
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from adfunnel import schema
+from adfunnel.operators.measures import daily_cube, sums_cube
 from adfunnel.plans import audience, click_through, details, devices, quality, reports, sessions
 from adfunnel.sources import sink, tables
 from tests.conftest import data_root
@@ -72,3 +74,13 @@ def test_rows_are_dealt_out_before_copies_are_sought(spark, job):
     """Else a task that reads a large file holds nearly all of its rows."""
     plan = _plan(job(spark.createDataFrame([], schema.SESSION_LOG)))
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(release_session"):]
+
+
+def test_cube_cells_stay_where_their_rows_lie(spark):
+    rows = [("1", "a", "x", 1), ("1", "a", "y", 2), ("1", None, "x", 3), ("1", None, None, 4), ("2", "b", "x", 5)]
+    rows = spark.createDataFrame(rows, "bdp_day string, source string, area string, n long")
+    cube = sums_cube(rows, ["source", "area"], ["n"], wide="area")
+    want = daily_cube(rows, ["source", "area"], [F.sum("n").alias("n")])
+    assert sorted(map(str, cube.select(want.columns).collect())) == sorted(map(str, want.collect()))
+    plan = _plan(sums_cube(rows, ["source", "area"], ["n"], wide="area"))
+    assert "Exchange" not in plan[: plan.index("Generate")]
