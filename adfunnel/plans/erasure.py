@@ -89,7 +89,7 @@ def day_ranges(days: list[str]) -> list[tuple[str, str]]:
 
 def load(spark: SparkSession, folder: str, database: str) -> None:
     """Store a folder's raw log, by day, and its payloads as tables of a ``catalog:`` database."""
-    sink.write_days(tables.read_log(spark, folder), tables.member(database, tables.SESSION_LOG))
+    sink.write_days(tables.read_log(spark, folder), tables.member(database, tables.SESSION_LOG), files_per_day=0)
     payload = tables.member(database, tables.SESSION_PAYLOAD).removeprefix(tables.CATALOG)
     tables.read_payload(spark, folder).write.format("parquet").saveAsTable(payload)
 
@@ -123,7 +123,9 @@ def erase_accounts(spark: SparkSession, database: str, accounts: DataFrame, outp
         spark.sql(f"DROP TABLE {name}")
     fresh.write.format("parquet").saveAsTable(name)
 
-    rows = stored(with_erased(log, fresh).select("bdp_day", "release_session", "release_status", "erased"), "erased-rows")
+    # Of the session ids, only those that rows without a session share are needed below.
+    shared = F.when(~is_named_session(), F.col("release_session")).alias("release_session")
+    rows = stored(with_erased(log, fresh).select("bdp_day", shared, "release_status", "erased"), "erased-rows")
     by_day = rows.groupBy("bdp_day").agg(F.count(F.lit(1)).alias("rows_before"), count_if(F.col("erased")).alias("rows_erased"))
     by_day = stored(by_day, "erased-by-day")
     sessions = fresh.where(F.col("mark").startswith("session:")).select(F.substring("mark", len("session:") + 1, 1 << 30).alias("release_session"))
@@ -137,7 +139,7 @@ def erase_accounts(spark: SparkSession, database: str, accounts: DataFrame, outp
         _replace_payload(spark, database, payload.join(sessions, "release_session", "left_anti").select(*payload.columns))
     if touched:
         kept = with_erased(log.where(F.col("bdp_day").isin(touched)), fresh).where("not erased").drop("erased")
-        sink.write_days(kept, tables.member(database, tables.SESSION_LOG), touched)
+        sink.write_days(kept, tables.member(database, tables.SESSION_LOG), touched, files_per_day=0)
     log, payload = tables.read_log(spark, database), tables.read_payload(spark, database)
     if not with_erased(log, fresh).where("erased").isEmpty() or not payload.join(sessions, "release_session", "left_semi").isEmpty():
         raise RuntimeError("rows of erased people are left")
