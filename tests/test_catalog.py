@@ -111,7 +111,8 @@ def test_rows_that_lie_by_day_are_written_in_place(spark, scratch, database):
     sink.write_days(rows, f"{scratch}/t", files_per_day=0)
     assert [len(sink.day_files(spark, f"{scratch}/t", [day])) for day in ("20251001", "20251002")] == [2, 2]
     sink.write_days(rows, f"{database}.t", files_per_day=0)
-    assert _stored(spark, f"{database}.t", rows.schema) == sorted(tuple(r) for r in rows.collect())
+    table = spark.table(f"{database}.t".removeprefix(tables.CATALOG))
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, rows.collect()))
 
 
 def test_event_day_of_times_in_other_units(spark):
