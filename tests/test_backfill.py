@@ -99,6 +99,21 @@ def test_click_through_reports_match_exposures_once(spark, scratch, monkeypatch)
     assert sorted(map(tuple, found), key=str) == [("a", 2, 0.0), ("b", 0, None)]
 
 
+def test_stored_customers_are_not_parsed_again(spark, scratch, monkeypatch):
+    log, payload = tables.read_log(spark, _folder("sf0.001")), tables.read_payload(spark, _folder("sf0.001"))
+    read = []
+    limited = details.customers_of_sessions
+    monkeypatch.setattr(details, "customers_of_sessions", lambda rows, *rest: read.append(rows) or limited(rows, *rest))
+    outputs = ["customer_detail", "exposure_detail", "exposure_summary"]
+    begin, end = backfill.log_day_span(log)
+    backfill.run_backfill(log, payload, f"{scratch}/all", begin, end, outputs, 2025)
+    assert read == []
+    # A range takes only the other days from the log.
+    backfill.run_backfill(log, payload, f"{scratch}/one", begin, None, outputs, 2025)
+    assert [rows.where(F.col("bdp_day") == begin).count() for rows in read] == [0]
+    assert _rows(_stored(spark, f"{scratch}/one", "exposure_summary")) == _rows(_expected(spark, "exposure_summary", log, payload, begin, None))
+
+
 def test_resume_after_stop_matches_one_run(spark, scratch, monkeypatch, tmp_path):
     log, payload = tables.read_log(spark, _folder()), tables.read_payload(spark, _folder())
     clean = str(tmp_path / "clean")
