@@ -16,7 +16,7 @@ from adfunnel.functions.days import from_date, is_valid_day, to_date
 from adfunnel.operators.funnel import for_days
 from adfunnel.plans import details, reports
 from adfunnel.sources import sink, tables
-from adfunnel.sources.workspace import scratch_path, stored
+from adfunnel.sources.workspace import scratch_path
 
 _TYPES = {"gender": T.IntegerType(), "n": T.LongType()}
 AUDIENCE = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in ("bdp_day", *reports.G6, "device_num", "n")])
@@ -45,7 +45,7 @@ def period_audience(spark: SparkSession, target: str, begin: str | None = None,
     keys = ["period", "period_start"]
     rows = days.withColumn("_in", F.explode(F.array(*starts))).select("_in.*", *reports.G6, "device_num", "n")
     rows = rows.groupBy(*keys, *reports.G6, "device_num").agg(F.sum("n").alias("n"))
-    return reports.audience_cube(stored(rows, "period-audience"), keys).select(*keys, "gid", *reports.G6, "user_count", "total_count")
+    return reports.audience_cube(rows, keys).select(*keys, "gid", *reports.G6, "user_count", "total_count")
 
 
 def period_audience_cube(spark: SparkSession, folder: str, target: str | None = None, as_of_year=None) -> DataFrame:

@@ -16,7 +16,7 @@ is collapsed map-side instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel import schema
@@ -63,8 +63,7 @@ def audience_rows(customers: DataFrame) -> DataFrame:
 def audience_cube(rows: DataFrame, period=("bdp_day",)) -> DataFrame:
     """Distinct devices and device-bearing rows over all 64 subsets of the six dimensions, per period.
 
-    ``rows`` has one row for each period, dimensions and device, with the count ``n``.  It is
-    read several times, so it should be stored.
+    ``rows`` has one row for each period, dimensions and device, with the count ``n``.
 
     Distinct devices do not add up across groups, but a device seen with a single combination
     of the six dimensions in a period belongs to exactly one group of every grouping set, so it
@@ -72,20 +71,16 @@ def audience_cube(rows: DataFrame, period=("bdp_day",)) -> DataFrame:
     reduced to the groups it belongs to, set by set, next to its own rows; only these groups
     travel, without the device.  Devices with more than ``MANY_GROUPS`` combinations (emulator
     ids) are too large for that and keep their id until their groups are distinct.
+
+    How many combinations a device has is counted once and stored with its rows.  A task gets at
+    most one row per combination for a device; rows without a device are spread by area.
     """
     period = list(period)
-    devices = rows.where(F.col("device_num").isNotNull())
-    per_device = devices.groupBy(*period, "device_num").agg(
-        F.count(F.lit(1)).alias("_k"), F.first(F.struct(*G6)).alias("_group")
-    )
-    single = per_device.where(F.col("_k") == 1).select(*period, "_group.*", F.lit(1).cast("bigint").alias("_u"), F.lit(0).cast("bigint").alias("n"))
-    several = per_device.where(F.col("_k") > 1).select(*[F.col(p).alias(f"_{p}") for p in period], F.col("device_num").alias("_device"), "_k")
-    counted = rows.select(*period, *G6, F.lit(0).cast("bigint").alias("_u"), "n")
-    additive = single.unionByName(counted).groupBy(*period, *G6).agg(F.sum("_u").alias("_u"), F.sum("n").alias("n"))
-    on_shared = F.col("device_num") == F.col("_device")
-    for p in period:
-        on_shared = on_shared & F.col(p).eqNullSafe(F.col(f"_{p}"))
-    shared = devices.join(several, on_shared).select(*period, *G6, "device_num", "_k")
+    device = Window.partitionBy(*period, "device_num", F.when(F.col("device_num").isNull(), F.col("area_code")))
+    rows = stored(rows.withColumn("_k", F.count("device_num").over(device)), "audience")
+    alone = F.when(F.col("_k") == 1, F.lit(1)).otherwise(F.lit(0))
+    additive = rows.groupBy(*period, *G6).agg(F.sum(alone).alias("_u"), F.sum("n").alias("n"))
+    shared = rows.where(F.col("_k") > 1)
 
     def in_set(group):
         return F.struct(*[F.when(F.col("gid").bitwiseAND(F.lit(1 << i)) == 0, group(c)).alias(c) for i, c in zip(reversed(range(len(G6))), G6)])
@@ -104,7 +99,7 @@ def audience_cube(rows: DataFrame, period=("bdp_day",)) -> DataFrame:
 
 def customer_cube_of(customers: DataFrame) -> DataFrame:
     """The audience over all 64 subsets of the six dimensions, per day; customers are read once."""
-    cube = audience_cube(stored(audience_rows(customers), "audience"))
+    cube = audience_cube(audience_rows(customers))
     return cube.select(*G6, "user_count", "total_count", "bdp_day", "gid")
 
 

@@ -118,6 +118,12 @@ def test_devices_count_once_in_every_group_however_many_groups_they_have(spark,
     assert got == {k: (len(devices), total) for k, (devices, total) in want.items()}
 
 
+def test_audience_cube_counts_groups_of_devices_without_a_join(spark):
+    rows = [("20250101", "a", "c", "1", "2", 0, area, "d1", 1) for area in "xy"]
+    cube = reports.audience_cube(spark.createDataFrame(rows, period_audience.AUDIENCE))
+    assert "Join" not in cube._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_part_of_the_cube_is_answered_from_stored_ones(spark, scratch):
     log = tables.read_log(spark, sf_dir("sf0.001"))
     store = cube_storage.StoredCube(spark, f"{scratch}/cube")
