period_audience_cube: move shared devices before forming their groups

Symptom: the weekly and monthly audience cube shuffled 77 MB for a log of 272,353 rows (6 MB of Parquet).
Evidence: 48 of the 77 MB were one exchange by area. Each device seen with several combinations of dimensions had been turned into its groups for 32 grouping sets before it was moved.
Fix: devices are moved by area first and turned into groups there. A device with one combination in an area is now simply added up in the sets that keep the area.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2063 -> 1714 s, shuffle 6.16 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.94 GB, longest task 71 -> 57 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11423 -> 7967 s, shuffle 34.86 -> 10.26 GB, spill 1.31 -> 1.31 GB, read 4.88 -> 5.57 GB, longest task 182 -> 250 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 2006 -> 1274 s, shuffle 5.06 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.88 GB, longest task 99 -> 40 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -51,8 +51,9 @@ def sums_cube(fine: DataFrame, dims, sums, wide: str, day="bdp_day", gid: str =
 
     ``wide`` is the dimension with the most values.  Sets that keep it are built where the rows of
     a day and value lie together, so their cells, many times the rows, need no shuffle; the
-    others start from rows already summed over it.  ``more(ids)`` gives further cells of the sets
-    ``ids`` (an array column), which are added to those of the rows.
+    others start from rows already summed over it.  ``more(ids, fixed, deal)`` gives further cells of
+    the sets ``ids`` (an array column), which all keep the columns ``fixed``.  It passes its rows to
+    ``deal`` before it makes cells of them, so that these lie with the others.
     """
     dims, sums, day = list(dims), list(sums), [day] if isinstance(day, str) else list(day)
     narrow = [d for d in dims if d != wide]
@@ -62,12 +63,11 @@ def sums_cube(fine: DataFrame, dims, sums, wide: str, day="bdp_day", gid: str =
     def summed(rows, kept, deal=lambda df: df):
         ids = F.array(*[F.lit(i).cast("bigint") for i in range(1 << len(dims)) if bool(i & bit[wide]) != kept])
         fixed = [*day, wide] if kept else day
-        rows = rows.select(*fixed, *narrow, *sums, F.lit(None).cast("bigint").alias("_set"))
-        if more is not None:
-            rows = rows.unionByName(more(ids).select(*fixed, *narrow, *sums, F.col(gid).alias("_set")))
-        cells = deal(rows).select("*", F.explode(F.when(F.col("_set").isNull(), ids).otherwise(F.array("_set"))).alias(gid))
         group = [F.when(F.col(gid).bitwiseAND(F.lit(bit[d])) == 0, F.col(d)).alias(d) for d in narrow]
-        return cells.select(*fixed, gid, *group, *sums).groupBy(*fixed, gid, *narrow).agg(*added)
+        cells = deal(rows).select("*", F.explode(ids).alias(gid)).select(*fixed, gid, *group, *sums)
+        if more is not None:
+            cells = cells.unionByName(more(ids, fixed, deal).select(*fixed, gid, *narrow, *sums))
+        return cells.groupBy(*fixed, gid, *narrow).agg(*added)
 
     # A fixed number of partitions: Spark would size them by the rows, not by the cells made of them.
     partitions = int(fine.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -67,34 +67,41 @@ def audience_cube(rows: DataFrame, period=("bdp_day",)) -> DataFrame:
 
     Distinct devices do not add up across groups, but a device seen with a single combination
     of the six dimensions in a period belongs to exactly one group of every grouping set, so it
-    can be counted additively, as can all rows.  A device with several combinations is first
-    reduced to the groups it belongs to, set by set, next to its own rows; only these groups
-    travel, without the device.  Devices with more than ``MANY_GROUPS`` combinations (emulator
-    ids) are too large for that and keep their id until their groups are distinct.
+    can be counted additively, as can all rows.  In the sets that keep the area, the same holds for
+    a device with a single combination in that area, whatever it has in others.  The rows of all
+    other devices are gathered by device and, for the sets that keep it, area; only then are they
+    reduced to the groups that they belong to, set by set.  Devices with more than ``MANY_GROUPS``
+    combinations (emulator ids) are too large for that and keep their id until their groups are
+    distinct.
 
     How many combinations a device has is counted once and stored with its rows.  A task gets at
     most one row per combination for a device; rows without a device are spread by area.
     """
     period = list(period)
-    device = Window.partitionBy(*period, "device_num", F.when(F.col("device_num").isNull(), F.col("area_code")))
-    rows = stored(rows.withColumn("_k", F.count("device_num").over(device)), "audience")
-    alone = F.when(F.col("_k") == 1, F.lit(1)).otherwise(F.lit(0))
-    additive = rows.groupBy(*period, *G6).agg(F.sum(alone).alias("_u"), F.sum("n").alias("n"))
-    shared = rows.where(F.col("_k") > 1)
+    narrow = [d for d in G6 if d != "area_code"]
+    device = Window.partitionBy(*period, "device_num", F.when(F.col("device_num").isNull(), F.col("area_code"))).orderBy("area_code")
+    everywhere = device.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_area = device.rangeBetween(Window.currentRow, Window.currentRow)
+    combinations = F.count("device_num")
+    rows = stored(rows.withColumns({"_k": combinations.over(everywhere), "_k_area": combinations.over(same_area)}), "audience")
+    alone = [F.count(F.when(F.col(k) == 1, 1)).alias(u) for k, u in (("_k", "_u"), ("_k_area", "_u_area"))]
+    additive = rows.groupBy(*period, *G6).agg(*alone, F.sum("n").alias("n"))
 
     def in_set(group):
-        return F.struct(*[F.when(F.col("gid").bitwiseAND(F.lit(1 << i)) == 0, group(c)).alias(c) for i, c in zip(reversed(range(len(G6))), G6)])
-
-    few = shared.where(F.col("_k") <= MANY_GROUPS).groupBy(*period, "device_num").agg(F.collect_list(F.struct(*G6)).alias("_groups"))
-
-    def users(ids):
-        sets = F.explode(ids).alias("gid")
-        groups = few.select(*period, "_groups", sets).select(*period, "gid", F.explode(F.array_distinct(F.transform("_groups", lambda g: in_set(g.getField)))).alias("_group"))
-        many = shared.where(F.col("_k") > MANY_GROUPS).select("*", sets).select(*period, "gid", in_set(F.col).alias("_group"), "device_num").distinct().drop("device_num")
-        return groups.union(many).select(*period, "gid", "_group.*", F.lit(1).cast("bigint").alias("_u"), F.lit(0).cast("bigint").alias("n"))
-
-    cube = sums_cube(additive, G6, ["_u", "n"], "area_code", period, more=users)
-    return cube.select(*period, "gid", *G6, F.col("_u").alias("user_count"), F.col("n").alias("total_count"))
+        return F.struct(*[F.when(F.col("gid").bitwiseAND(F.lit(1 << i)) == 0, group(c)).alias(c) for i, c in zip(reversed(range(len(G6))), G6) if c in narrow])
+
+    def users(ids, fixed, deal):
+        k, sets = F.col("_k_area" if "area_code" in fixed else "_k"), F.explode(ids).alias("gid")
+        few = deal(rows.where((k > 1) & (k <= MANY_GROUPS)).select(*fixed, *narrow, "device_num"))
+        few = few.groupBy(*fixed, "device_num").agg(F.collect_set(F.struct(*narrow)).alias("_groups"))
+        groups = few.select(*fixed, "_groups", sets).select(*fixed, "gid", F.explode(F.array_distinct(F.transform("_groups", lambda g: in_set(g.getField)))).alias("_group"))
+        many = rows.where(k > MANY_GROUPS).select("*", sets).select(*fixed, "gid", in_set(F.col).alias("_group"), "device_num").distinct().drop("device_num")
+        one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        return groups.union(deal(many)).select(*fixed, "gid", "_group.*", one.alias("_u"), one.alias("_u_area"), none.alias("n"))
+
+    cube = sums_cube(additive, G6, ["_u", "_u_area", "n"], "area_code", period, more=users)
+    users_of_set = F.when(F.col("gid").bitwiseAND(F.lit(1)) == 0, F.col("_u_area")).otherwise(F.col("_u"))
+    return cube.select(*period, "gid", *G6, users_of_set.alias("user_count"), F.col("n").alias("total_count"))
 
 
 def customer_cube_of(customers: DataFrame) -> DataFrame:

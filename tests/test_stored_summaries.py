@@ -1,6 +1,7 @@
 """Reports kept in storage: corrected reports, audiences of periods, and shifts in volume."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,11 +101,12 @@ def test_rebuilt_day_replaces_only_its_own_audience(spark, scratch):
     assert one.exceptAll(cube.select(one.columns)).count() == 0 and one.count() == cube.count()
 
 
+@pytest.mark.parametrize("areas", ["xyz", ["x", None]])
 @pytest.mark.parametrize("many", [1, 3, 64])
-def test_devices_count_once_in_every_group_however_many_groups_they_have(spark, monkeypatch, many):
+def test_devices_count_once_in_every_group_however_many_groups_they_have(spark, monkeypatch, many, areas):
     monkeypatch.setattr(reports, "MANY_GROUPS", many)
     dice = random.Random(5)
-    keys = {(dice.choice(["d1", "d1", "d2", "d3", None]), dice.choice("ab"), dice.choice(["c", None]), "1", None, dice.choice([0, 1]), dice.choice("xyz")) for _ in range(25)}
+    keys = {(dice.choice(["d1", "d1", "d2", "d3", None]), dice.choice("ab"), dice.choice(["c", None]), "1", None, dice.choice([0, 1]), dice.choice(areas)) for _ in range(25)}
     keys.add(("d4", "a", "c", "1", None, 0, "x"))
     rows = [("20250101", *group, device, 2 if device else 0) for device, *group in keys]
     want = {}
@@ -124,6 +126,20 @@ def test_audience_cube_counts_groups_of_devices_without_a_join(spark):
     assert "Join" not in cube._jdf.queryExecution().executedPlan().toString()
 
 
+def test_devices_move_before_they_are_multiplied_by_the_sets(spark):
+    """Nothing above the groups of a device and area may move them: they are up to 32 times its rows."""
+    rows = [("20250101", source, "c", "1", "2", 0, "x", "d1", 1) for source in "ab"]
+    cube = reports.audience_cube(spark.createDataFrame(rows, period_audience.AUDIENCE))
+    plan = cube._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = lambda line: re.search(r"[A-Z]", line).start()
+    at = next(i for i, line in enumerate(plan) if "explode(array_distinct" in line)
+    above, level = [], depth(plan[at])
+    for line in reversed(plan[:at]):
+        if re.search("[A-Z]", line) and depth(line) < level:
+            above, level = [*above, line], depth(line)
+    assert above and not any("Exchange" in line for line in above)
+
+
 def test_every_part_of_the_cube_is_answered_from_stored_ones(spark, scratch):
     log = tables.read_log(spark, sf_dir("sf0.001"))
     store = cube_storage.StoredCube(spark, f"{scratch}/cube")
