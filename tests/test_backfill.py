@@ -114,6 +114,19 @@ def test_stored_customers_are_not_parsed_again(spark, scratch, monkeypatch):
     assert _rows(_stored(spark, f"{scratch}/one", "exposure_summary")) == _rows(_expected(spark, "exposure_summary", log, payload, begin, None))
 
 
+def test_clicks_are_read_from_stored_exposures(spark, scratch, monkeypatch):
+    row = lambda session, stage, device: (session, stage, device, "1", "a", None, None, 1, "20250101")
+    rows = [row("s1", "04", "d"), row("s1", "04", "d"), row("s1", "03", "d"), row("", "04", None), row(None, "04", "d"), row("s2", "04", "d")]
+    log = spark.createDataFrame(rows, schema.SESSION_LOG)
+    payload = spark.createDataFrame([("s1", '{"aid": "7"}'), ("s1", None), ("", "{}"), (None, "{}")], schema.SESSION_PAYLOAD)
+    read, clicks = [], details.clicks
+    monkeypatch.setattr(details, "clicks", lambda log, *args: read.append(log) or clicks(log, *args))
+    backfill.run_backfill(log, payload, scratch, "20250101", outputs=("exposure_detail", "click_detail"), as_of_year=YEAR)
+    assert all("/exposure_detail/" in file for file in read[0].inputFiles()) and read[0].inputFiles()
+    want = clicks(log, payload, YEAR)
+    assert _rows(_stored(spark, scratch, "click_detail").select(want.columns)) == _rows(want) and want.count() == 5
+
+
 def test_resume_after_stop_matches_one_run(spark, scratch, monkeypatch, tmp_path):
     log, payload = tables.read_log(spark, _folder()), tables.read_payload(spark, _folder())
     clean = str(tmp_path / "clean")
