@@ -123,11 +123,11 @@ def erase_accounts(spark: SparkSession, database: str, accounts: DataFrame, outp
         spark.sql(f"DROP TABLE {name}")
     fresh.write.format("parquet").saveAsTable(name)
 
-    # Of the session ids, only those that rows without a session share are needed below.
+    # Of the session ids, only those that rows without a session share are needed below; there are few.
     shared = F.when(~is_named_session(), F.col("release_session")).alias("release_session")
-    rows = stored(with_erased(log, fresh).select("bdp_day", shared, "release_status", "erased"), "erased-rows")
-    by_day = rows.groupBy("bdp_day").agg(F.count(F.lit(1)).alias("rows_before"), count_if(F.col("erased")).alias("rows_erased"))
-    by_day = stored(by_day, "erased-by-day")
+    counts = [F.count(F.lit(1)).alias("rows_before"), count_if(F.col("erased")).alias("rows_erased")]
+    rows = stored(with_erased(log, fresh).groupBy("bdp_day", shared, "release_status", "erased").agg(*counts), "erased-rows")
+    by_day = rows.groupBy("bdp_day").agg(*[F.sum(c).alias(c) for c in ("rows_before", "rows_erased")])
     sessions = fresh.where(F.col("mark").startswith("session:")).select(F.substring("mark", len("session:") + 1, 1 << 30).alias("release_session"))
     erased_payloads = payload.join(sessions, "release_session", "left_semi").count()
     payloads = spark.createDataFrame([(payload.count(), erased_payloads)], "rows_before long, rows_erased long")

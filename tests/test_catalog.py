@@ -1,6 +1,7 @@
 """Catalog tables as input and output: days replaced without a gap, columns stored by name."""
 
 import os
+import re
 import uuid
 
 import pytest
@@ -64,6 +65,21 @@ def test_stop_while_publishing_leaves_every_day_whole(spark, database, monkeypat
     assert halfway == _stored(spark, target, old.schema) == sorted(tuple(r) for r in mixed.collect())
 
 
+@pytest.mark.parametrize("day", ["2025/1", "a b%", None])
+def test_days_that_are_unsafe_in_a_path_are_named(spark, database, day):
+    rows = spark.createDataFrame([(1, "20250101"), (2, day)], "a int, bdp_day string")
+    with pytest.raises(ValueError, match=re.escape(f"[{day!r}]")):
+        sink.write_days(rows, f"{database}.unsafe")
+
+
+def test_days_are_found_without_reading_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, "20250101"), (2, "2025/1"), (3, "a b%"), (4, None), (5, "")], "a int, bdp_day string")
+    rows.write.partitionBy("bdp_day").parquet(f"{scratch}/days")
+    rows.limit(0).write.partitionBy("bdp_day").parquet(f"{scratch}/none")
+    assert sink.written_days(spark, f"{scratch}/days") == {"20250101", "2025/1", "a b%", None}
+    assert sink.written_days(spark, f"{scratch}/none") == set()
+
+
 def test_column_that_the_table_lacks_raises(spark, database):
     rows = _days(spark, ("a", 1, "20251001"))
     sink.write_days(rows, f"{database}.t")

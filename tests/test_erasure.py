@@ -63,6 +63,18 @@ WANTED = {
 }
 
 
+def test_rows_are_counted_before_they_are_kept(spark, database, monkeypatch):
+    """What is kept of the log's rows must not grow with them."""
+    kept, stored = {}, erasure.stored
+    monkeypatch.setattr(erasure, "stored", lambda df, purpose: kept.setdefault(purpose, stored(df, purpose)))
+    log = tables.read_log(spark, database)
+    sink.append_rows(log, tables.member(database, tables.SESSION_LOG))
+    spark.catalog.refreshTable(tables.member(database, tables.SESSION_LOG).removeprefix("catalog:"))
+    found = account(erasure.erase_accounts(spark, database, spark.createDataFrame([("asked",)], "user_id string"), OUTPUTS, 2025))
+    assert found == {k: (a * 2, b * 2) if k[1] else (a, b) for k, (a, b) in WANTED.items()}
+    assert kept["erased-rows"].count() <= len(ROWS)
+
+
 def test_people_are_erased_from_log_payloads_and_outputs(spark, scratch, database):
     log, payload = tables.read_log(spark, database), tables.read_payload(spark, database)
     backfill.run_backfill(log, payload, database, "20250101", "20250106", OUTPUTS, 2025, resume=False)
